@@ -1,0 +1,16 @@
+"""Constant lists of any length."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A typed array constant.
+
+    ``lit`` builds one expression per element, at several calls into the JVM each, and cannot type
+    an empty list. This is a single expression, which the optimizer folds into a literal.
+    """
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
