@@ -1,4 +1,4 @@
-"""Constant lists of any length."""
+"""Expressions that keep plans small and cheap to evaluate."""
 
 import json
 from collections.abc import Iterable
@@ -14,3 +14,11 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     an empty list. This is a single expression, which the optimizer folds into a literal.
     """
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def once(value: Column) -> Column:
+    """``value``, as a generator of one row, so that it is evaluated once however it is used later.
+
+    The optimizer copies an ordinary expression into every filter that it pushes past it.
+    """
+    return F.explode(F.array(value))

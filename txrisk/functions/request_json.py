@@ -15,11 +15,10 @@ _STRICT_JSON = {
 
 
 def parse_records(body: str, features: Sequence[str]) -> Column:
-    """A generator of exactly one value per row: the body's records, or null if it is malformed.
+    """The records of a body, or null if it is malformed.
 
     Each record is a struct of ``features``. The category is a variant, so that the string "5" can
-    be told from the number 5, and the others are text. Being a generator keeps the optimizer from
-    copying the parse into every later filter.
+    be told from the number 5, and the others are text.
     """
     fields = ", ".join(f"`{n}`: {'variant' if n == CATEGORY else 'string'}" for n in features)
     schema = f"parts array<struct<records: array<struct<{fields}>>, seal: bigint>>, corrupt string"
@@ -34,7 +33,7 @@ def parse_records(body: str, features: Sequence[str]) -> Column:
         return F.when(whole & F.forall(records, F.isnotnull), records)
 
     parsed = F.array(F.from_json(sealed, schema, _STRICT_JSON))
-    return F.explode(F.transform(parsed, records_if_whole))
+    return F.transform(parsed, records_if_whole)[0]
 
 
 def record_keys(body: str) -> Column:

@@ -20,10 +20,11 @@ from txrisk.operators.requests import (
     rejections,
     route_requests,
 )
+from txrisk.schema import column_names
 from txrisk.session import cached
 from txrisk.sources import files
 from txrisk.sources.model_store import ModelStore, load_model
-from txrisk.sources.tables import column_names, empty_table, write_table
+from txrisk.sources.tables import empty_table, write_table
 
 SCORES_TABLE = (
     "tx_id bigint, probability double, prediction int, reject_reason string, "

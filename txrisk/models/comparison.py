@@ -77,24 +77,24 @@ def permutation_importance(model: FraudModel, rows: DataFrame, seed: int = SEED)
     equally likely to be any other row, and every value is used once, at the cost of one shuffle
     for all inputs together.
     """
+    features = model.contract.feature_names()
     draw = F.xxhash64(F.lit(seed), "tx_id").alias("draw")
-    examples = materialize(rows.select(draw, model.inputs().alias("own"), LABEL))
+    examples = materialize(rows.select(draw, *features, LABEL))
     count = examples.count()
     rings = max(1, math.ceil(count / piece_size(examples, count)))
-    ring = Window.partitionBy("ring").orderBy("draw")
+    ring, own = Window.partitionBy("ring").orderBy("draw"), F.struct(features)
     whole_ring = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     paired = (
         examples.withColumn("ring", F.pmod("draw", F.lit(rings)).cast("int"))
         .repartitionById(rings, "ring")
-        .withColumn("lent", F.coalesce(F.lag("own").over(ring), F.last("own").over(whole_ring)))
+        .withColumn("lent", F.coalesce(F.lag(own).over(ring), F.last(own).over(whole_ring)))
     )
 
-    features = model.contract.feature_names()
-    variants = {"baseline": F.col("own")} | {
-        f"shuffled_{name}": F.col("own").withField(name, F.col(f"lent.{name}")) for name in features
-    }
+    unchanged = {name: F.col(name) for name in features}
+    variants = {f"shuffled_{name}": unchanged | {name: F.col(f"lent.{name}")} for name in features}
+    variants["baseline"] = unchanged
     losses = paired.select(
-        LABEL, *(model.probability(inputs).alias(name) for name, inputs in variants.items())
+        LABEL, *(model.probability(inputs.get).alias(name) for name, inputs in variants.items())
     ).agg(F.count("*").alias("row_count"), *(F.avg(cross_entropy(v)).alias(v) for v in variants))
     per_feature = ", ".join(f"'{name}', shuffled_{name}" for name in features)
     return losses.selectExpr(

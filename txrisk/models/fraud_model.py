@@ -1,7 +1,7 @@
 """A fraud model: a version, an input contract and a tree ensemble."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -60,29 +60,26 @@ class FraudModel:
         """The model as it was after ``count`` boosting rounds."""
         return replace(self, nodes=self.nodes.filter(pc.field("tree_no") < count))
 
-    def inputs(self, record: Column | None = None) -> Column:
-        """A row's inputs, or those of the struct ``record``, as a struct of doubles for the trees."""
+    def inputs(self, column: Callable[[str], Column] = F.col) -> list[Column]:
+        """The inputs as the trees take them, as doubles. ``column`` finds each by its name."""
+        return [
+            (category_code(column(name), self._vocabulary) if name == CATEGORY else column(name))
+            .cast("double")
+            for name in self.contract.feature_names()
+        ]
 
-        def value(name: str) -> Column:
-            given = F.col(name) if record is None else record[name]
-            return category_code(given, self._vocabulary) if name == CATEGORY else given
-
-        names = self.contract.feature_names()
-        doubles = ", ".join(f"`{name}`: double" for name in names)
-        return F.struct(*map(value, names)).cast(f"struct<{doubles}>")
-
-    def probability(self, inputs: Column | None = None) -> Column:
-        """The fraud probability of a row with typed inputs, or of a struct from ``inputs``.
+    def probability(self, column: Callable[[str], Column] = F.col) -> Column:
+        """The fraud probability of typed inputs, by default those of the row's own columns.
 
         Nothing is checked: a type that the model never saw counts as none of the known ones.
         """
         trees = self.trees
 
         @F.arrow_udf("double")
-        def sum_of_leaves(records: pa.Array) -> pa.Array:
-            return pa.array(leaf_sums(trees.value, as_matrix(records)))
+        def sum_of_leaves(*inputs: pa.Array) -> pa.Array:
+            return pa.array(leaf_sums(trees.value, as_matrix(inputs)))
 
-        return self._from_sum(sum_of_leaves(self.inputs() if inputs is None else inputs))
+        return self._from_sum(sum_of_leaves(*self.inputs(column)))
 
     def score_features(self, features: DataFrame) -> DataFrame:
         """Add ``probability``, ``prediction``, ``model_version`` and ``reject_reason`` to typed rows.
@@ -110,7 +107,7 @@ class FraudModel:
         @F.arrow_udf("sums array<double>, inference_ms double")
         def sums_of_leaves(records: pa.Array) -> pa.Array:
             started = time.perf_counter()
-            sums = leaf_sums(trees.value, as_matrix(records.flatten()))
+            sums = leaf_sums(trees.value, as_matrix(records.flatten().flatten()))
             ms_per_record = (time.perf_counter() - started) * 1000 / max(1, len(sums))
             lengths = records.value_lengths().fill_null(0).to_numpy()
             offsets = pa.array(np.r_[0, np.cumsum(lengths)], pa.int32())
@@ -119,7 +116,8 @@ class FraudModel:
             return pa.StructArray.from_arrays([lists, spent], ["sums", "inference_ms"])
 
         routed = route_requests(requests, self.contract)
-        accepted = F.when(is_accepted(), F.transform("records", lambda r: self.inputs(r)))
+        records = F.transform("records", lambda record: F.struct(self.inputs(record.getField)))
+        accepted = F.when(is_accepted(), records)
         return (
             routed.withColumn("result", sums_of_leaves.asNondeterministic()(accepted))
             .withColumn("scores", F.transform("result.sums", lambda s: self._from_sum(s)))

@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 Trees = SimpleNamespace
 
 _MAX_MASKS = 2_000_000
-_CACHED_CELLS = 1 << 16
+_CACHED_CELLS = 1 << 15
 
 
 def compile_trees(nodes: pa.Table, features: Sequence[str], vocabulary: Sequence[str]) -> Trees:
@@ -64,9 +64,9 @@ def compile_trees(nodes: pa.Table, features: Sequence[str], vocabulary: Sequence
     return trees
 
 
-def as_matrix(records: pa.StructArray) -> np.ndarray:
-    """A matrix of inputs by records, from a struct of doubles. Missing values become NaN."""
-    return np.stack([field.to_numpy(zero_copy_only=False) for field in records.flatten()])
+def as_matrix(inputs: Sequence[pa.Array]) -> np.ndarray:
+    """A matrix of inputs by records, from columns of doubles. Missing values become NaN."""
+    return np.stack([column.to_numpy(zero_copy_only=False) for column in inputs])
 
 
 def leaf_values(trees: Trees, inputs: np.ndarray) -> Iterator[np.ndarray]:
@@ -83,8 +83,9 @@ def leaf_values(trees: Trees, inputs: np.ndarray) -> Iterator[np.ndarray]:
     for start in range(0, inputs.shape[1], block):
         reached = np.tile(trees.masks.all_leaves, (min(block, inputs.shape[1] - start), 1))
         for table, bins in tables:
-            reached &= table[bins[start : start + block]]
-        yield trees.masks.values.take(trees.masks.first_leaf + np.bitwise_count(reached - 1))
+            reached &= table.take(bins[start : start + block], axis=0, mode="wrap")
+        leaves = trees.masks.first_leaf + np.bitwise_count(reached - 1)
+        yield trees.masks.values.take(leaves, mode="wrap")
 
 
 def leaf_sums(trees: Trees, inputs: np.ndarray) -> np.ndarray:

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import sum_present
-from txrisk.operators.ordered import PIECE, Cuts, find_cuts
+from txrisk.operators.ordered import PIECE, Cuts, earlier_rows, find_cuts
 from txrisk.schema import ACCOUNT
+from txrisk.session import broadcast_if_small, materialize
 
 
 class Totals(NamedTuple):
@@ -39,8 +40,6 @@ HOURLY_TOTALS_TABLE = (
     "amount_max double"
 )
 
-_EARLIER_ROWS = Window.rowsBetween(Window.unboundedPreceding, -1)
-
 
 def summarize(totals: Totals) -> list[Column]:
     """Aggregates that fold a group of entries into one with the ``SUMMARY`` columns."""
@@ -96,7 +95,7 @@ def trailing_activity(
 
     cuts = find_cuts(transactions, [ACCOUNT], ["step", *arrival])
     if cuts:
-        is_large = F.col(ACCOUNT).isin(sorted({key[0] for key in cuts.keys}))
+        is_large = F.col(ACCOUNT).isin(cuts.groups())
         small = _preceding(entries.where(~is_large), totals, widths, arrival)
         large = _preceding_in_pieces(entries.where(is_large), totals, widths, arrival, cuts)
         preceded = small.unionByName(large.select(small.columns))
@@ -115,7 +114,10 @@ def activity_after(history: DataFrame, incoming: DataFrame, widths: Sequence[int
     All that share an account and hour get the same answer, so the windows see only one summary and
     one question per hour, however busy the account is.
     """
-    hours = hourly_totals(history.join(incoming.select(ACCOUNT).distinct(), ACCOUNT, "semi"))
+    incoming = materialize(incoming)
+    accounts = broadcast_if_small(incoming.select(ACCOUNT).distinct())
+    # Spark moves this join ahead of the aggregation if it is a broadcast, and only then.
+    hours = hourly_totals(history).join(accounts, ACCOUNT, "semi")
     questions = incoming.select(ACCOUNT, "step", F.lit(True).alias("_question")).distinct()
     entries = hours.unionByName(questions, allowMissingColumns=True)
     answers = _preceding(entries, SUMMARY, widths, ["_question"]).where("_question")
@@ -126,18 +128,18 @@ def _preceding(
     entries: DataFrame, totals: Totals, widths: Sequence[int], arrival: Sequence[str]
 ) -> DataFrame:
     """For each entry, the totals of what precedes it: ever, in its hour and in the hours before."""
-    account = _EARLIER_ROWS.partitionBy(ACCOUNT).orderBy("step", *arrival)
+    account = earlier_rows([ACCOUNT], ["step", *arrival])
     columns = {
         "rows_before": F.expr(f"sum({totals.rows})").over(account),
         "last_step": F.expr(f"max(if({totals.rows} > 0, step, null))").over(account),
     }
     for width in widths:
         if width > 1:
-            # Ordered by a bigint, so that the frame's edge cannot overflow at the lowest steps.
             hours = Window.partitionBy(ACCOUNT).orderBy("step").rangeBetween(1 - width, -1)
             columns |= amounts_over(hours, totals, f"before_{width}h")
-    hour = _EARLIER_ROWS.partitionBy(ACCOUNT, "step").orderBy(*arrival)
+    hour = earlier_rows([ACCOUNT, "step"], arrival)
     columns |= amounts_over(hour, totals, "hour")
+    # As a bigint, the edge of a frame cannot overflow at the lowest steps.
     wide_steps = entries.withColumn("step", F.col("step").cast("bigint"))
     return wide_steps.withColumns(columns).withColumn("step", F.col("step").cast("int"))
 
@@ -147,11 +149,11 @@ def _preceding_in_pieces(
 ) -> DataFrame:
     """``_preceding`` for large accounts: only one summary per hour and piece meets in one task."""
     cell = [ACCOUNT, "step", PIECE]
-    entries = entries.withColumn(PIECE, cuts.piece())
+    entries = cuts.assign(entries)
     cells = entries.groupBy(*cell).agg(*summarize(totals))
     inherited = _preceding(cells, SUMMARY, widths, [PIECE]).drop(*SUMMARY)
 
-    same_cell = _EARLIER_ROWS.partitionBy(*cell).orderBy(*arrival)
+    same_cell = earlier_rows(cell, arrival)
     inside = amounts_over(same_cell, totals, "cell")
     inside["rows_cell"] = F.expr(f"sum({totals.rows})").over(same_cell)
     both = _added("hour", "cell", into="hour") | {

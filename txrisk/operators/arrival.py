@@ -18,12 +18,11 @@ from txrisk.operators.activity import (
     summarize,
 )
 from txrisk.operators.features import FRAME_WIDTHS, LONGEST_FRAME, derive_inputs, usable
-from txrisk.operators.ordered import PIECE, Cuts, find_cuts, running_totals
+from txrisk.operators.ordered import PIECE, Cuts, earlier_rows, find_cuts, running_totals
 from txrisk.schema import ACCOUNT
-from txrisk.session import materialize
+from txrisk.session import broadcast_if_small, materialize
 
 _DIGIT_BITS = 3
-_BY_ARRIVAL = Window.orderBy("tx_id")
 _FIRST_ID, _LAST_ID = -(2**63), 2**63 - 1
 
 
@@ -35,14 +34,13 @@ def features_on_arrival(transactions: DataFrame, earlier: DataFrame) -> DataFram
     """
     rows = usable(transactions)
     first, last = (step or 0 for step in rows.agg(F.min("step"), F.max("step")).first())
+    accounts = broadcast_if_small(rows.select(ACCOUNT).distinct())
     known = hourly_totals(
-        earlier.where(F.col("step") <= last).join(rows.select(ACCOUNT).distinct(), ACCOUNT, "semi"),
-        SUMMARY,
-        merge_up_to=F.lit(first - LONGEST_FRAME),
-    )
+        earlier.where(F.col("step") <= last), SUMMARY, merge_up_to=F.lit(first - LONGEST_FRAME)
+    ).join(accounts, ACCOUNT, "semi")
 
     cuts = find_cuts(rows, [ACCOUNT], ["tx_id"])
-    arrivals = as_summaries(rows).withColumn(PIECE, cuts.piece())
+    arrivals = cuts.assign(as_summaries(rows))
     entries = arrivals.unionByName(_inherited(arrivals, known, cuts), allowMissingColumns=True)
     # All windows below subdivide a piece, so this is their only shuffle.
     entries = entries.repartition(ACCOUNT, PIECE)
@@ -98,25 +96,26 @@ def _frames_with_late_rows(rows: DataFrame) -> DataFrame:
 
 def _inherited(arrivals: DataFrame, known: DataFrame, cuts: Cuts) -> DataFrame:
     """For each piece, the account's hourly totals over all that arrived before the piece began."""
-    first_piece = cuts.piece(tx_id=F.lit(_FIRST_ID))
+    known = cuts.assign(known, tx_id=F.lit(_FIRST_ID))
     if not cuts:
-        return known.withColumn(PIECE, first_piece)
+        return known
 
-    last_piece = cuts.piece(tx_id=F.lit(_LAST_ID))
+    is_cut = F.col(ACCOUNT).isin(cuts.groups())
     handed_on = (
-        arrivals.where(F.col(PIECE) < last_piece)
+        arrivals.where(is_cut)
         .groupBy(ACCOUNT, "step", (F.col(PIECE) + 1).alias(PIECE))
         .agg(*summarize(SUMMARY))
     )
+    changes = known.where(is_cut).unionByName(handed_on)
     hour = Window.partitionBy(ACCOUNT, "step").orderBy(PIECE)
     accumulated = [F.sum(SUMMARY.rows).over(hour), *amounts_over(hour, SUMMARY, "hour").values()]
     valid_until = F.coalesce(F.lead(PIECE).over(hour) - 1, F.col("_last_piece"))
     return (
-        known.withColumn(PIECE, first_piece)
-        .unionByName(handed_on)
-        .withColumn("_last_piece", last_piece)
+        cuts.assign(changes, "_last_piece", tx_id=F.lit(_LAST_ID))
+        .where(f"{PIECE} <= _last_piece")
         .withColumns(dict(zip(SUMMARY, accumulated)) | {"_until": valid_until})
         .select(ACCOUNT, "step", *SUMMARY, F.explode(F.sequence(PIECE, "_until")).alias(PIECE))
+        .unionByName(known.where(~is_cut))
     )
 
 
@@ -143,8 +142,7 @@ def _with_lifetime(entries: DataFrame, first_step: int, last_step: int) -> DataF
                 "_above": F.expr(f"shiftright(_hour, {shift + _DIGIT_BITS})"),
             }
         )
-        window = _BY_ARRIVAL.partitionBy(ACCOUNT, PIECE, "_above")
-        window = window.rowsBetween(Window.unboundedPreceding, -1)
+        window = earlier_rows([ACCOUNT, PIECE, "_above"], ["tx_id"])
         # An equal last digit means the same hour, whose earlier arrivals count too.
         below = "<=" if shift == 0 else "<"
 
@@ -166,7 +164,7 @@ def _with_frames(entries: DataFrame) -> DataFrame:
     """Add the trailing frames, by showing each entry to each of the six hours that can see it."""
     copies = entries.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_FRAME - 1))))
     copies = copies.withColumn("_frame_step", F.expr("bigint(step) + _age"))
-    window = _BY_ARRIVAL.partitionBy(ACCOUNT, PIECE, "_frame_step")
+    window = Window.partitionBy(ACCOUNT, PIECE, "_frame_step").orderBy("tx_id")
     window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     frames = {}
     for width in FRAME_WIDTHS:

@@ -56,12 +56,8 @@ def isotonic_calibration(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
     which makes them few: of the order of ``n ** (2/3)`` for ``n`` rows at the very worst.
     """
     counts = score_counts(scored, [VERSION])
-    pieces = counts.select(
-        VERSION,
-        "score",
-        F.expr("frauds + non_frauds AS row_count"),
-        "frauds",
-        find_cuts(counts, [VERSION], ["score"]).piece().alias(PIECE),
+    pieces = find_cuts(counts, [VERSION], ["score"]).assign(
+        counts.selectExpr(VERSION, "score", "frauds + non_frauds AS row_count", "frauds")
     )
     levels = materialize(
         pieces.groupBy(VERSION, PIECE)

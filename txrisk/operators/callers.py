@@ -19,17 +19,18 @@ CONTRADICTIONS = {
 
 def coercion_report(records: DataFrame) -> DataFrame:
     """Per caller and numeric input: how many values are readable, missing and unreadable."""
-    unreadable = "NOT readable AND text <> ''"
-    return (
+    bad_value = F.when(input_number("text").isNull(), F.coalesce("text", F.lit("")))
+    # With the bad values as keys, the pass over all rows is a hash aggregation of plain numbers.
+    values = (
         records.unpivot(["record_id", "caller"], NUMERIC_INPUTS, "feature", "text")
-        .withColumn("readable", input_number("text").isNotNull())
-        .groupBy("caller", "feature")
-        .agg(
-            F.expr("count_if(readable) AS readable_count"),
-            F.expr("count_if(coalesce(text, '') = '') AS missing_count"),
-            F.expr(f"count_if({unreadable}) AS unreadable_count"),
-            F.expr(f"min_by(text, record_id) FILTER (WHERE {unreadable}) AS first_bad_value"),
-        )
+        .groupBy("caller", "feature", bad_value.alias("bad"))
+        .agg(F.count("*").alias("records"), F.min("record_id").alias("first_id"))
+    )
+    return values.groupBy("caller", "feature").agg(
+        F.expr("sum(if(bad IS NULL, records, 0)) AS readable_count"),
+        F.expr("sum(if(bad = '', records, 0)) AS missing_count"),
+        F.expr("sum(if(bad <> '', records, 0)) AS unreadable_count"),
+        F.expr("min_by(bad, first_id) FILTER (WHERE bad <> '') AS first_bad_value"),
     )
 
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.literals import constant_array
 from txrisk.functions.numbers import input_number
+from txrisk.functions.planning import constant_array
 from txrisk.operators.ordered import with_position
 from txrisk.schema import CATEGORY, NUMERIC_INPUTS
 from txrisk.session import materialize

@@ -7,7 +7,7 @@ from txrisk.functions.clock import utc_date
 from txrisk.functions.numbers import input_number
 from txrisk.functions.scores import is_flagged
 from txrisk.operators.classification import valid_scores
-from txrisk.operators.ordered import running_totals
+from txrisk.operators.ordered import find_cuts, running_totals
 from txrisk.operators.profiling import one_row_per_input
 from txrisk.schema import NUMERIC_INPUTS
 from txrisk.session import materialize
@@ -48,27 +48,26 @@ def feature_drift(features: DataFrame, records: DataFrame) -> DataFrame:
 def score_drift(score_log: DataFrame, baseline_days: int = 7) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance from each day's scores to those of the days before."""
     day = ["model_version", "score_date"]
-    daily = (
+    daily = materialize(
         valid_scores(score_log)
         .select("tx_id", "model_version", utc_date("scored_at").alias("scored_on"), "score")
         .distinct()
         .groupBy("model_version", "scored_on", "score")
         .count()
     )
+    cuts = find_cuts(daily, ["model_version"], ["score"])
     # A day's scores count for that day, and in the baseline of each of the following days.
-    compared = materialize(
-        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-        .withColumn("score_date", F.date_add("scored_on", "age"))
-        .groupBy(*day, "score")
-        .agg(
-            F.expr("sum(if(age = 0, count, 0)) AS own"),
-            F.expr("sum(if(age > 0, count, 0)) AS baseline"),
-        )
+    compared = daily.selectExpr("*", f"explode(sequence(0, {baseline_days})) AS age").selectExpr(
+        "model_version",
+        "date_add(scored_on, age) AS score_date",
+        "score",
+        "if(age = 0, count, 0) AS own",
+        "if(age > 0, count, 0) AS baseline",
     )
     gap = "abs(try_divide(own_so_far, own_total) - try_divide(baseline_so_far, baseline_total))"
     flagged = F.sum(F.when(is_flagged("score"), F.col("own")).otherwise(0))
     return (
-        running_totals(compared, day, "score", ["own", "baseline"])
+        running_totals(compared, day, "score", ["own", "baseline"], cuts=cuts)
         .where("own_total > 0")
         .groupBy(day)
         .agg(

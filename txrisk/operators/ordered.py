@@ -11,11 +11,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txrisk.functions.literals import constant_array
+from txrisk.functions.planning import constant_array, once
 
 PIECE = "_piece"
 PIECE_ROWS_SETTING = "spark.txrisk.pieceRows"
@@ -37,24 +37,37 @@ class Cuts:
     def __bool__(self) -> bool:
         return bool(self.keys)
 
-    def piece(self, **stand_ins: Column) -> Column:
-        """The piece of each row, as the number of cuts at or below its key.
+    def groups(self) -> list:
+        """The values of the first key column that have a cut."""
+        return sorted({key[0] for key in self.keys})
+
+    def assign(self, df: DataFrame, name: str = PIECE, **stand_ins: Column) -> DataFrame:
+        """Add each row's piece, which is the number of cuts at or below its key.
 
         ``stand_ins`` replace key columns, to ask where some other key would fall.
         """
         if not self:
-            return F.lit(0)
+            return df.withColumn(name, F.lit(0))
         names = self.schema.names
-        key = F.struct(*(stand_ins.get(name, F.col(name)).alias(name) for name in names))
-        cuts = constant_array((dict(zip(names, c)) for c in self.keys), self.schema.simpleString())
-        strides = [1 << bit for bit in reversed(range(len(self.keys).bit_length()))]
-
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, found + stride - 1) <= key, found + stride).otherwise(found)
-
-        binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
-        # A column that cannot be null keeps joins from repeating the search in a null check.
-        return F.coalesce(binary_search, F.lit(0))
+        cuts = (dict(zip(names, cut)) for cut in self.keys)
+        search = df.withColumns(
+            {
+                "_key": F.struct(*(stand_ins.get(n, F.col(n)).alias(n) for n in names)),
+                "_cuts": constant_array(cuts, self.schema.simpleString()),
+                "_found": F.lit(0),
+            }
+        )
+        # A binary search, unrolled so that it compiles; a loop in a lambda would be interpreted.
+        for bit in reversed(range(len(self.keys).bit_length())):
+            step = f"_found + if(get(_cuts, _found + {2**bit - 1}) <= _key, {2**bit}, 0)"
+            search = search.withColumn("_found", F.expr(step))
+        return search.select(*df.columns, once(F.col("_found")).alias(name))
+
+
+def earlier_rows(group_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+    """The window of all rows of a group that come before the current one."""
+    window = Window.partitionBy(*group_by).orderBy(*order_by)
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def piece_size(df: DataFrame, rows: int, wanted: int | None = None) -> int:
@@ -70,7 +83,7 @@ def find_cuts(
 ) -> Cuts:
     """Decide where to cut the large groups of ``df``; groups smaller than a piece stay whole.
 
-    Rows must be unique in the group and order columns. These are scanned twice, so ``df`` should
+    Few rows may share their group and order columns. These are scanned twice, so ``df`` should
     be a stored or materialized table. The cuts depend on the keys alone, not on their layout.
     """
     keys = df.select(*group_by, *order_by)
@@ -99,10 +112,12 @@ def running_totals(
     order_by: str,
     columns: Sequence[str],
     descending: bool = False,
+    cuts: Cuts | None = None,
 ) -> DataFrame:
-    """Add ``<column>_so_far``, which includes the row, and the group's ``<column>_total``.
+    """Add ``<column>_so_far``, up to the row and its ties, and the group's ``<column>_total``.
 
-    ``df`` must meet the conditions of ``find_cuts``, and its group columns must not be null.
+    The group columns must not be null. ``cuts`` may come from a smaller table that ``df`` is
+    derived from, with fewer group columns; by default they are found in ``df`` itself.
     """
     direction = F.desc if descending else F.asc
     whole_group = Window.partitionBy(*group_by)
@@ -110,15 +125,15 @@ def running_totals(
 
     def running(suffix: str, partition: Sequence[str], order: str, last: int) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(direction(order))
-        frame = window.rowsBetween(Window.unboundedPreceding, last)
+        frame = window.rangeBetween(Window.unboundedPreceding, last)
         return {f"{name}_{suffix}": F.sum(name).over(frame) for name in columns}
 
-    cuts = find_cuts(df, group_by, [order_by])
+    cuts = find_cuts(df, group_by, [order_by]) if cuts is None else cuts
     if not cuts:
         return df.withColumns(running("so_far", group_by, order_by, 0) | totals)
 
     piece = [*group_by, PIECE]
-    pieces = df.withColumn(PIECE, cuts.piece())
+    pieces = cuts.assign(df)
     carried = running("carried", group_by, PIECE, -1)
     inherited = (
         pieces.groupBy(*piece)
@@ -147,16 +162,15 @@ def with_earlier_max(df: DataFrame, order_by: Sequence[str], column: str, name:
 def _with_earlier(df: DataFrame, order_by: Sequence[str], aggregate: Column, merge) -> DataFrame:
     """``aggregate`` over the earlier rows ``_inside`` a row's piece, and over the earlier pieces."""
     cuts = find_cuts(df, [], order_by)
-    pieces = df.withColumn(PIECE, cuts.piece())
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    pieces = cuts.assign(df)
     per_piece = (
         pieces.groupBy(PIECE)
         .agg(aggregate.alias("value"))
-        .select(PIECE, merge("value").over(earlier.orderBy(PIECE)).alias("_inherited"))
+        .select(PIECE, merge("value").over(earlier_rows([], [PIECE])).alias("_inherited"))
     )
     return (
         pieces.repartitionById(len(cuts.keys) + 1, PIECE)
-        .withColumn("_inside", aggregate.over(earlier.partitionBy(PIECE).orderBy(*order_by)))
+        .withColumn("_inside", aggregate.over(earlier_rows([PIECE], order_by)))
         # One row per piece, so no more than about MAX_PIECES.
         .join(F.broadcast(per_piece), PIECE)
     )

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import day_number
-from txrisk.functions.literals import constant_array
 from txrisk.functions.numbers import finite
+from txrisk.functions.planning import constant_array
 from txrisk.functions.scores import has_label
 from txrisk.operators.features import usable
 from txrisk.operators.ordered import running_totals, with_earlier_max
@@ -16,8 +16,10 @@ from txrisk.session import materialize
 
 # A quantile sketch misplaces a value by at most the number of values divided by this.
 SKETCH_ACCURACY = 4_000
-# 2 ** 16 registers give distinct counts a standard error of 0.4%.
-_HLL_BITS = 16
+# 2 ** 14 registers give distinct counts a standard error of 0.8%.
+_HLL_BITS = 14
+# Bins 0.4% wide. All doubles together fill fewer than 400,000 of them.
+_BINS_PER_E_FOLD = 256
 
 
 def one_row_per_input(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -59,45 +61,46 @@ def quality_report(transactions: DataFrame) -> DataFrame:
 def feature_profile(features: DataFrame) -> DataFrame:
     """Per class and numeric input: counts, range, mean, exact median and standard deviation.
 
-    A sketch first brackets each median. Values outside the bracket are then only counted, so just
-    a sliver of the data has to be put in order.
+    One pass builds a fine logarithmic histogram, which gives the moments and shows the bins that
+    hold the middle. A second pass puts only the values of those bins in order.
     """
     group = [LABEL, "feature"]
     rows = materialize(features.where(has_label()).select(LABEL, *NUMERIC_INPUTS))
-    values = one_row_per_input(rows, [LABEL])
-    margin = 4 / SKETCH_ACCURACY
-    bracket = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
-    # In a small group the margin is less than a row, and the bracket is the whole range.
-    bracket = F.when(F.count("value") > SKETCH_ACCURACY, bracket).otherwise(
-        F.array(F.min("value"), F.max("value"))
-    )
-    summary = materialize(
-        values.groupBy(group).agg(
-            F.count("value").alias("value_count"),
-            F.count_if(F.isnull("value")).alias("null_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.stddev_pop("value").alias("stddev_value"),
-            bracket.alias("bracket"),
-        )
+    log_scale = F.expr(f"floor(sign(value) * log1p(abs(value)) * {_BINS_PER_E_FOLD})")
+    values = one_row_per_input(rows, [LABEL]).withColumn("bin", log_scale)
+
+    whole = Window.partitionBy(group)
+    moments = (F.expr(f"{f}(value) AS {f}") for f in ("count", "min", "max", "sum", "var_pop"))
+    bins = materialize(
+        values.groupBy(*group, "bin")
+        .agg(F.count_if(F.isnull("value")).alias("nulls"), *moments)
+        .withColumn("below", F.sum("count").over(whole.orderBy("bin")) - F.col("count"))
+        .withColumn("size", F.sum("count").over(whole))
+        .withColumn("mean", F.try_divide(F.sum("sum").over(whole), "size"))
     )
 
-    clipped = """CASE WHEN value < bracket[0] THEN double('-inf')
-        WHEN value > bracket[1] THEN double('inf') ELSE value END AS value"""
-    counts = materialize(
-        values.where("value IS NOT NULL")
-        # One row per class and input.
-        .join(F.broadcast(summary.select(*group, "bracket")), group)
-        .groupBy(*group, F.expr(clipped))
-        .count()
+    lower_middle, upper_middle = "(size + 1) DIV 2", "size DIV 2 + 1"
+    middle_bins = bins.where(f"below + count >= {lower_middle} AND below < {upper_middle}").select(
+        *group, "bin", "size", F.min("below").over(whole).alias("skipped")
     )
-    lower_middle = "min(if(2 * count_so_far >= count_total, value, null))"
-    upper_middle = "min(if(2 * count_so_far > count_total, value, null))"
+    # The broadcast side has at most two bins per class and input.
+    middle_values = values.join(F.broadcast(middle_bins), [*group, "bin"])
+    counts = materialize(middle_values.groupBy(*group, "size", "skipped", "value").count())
+    at_rank = "min(if(skipped + count_so_far >= {}, value, null))".format
     medians = (
         running_totals(counts, group, "value", ["count"])
         .groupBy(group)
-        .agg(F.expr(f"{lower_middle} / 2 + {upper_middle} / 2 AS median_value"))
+        .agg(F.expr(f"{at_rank(lower_middle)} / 2 + {at_rank(upper_middle)} / 2 AS median_value"))
+    )
+
+    squares = "sum(count * (var_pop + pow(try_divide(sum, count) - mean, 2)))"
+    summary = bins.groupBy(group).agg(
+        F.sum("count").alias("value_count"),
+        F.sum("nulls").alias("null_count"),
+        F.min("min").alias("min_value"),
+        F.max("max").alias("max_value"),
+        F.max("mean").alias("mean_value"),
+        F.expr(f"sqrt(try_divide({squares}, sum(count))) AS stddev_value"),
     )
     measures = (f"{name}_value" for name in ("min", "max", "mean", "median", "stddev"))
     profile = summary.join(medians, group, "left")

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txrisk.functions.literals import constant_array
-from txrisk.operators.ordered import PIECE, find_cuts, running_totals
+from txrisk.functions.planning import constant_array
+from txrisk.operators.ordered import PIECE, earlier_rows, find_cuts, running_totals
 from txrisk.schema import LABEL, SEED
 from txrisk.session import materialize, ship_with_tasks
 
@@ -39,7 +39,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def auc_of_counts(counts: DataFrame, by: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """``roc_auc`` from ``score_counts``. The columns ``sums`` are added up along the way."""
-    pieces = counts.withColumn(PIECE, find_cuts(counts, by, ["score"]).piece())
+    pieces = find_cuts(counts, by, ["score"]).assign(counts)
     ties = pieces.withColumn("wins", F.expr("frauds * (non_frauds / 2)"))
     return auc_of_pieces(_merge_ranges(ties, [*by, PIECE], "score", sums), by, sums)
 
@@ -140,8 +140,7 @@ def auc_interval(
     range of scores is resampled on its own, in one pass for all resamples.
     """
     counts = score_counts(scored, by)
-    cuts = find_cuts(counts, by, ["score"], _RESAMPLE_PIECE_ROWS)
-    pieces = counts.withColumn(PIECE, cuts.piece())
+    pieces = find_cuts(counts, by, ["score"], _RESAMPLE_PIECE_ROWS).assign(counts)
     keys = [*by, PIECE]
 
     def resample(key: tuple, piece: pd.DataFrame) -> pd.DataFrame:
@@ -186,10 +185,9 @@ def _merge_ranges(
     ranges: DataFrame, into: Sequence[str], order: str, sums: Sequence[str]
 ) -> DataFrame:
     """Join adjacent ranges of scores. A fraud also wins against all non-frauds of lower ranges."""
-    lower = Window.partitionBy(*into).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     wins = F.expr("sum(wins + double(frauds) * coalesce(non_frauds_below, 0)) AS wins")
     return (
-        ranges.withColumn("non_frauds_below", F.sum("non_frauds").over(lower))
+        ranges.withColumn("non_frauds_below", F.sum("non_frauds").over(earlier_rows(into, [order])))
         .groupBy(*into)
         .agg(*(F.sum(name).alias(name) for name in (*CLASS_COUNTS, *sums)), wins)
     )

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import input_number_sql
+from txrisk.functions.planning import constant_array, once
 from txrisk.functions.request_json import parse_records, record_keys
 from txrisk.operators.contract import NOT_NUMERIC, UNKNOWN_CATEGORY, FeatureContract
-from txrisk.schema import CATEGORY, MODEL_INPUTS
+from txrisk.schema import CATEGORY, MODEL_INPUTS, column_names
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -65,13 +66,13 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = MODEL_INPUTS)
         raw_records,
         transform(raw_records, r -> struct({values})),
         (r, v) -> struct({copied}, array_compact(array({faults})) AS unreadable))"""
-    parsed = requests.withColumn("raw_records", parse_records("body", features))
-    return parsed.withColumn("records", F.explode(F.array(F.expr(records)))).drop("raw_records")
+    parsed = requests.withColumn("raw_records", once(parse_records("body", features)))
+    return parsed.withColumn("records", once(F.expr(records))).drop("raw_records")
 
 
 def request_records(requests: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """One typed row per record of each well-formed request, with the keys that no model reads."""
-    known = F.lit(list(features))
+    known = constant_array(features, "string")
     extras = F.transform(record_keys("body"), lambda k: F.sort_array(F.array_except(k, known)))
     records = F.posexplode(F.arrays_zip("records", "extra_keys")).alias("record_no", "record")
     return (
@@ -125,8 +126,8 @@ def is_accepted() -> Column:
 
 def rejections(routed: DataFrame) -> DataFrame:
     """The rejected requests, whole, in the shape of ``REJECTIONS_TABLE``."""
-    columns = [column.split()[0] for column in REJECTIONS_TABLE.split(", ")]
-    return routed.where(~is_accepted()).withColumn("detail", F.to_json("detail")).select(columns)
+    rejected = routed.where(~is_accepted()).withColumn("detail", F.to_json("detail"))
+    return rejected.select(column_names(REJECTIONS_TABLE))
 
 
 def missing_feature_errors(routed: DataFrame) -> DataFrame:
@@ -163,10 +164,11 @@ def _with_missing_features(parsed: DataFrame, contract: FeatureContract) -> Data
     """
     features = contract.feature_names()
     has_gap = " OR ".join(f"get(records, 0).`{name}` IS NULL" for name in features)
+    expected = constant_array(features, "string")
     received = F.array_distinct(F.flatten(record_keys("body")))
     return parsed.withColumn(
         "received_columns", F.when(F.expr(f"size(records) > 0 AND ({has_gap})"), received)
-    ).withColumn("missing_features", F.array_except(F.lit(features), "received_columns"))
+    ).withColumn("missing_features", F.array_except(expected, "received_columns"))
 
 
 def _detail(contract: FeatureContract, unknown_types: Column) -> Column:
@@ -179,13 +181,13 @@ def _detail(contract: FeatureContract, unknown_types: Column) -> Column:
         *only_for(
             MISSING_FEATURES,
             missing_features=F.col("missing_features"),
-            expected_features=F.lit(contract.feature_names()),
+            expected_features=constant_array(contract.feature_names(), "string"),
             received_columns=F.col("received_columns"),
         ),
         *only_for(
             UNKNOWN_CATEGORY,
             unknown_types=F.sort_array(F.array_distinct(unknown_types)),
-            allowed_types=F.lit(contract.vocabulary()),
+            allowed_types=constant_array(contract.vocabulary() or [], "string"),
         ),
         *only_for(
             NOT_NUMERIC, unreadable_features=F.array_distinct(F.flatten("records.unreadable"))

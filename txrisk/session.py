@@ -9,6 +9,10 @@ from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES_SETTING = "spark.txrisk.broadcastBytes"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -52,6 +56,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Materialize one side of a join, measure it, and mark it for broadcast if it is small.
+
+    Left alone, Spark shuffles the other side before it learns this one's size. A side over
+    ``BROADCAST_BYTES`` gets a shuffle join, whose hot keys adaptive execution splits.
+    """
+    side = materialize(df)
+    size = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return side.hint("broadcast" if size <= limit else "merge")
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Lost partitions are recomputed."""

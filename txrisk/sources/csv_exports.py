@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators.csv_lines import LINE_KEY, accepted_lines, parse_lines, with_layout
-from txrisk.session import materialize
+from txrisk.session import broadcast_if_small, materialize
 
 LINES_PER_PART = 250_000
 
@@ -39,7 +39,7 @@ def parse_exports(text: DataFrame, first_file_id: int = 1) -> DataFrame:
     """Number the lines of ``read_text``, or of one batch of ``stream_text``, and parse them."""
     # Ids are consecutive inside a block. They differ from scan to scan, so they are fixed here.
     lines = materialize(text.withColumn("id", F.monotonically_increasing_id()))
-    blocks = _describe_blocks(lines, first_file_id)
+    blocks = broadcast_if_small(_describe_blocks(lines, first_file_id))
     return parse_lines(
         lines.join(blocks, ["path", "block"])
         .where("block > 0 OR id > first_id")

@@ -18,13 +18,15 @@ class KeyedTable:
 
     A commit writes only the rows that change, into a folder of its own, and then a marker.
     Readers skip folders without the marker, so a stop in mid-write leaves the previous version
-    readable. After ``compact_every`` change sets a new snapshot keeps reading cheap.
+    readable. After ``compact_every`` change sets a new snapshot keeps reading cheap. Set
+    ``null_keys`` if null is one of the values of a key column.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    null_keys: bool = False
     compact_every: int = 16
 
     def version(self) -> int:
@@ -46,12 +48,14 @@ class KeyedTable:
             .option("basePath", f"{self.path}/changes")
             .parquet(*(self._folder("changes", version) for version in change_sets))
         )
-        untouched = rows.join(changes, [rows[k].eqNullSafe(changes[k]) for k in self.keys], "anti")
+        null_safe = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
+        untouched = rows.join(changes, null_safe if self.null_keys else list(self.keys), "anti")
         if len(change_sets) > 1:
             values = F.struct(*(name for name in changes.columns if name not in self.keys))
             latest = changes.groupBy(*self.keys).agg(F.max_by(values, "version").alias("latest"))
             changes = latest.select(*self.keys, "latest.*")
-        return untouched.unionByName(changes.where("NOT deleted").select(rows.columns))
+        current = changes.where("NOT deleted").select(rows.columns)
+        return current.unionByName(untouched)
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table."""

@@ -33,11 +33,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def column_names(schema: str) -> list[str]:
-    """The names in a schema string."""
-    return StructType.fromDDL(schema).names
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few result rows. It is part of the plan, and needs no Python worker to read."""
     fields = StructType.fromDDL(schema)

@@ -15,10 +15,11 @@ from txrisk.models.fraud_model import FraudModel
 from txrisk.operators.contract import FeatureContract
 from txrisk.operators.ordered import cut_at
 from txrisk.operators.requests import distinct_requests, rejections, route_requests, scored_records
+from txrisk.schema import column_names
 from txrisk.session import cached
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.model_store import load_model
-from txrisk.sources.tables import append_batch, column_names, read_batches, union_all
+from txrisk.sources.tables import append_batch, read_batches, union_all
 from txrisk.streaming.runner import Stream
 
 SCORED_RECORDS_TABLE = (
@@ -111,4 +112,4 @@ def outcome_stream(requests: DataFrame, contract: FeatureContract, output: str)
 def outcome_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``outcome_stream`` keeps."""
     keys = ["hour_start", "caller", "outcome"]
-    return KeyedTable(spark, f"{output}/outcomes", OUTCOMES_TABLE, keys)
+    return KeyedTable(spark, f"{output}/outcomes", OUTCOMES_TABLE, keys, null_keys=True)

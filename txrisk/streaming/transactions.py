@@ -13,9 +13,9 @@ from txrisk.operators.activity import HOURLY_TOTALS_TABLE, hourly_totals
 from txrisk.operators.arrival import features_on_arrival
 from txrisk.operators.changes import feature_upserts
 from txrisk.operators.features import unusable, usable
-from txrisk.schema import FEATURE_TABLE, TRANSACTION_FIELDS
+from txrisk.schema import FEATURE_TABLE, TRANSACTION_FIELDS, column_names
 from txrisk.session import cached
-from txrisk.sources.tables import append_batch, column_names, read_batches
+from txrisk.sources.tables import append_batch, read_batches
 from txrisk.streaming.runner import Stream
 
 DECISIONS_TABLE = (
