@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,11 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES[name])))
 
 
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Make a data folder with the given standard tables."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -60,6 +66,24 @@ def assert_same_rows(actual, expected) -> None:
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def pairwise_auc(scores, labels) -> float | None:
+    """The ROC AUC by comparing every fraud with every other row."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    gaps = np.subtract.outer(scores[labels == 1], scores[labels == 0])
+    return float(np.mean(np.sign(gaps) + 1) / 2) if gaps.size else None
+
+
+def mean_log_loss(scores, labels) -> float:
+    """The unweighted mean cross-entropy."""
+    truth = np.where(np.asarray(labels) == 1, scores, 1 - np.asarray(scores))
+    return float(-np.log(np.maximum(truth, 1e-16)).mean())
+
+
+def read_text_folder(folder: str) -> str:
+    """All that Spark has written to a folder as text or JSON."""
+    return "".join(part.read_text() for part in sorted(Path(folder).glob("part-*")))
+
+
 def physical_plan(df: DataFrame) -> str:
     """The plan that Spark would start to run."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -160,7 +160,8 @@ def _preceding_in_pieces(
         "rows_before": sum_present("rows_before", "rows_cell"),
         "last_step": F.expr("if(rows_cell > 0, step, last_step)"),
     }
-    return entries.withColumns(inside).join(inherited, cell).withColumns(both)
+    # The window leaves the rows partitioned and sorted just as a merge join needs them.
+    return entries.withColumns(inside).join(inherited.hint("merge"), cell).withColumns(both)
 
 
 def _add_own_amount(preceded: DataFrame, widths: Sequence[int]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from txrisk.functions.numbers import finite, input_number
+from txrisk.functions.planning import once
 from txrisk.schema import CATEGORY, MODEL_INPUTS
 
 UNKNOWN_CATEGORY = "unknown_category"
@@ -88,9 +89,9 @@ class FeatureContract(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         checked = typed.withColumn("bad_columns", F.array_compact(F.array(*faults)))
         checked = checked.withColumn("accepted", F.expr("size(bad_columns) = 0"))
         if self.getOrDefault(self.strict):
-            # As a filter, the check runs whichever columns are read afterwards.
-            checked = checked.where(F.assert_true("accepted", self._complaint()).isNull())
-        return checked.drop("_given")
+            # A generator is evaluated even if nothing reads its column.
+            checked = checked.withColumn("_check", once(F.assert_true("accepted", self._complaint())))
+        return checked.drop("_given", "_check")
 
     def _typed(self, dataset: DataFrame, name: str) -> Column:
         if name == CATEGORY:

@@ -143,7 +143,8 @@ def running_totals(
     )
     so_far = {f"{n}_so_far": F.expr(f"{n}_so_far + coalesce({n}_carried, 0)") for n in columns}
     inside = pieces.withColumns(running("so_far", piece, order_by, 0))
-    return inside.join(inherited, piece).withColumns(so_far).drop(*carried, PIECE)
+    # The window leaves the rows partitioned and sorted just as a merge join needs them.
+    return inside.join(inherited.hint("merge"), piece).withColumns(so_far).drop(*carried, PIECE)
 
 
 def with_position(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:

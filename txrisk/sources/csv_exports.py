@@ -11,6 +11,7 @@ Files are numbered in the order of their paths, unless a path names the number i
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.planning import once
 from txrisk.operators.csv_lines import LINE_KEY, accepted_lines, parse_lines, with_layout
 from txrisk.session import broadcast_if_small, materialize
 
@@ -52,7 +53,7 @@ def scan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     complaint = F.format_string("File %d, line %d (%s): %s", *LINE_KEY, "reject_reason", "line_text")
     parsed = parse_exports(read_text(spark, folder))
     reason = F.when(F.isnotnull("reject_reason"), F.raise_error(complaint))
-    return accepted_lines(parsed.withColumn("reject_reason", reason))
+    return accepted_lines(parsed.withColumn("reject_reason", once(reason)))
 
 
 def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.schema import TABLES
+from txrisk.session import cached
 
 _STATE = "spark.sql.streaming.stateStore"
 # State holds every id ever seen, so it belongs on disk. A session's own settings take precedence.
@@ -33,7 +34,7 @@ class Stream:
 
     Spark hands a batch to ``process`` again, under the same number, if the job stopped before the
     batch was recorded as done. So every ``process`` writes by batch number, and reads its own
-    tables as they were before that number.
+    tables as they were before that number. The batch is cached, and may be read many times.
     """
 
     rows: DataFrame
@@ -49,10 +50,16 @@ class Stream:
         """Process all input that has arrived since the last run, and stop."""
         self._start(availableNow=True).awaitTermination()
 
+    def _process_once(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            # Evaluating the batch advances the stream's state, even if ``process`` then skips it.
+            batch.write.format("noop").mode("overwrite").save()
+            self.process(batch, batch_id)
+
     def _start(self, **trigger) -> StreamingQuery:
         writer = (
             self.rows.writeStream.outputMode(self.mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_once)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
         )
