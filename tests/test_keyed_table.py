@@ -56,6 +56,7 @@ def test_a_commit_that_was_stopped_is_invisible(table, rows, monkeypatch):
 
 
 def test_change_sets_are_folded_into_plain_parquet(spark, table, rows):
+    table.replace(rows({}))
     for value in range(3):
         table.upsert(rows({"a": value, str(value): value}))
     assert all("/snapshots/" in path for path in table.read().inputFiles())

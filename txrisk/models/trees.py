@@ -56,8 +56,7 @@ def compile_trees(nodes: pa.Table, features: Sequence[str], vocabulary: Sequence
         type_rule=type_rule,
         type_goes_left=type_goes_left,
         missing_left=column("missing_left"),
-        left=child("left_no"),
-        right=child("right_no"),
+        children=np.column_stack([child("right_no"), child("left_no")]),
         value=column("leaf_value"),
     )
     trees.masks = _leaf_masks(trees, tree)
@@ -102,13 +101,17 @@ def _goes_left(trees: Trees, node: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 def _walk(trees: Trees, root: int, inputs: np.ndarray) -> np.ndarray:
     """One tree's value for each record, by moving all records down a level at a time."""
-    node = np.full(inputs.shape[1], root)
+    records = inputs.shape[1]
+    node = np.full(records, root)
     moving = np.flatnonzero(~trees.is_leaf[node])
     while moving.size:
-        at = node[moving]
-        goes_left = _goes_left(trees, at, inputs[trees.feature[at], moving])
-        node[moving] = at = np.where(goes_left, trees.left[at], trees.right[at])
-        moving = moving[~trees.is_leaf[at]]
+        at = node.take(moving)
+        x = inputs.take(trees.feature.take(at) * records + moving)
+        goes_left = x < trees.threshold.take(at)
+        special = np.flatnonzero(np.isnan(x) | (trees.type_rule.take(at) > 0))
+        goes_left[special] = _goes_left(trees, at[special], x[special])
+        node[moving] = at = trees.children.take(2 * at + goes_left)
+        moving = moving.compress(~trees.is_leaf.take(at))
     return trees.value[node]
 
 
@@ -125,8 +128,9 @@ def _leaf_masks(trees: Trees, tree: np.ndarray) -> SimpleNamespace | None:
     first_leaf = np.cumsum(leaves) - leaves
     place = np.cumsum(trees.is_leaf) - trees.is_leaf - first_leaf[tree]
     below = trees.is_leaf.astype(word) << place.astype(word)
+    right, left = trees.children.T
     for _ in range(leaves.max()):
-        below = below[trees.left] | below[trees.right]
+        below = below[left] | below[right]
 
     by_feature = []
     for feature in np.unique(trees.feature[~trees.is_leaf]):
@@ -136,7 +140,7 @@ def _leaf_masks(trees: Trees, tree: np.ndarray) -> SimpleNamespace | None:
         else:
             lowest, edges = -np.inf, np.unique(trees.threshold[splits])
         goes_left = _goes_left(trees, splits, np.r_[lowest, edges, np.nan])
-        reachable = ~np.where(goes_left, below[trees.right[splits]], below[trees.left[splits]])
+        reachable = ~np.where(goes_left, below[right[splits]], below[left[splits]])
         table = np.tile(below[trees.roots], (len(edges) + 2, 1))
         np.bitwise_and.at(table.T, tree[splits[:, 0]], reachable)
         by_feature.append((feature, edges, table))

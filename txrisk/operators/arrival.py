@@ -42,8 +42,10 @@ def features_on_arrival(transactions: DataFrame, earlier: DataFrame) -> DataFram
     cuts = find_cuts(rows, [ACCOUNT], ["tx_id"])
     arrivals = cuts.assign(as_summaries(rows))
     entries = arrivals.unionByName(_inherited(arrivals, known, cuts), allowMissingColumns=True)
-    # All windows below subdivide a piece, so this is their only shuffle.
-    entries = entries.repartition(ACCOUNT, PIECE)
+    # All windows below subdivide a piece, so this is their only shuffle. Naming the number of
+    # partitions keeps them from being merged by their bytes, which understate the work.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = entries.repartition(partitions, ACCOUNT, PIECE)
     activity = _with_frames(_with_lifetime(entries, first, last))
     return derive_inputs(activity.where("tx_id IS NOT NULL"), transactions.columns)
 

@@ -80,7 +80,7 @@ def replay_boosting_rounds(
     """A stored model's loss and AUC on the history after each tree, and where to stop early."""
     model = ModelStore(spark, data_dir).load(version)
     curve = quality_by_round(model, scorable_history(spark, data_dir, model))
-    return mark_early_stop(curve, BoostedTrees.patience)
+    return mark_early_stop(curve.drop("row_count"), BoostedTrees.patience)
 
 
 def permutation_importance(

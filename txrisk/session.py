@@ -56,6 +56,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """Give every core a share of a stored table that is small in bytes but costly per row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize one side of a join, measure it, and mark it for broadcast if it is small.
 

@@ -73,6 +73,9 @@ class KeyedTable:
         version = current + 1 if version is None else version
         if version <= current:
             return
+        if current < 0:
+            self._commit(rows, "snapshots", version)
+            return
         changes = rows.withColumn("deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("deleted"))

@@ -7,7 +7,7 @@ from txrisk.functions.clock import utc_date
 from txrisk.operators.classification import CONFUSION_CELLS, confusion_cell, valid_scores
 from txrisk.operators.service_metrics import COARSE_BOUNDS_MS, SERIES_LABELS, interval_metrics
 from txrisk.schema import LABEL
-from txrisk.session import cached
+from txrisk.session import broadcast_if_small, cached
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.streaming.runner import Stream
 
@@ -61,11 +61,11 @@ def confusion_stream(
     )
 
     def process(changed: DataFrame, batch_id: int) -> None:
-        with cached(_judge(changed, history)) as now:
-            before = judged.read(before=batch_id).join(now, "tx_id", "semi")
+        ids = broadcast_if_small(changed.select("tx_id"))
+        with cached(_judge(changed, history.join(ids, "tx_id", "semi"))) as now:
+            before = judged.read(before=batch_id).join(ids, "tx_id", "semi")
             moves = _one_per_cell(now, 1).unionByName(_one_per_cell(before, -1))
-            standing = counts.read(before=batch_id).join(now.select(_DAY).distinct(), _DAY, "semi")
-            totals = moves.unionByName(standing).groupBy(_DAY)
+            totals = counts.read(before=batch_id).unionByName(moves).groupBy(_DAY)
             judged.upsert(now, version=batch_id)
             counts.upsert(totals.agg(*(F.sum(c).alias(c) for c in _CELLS)), version=batch_id)
 
