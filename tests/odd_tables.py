@@ -135,7 +135,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
 def _request(rng: random.Random, number: int) -> dict:
     def record() -> dict:
         strange = [*NUMBER_TEXTS * 4, *JUNK_TEXTS, True, False, [1], {"a": 1}]
-        values = {name: _mostly(rng, rng.randrange(9) / 2, strange, 0.93) for name in NUMERIC_INPUTS}
+        values = {n: _mostly(rng, rng.randrange(9) / 2, strange, 0.93) for n in NUMERIC_INPUTS}
         values["type"] = _mostly(rng, rng.choice(TYPES), [*STRANGE_TYPES, 5, True, ["DEBIT"]], 0.95)
         values |= _mostly(rng, {}, [{"Amount": 1, "é": None}, {"device": {"type": "kiosk"}}])
         kept = rng.sample(list(values), len(values) - _mostly(rng, 0, [1, 3]))

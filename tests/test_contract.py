@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,7 +12,7 @@ from txrisk.operators.contract import ContractError, FeatureContract, align_colu
 from txrisk.sources.tables import small_table
 
 READINGS = {"7": 7.0, " -1.5e2 ": -150.0, "+.5": 0.5, "5.": 5.0, "true": 1.0, "false": 0.0}
-UNREADABLE = ["", " ", ".", "e5", "3d", "1f", "0x10", "NaN", "Infinity", "1e999", "１２", "7\n", "TRUE"]
+UNREADABLE = ["", " ", "7\n", *". e5 3d 1f 0x10 NaN Infinity 1e999 １２ TRUE".split()]
 
 
 @pytest.fixture
@@ -21,7 +23,8 @@ def records(spark):
 
 def test_reading_numbers(spark):
     texts = small_table(spark, [(text,) for text in [*READINGS, *UNREADABLE]], "text string")
-    assert dict(texts.select("text", input_number("text")).collect()) == READINGS | dict.fromkeys(UNREADABLE)
+    found = dict(texts.select("text", input_number("text")).collect())
+    assert found == READINGS | dict.fromkeys(UNREADABLE)
 
 
 def test_columns_are_ordered_typed_and_checked(records):
@@ -42,9 +45,10 @@ def test_without_a_vocabulary_every_type_is_accepted(records, output):
 
 
 def test_typed_columns_may_be_nan_but_not_infinite(spark):
-    typed = spark.sql("SELECT 'A' type, true flag, explode(array(2d, double('nan'), double('inf'))) n")
-    checked = FeatureContract(["type", "flag", "n"]).transform(typed).select("flag", "n", "accepted")
-    assert [tuple(r) for r in checked.collect()] == [(1, 2, True), (1, None, True), (1, None, False)]
+    rows = [("A", True, number) for number in (2.0, math.nan, math.inf)]
+    typed = small_table(spark, rows, "type string, flag boolean, number double")
+    checked = FeatureContract(typed.columns).transform(typed).drop("type", "bad_columns")
+    assert checked.collect() == [(1, 2, True), (1, None, True), (1, None, False)]
 
 
 def test_strict_mode_names_the_bad_values(records):
@@ -61,7 +65,8 @@ def test_a_missing_column_is_named(records):
 
 def test_the_contract_is_saved_with_a_spark_ml_pipeline(records, output):
     assembler = VectorAssembler(inputCols=["amount"], outputCol="features", handleInvalid="keep")
-    Pipeline(stages=[FeatureContract(["type", "amount"], ["A"]), assembler]).fit(records).save(output)
+    pipeline = Pipeline(stages=[FeatureContract(["type", "amount"], ["A"]), assembler])
+    pipeline.fit(records).save(output)
     checked = PipelineModel.load(output).transform(records)
     assert [row.accepted for row in checked.collect()] == [True, True, False, False]
 

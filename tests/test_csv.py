@@ -22,8 +22,9 @@ def folder(tmp_path):
 
 
 def test_each_file_is_read_by_its_own_header(spark, folder):
-    (folder / "b.csv").write_bytes(f"﻿{HEADER}\r\n\r\n2,DEBIT,,C2,1\r\n".encode())
-    (folder / "a.csv").write_text('isFraud,memo,nameOrig,amount,type,step\n0,"x,y",C1,1e2,PAYMENT,1')
+    (folder / "b.csv").write_bytes(f"\ufeff{HEADER}\r\n\r\n2,DEBIT,,C2,1\r\n".encode())
+    reordered = 'isFraud,memo,nameOrig,amount,type,step\n0,"x,y",C1,1e2,PAYMENT,1'
+    (folder / "a.csv").write_text(reordered)
     (folder / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n3,DEBIT,NaN,C3,0\n".encode()))
     assert sorted(map(tuple, scan_transactions(spark, str(folder)).collect())) == [
         (1, 2, 1, "PAYMENT", 100.0, "C1", 0),
@@ -73,4 +74,5 @@ def test_the_stream_loads_only_files_that_it_has_not_loaded(spark, folder, outpu
     loaded = spark.read.parquet(f"{output}/transactions").orderBy("file_id")
     assert [row.name_orig for row in loaded.collect()] == ["march.csv", "april.csv"]
     assert spark.read.parquet(f"{output}/quarantine").where("line_text = 'broken'").count() == 2
-    assert [row[1:] for row in csv_files.read_ledger(spark, output).collect()] == [(1, 1, 1, 2.5, 1, 1)] * 2
+    ledger = csv_files.read_ledger(spark, output).drop("file_id")
+    assert ledger.collect() == [(1, 1, 1, 2.5, 1, 1)] * 2

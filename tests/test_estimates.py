@@ -35,7 +35,8 @@ def versions(data):
 
 def places_off(values, value, level):
     """How far the nearest copy of ``value`` stands from the rank of a quantile."""
-    return np.abs(np.flatnonzero(np.isclose(np.sort(values), value, 1e-9, 0)) + 1 - level * len(values)).min()
+    places = np.flatnonzero(np.isclose(np.sort(values), value, rtol=1e-9, atol=0)) + 1
+    return np.abs(places - level * len(values)).min()
 
 
 def test_feature_quantiles(spark, data):
@@ -47,11 +48,13 @@ def test_feature_quantiles(spark, data):
         known = values.value[values.feature == feature].to_numpy()
         assert (numbers, set(counts)) == (tuple(range(1, 256)), {len(known)})
         assert list(found) == sorted(found)
-        assert max(places_off(known, v, n / 256) for n, v in zip(numbers, found)) <= len(known) / 1000 + 1
+        for number, value in zip(numbers, found):
+            assert places_off(known, value, number / 256) <= len(known) / 1000 + 1
 
 
 def test_quantile_sketches_stay_accurate_when_many_are_merged(spark):
-    values = spark.range(1, 50_001).repartition(12).selectExpr(*(f"id AS {n}" for n in NUMERIC_INPUTS))
+    ranks = spark.range(1, 50_001).repartition(12)
+    values = ranks.selectExpr(*(f"id AS {name}" for name in NUMERIC_INPUTS))
     edges = profiling.feature_quantiles(values)
     assert edges.where("abs(edge_value - edge_no * 50000 / 256) > 51").count() == 0
 
@@ -71,12 +74,14 @@ def test_latency_percentiles(spark, data):
 
 
 def test_active_accounts(spark, data):
-    rows = run_sql(data, f"SELECT {DAY_NO} AS day_no, name_orig FROM ({PLACED_HISTORY})").to_pandas()
+    by_day = f"SELECT {DAY_NO} AS day_no, name_orig FROM ({PLACED_HISTORY})"
+    rows = run_sql(data, by_day).to_pandas()
     found = approx_active_accounts(spark, data).collect()
     assert {row.day_no: row.tx_count for row in found} == rows.day_no.value_counts().to_dict()
     for row in found:
         for days_back, estimate in zip((0, 6, 10**6), row[2:]):
-            exact = rows[rows.day_no.between(row.day_no - days_back, row.day_no)].name_orig.nunique()
+            in_span = rows.day_no.between(row.day_no - days_back, row.day_no)
+            exact = rows[in_span].name_orig.nunique()
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
@@ -94,7 +99,8 @@ def test_approximate_auc_when_scores_crowd_near_zero(spark):
         "'v' AS version", "int(id < 9000) AS is_fraud", "pow(rand(1), 40 - 25 * is_fraud) AS score"
     )
     exact = ranking.roc_auc(scored).first().auc
-    assert ranking.approx_roc_auc(scored, ["version"]).first().auc_estimate == pytest.approx(exact, abs=0.002)
+    estimate = ranking.approx_roc_auc(scored, ["version"]).first().auc_estimate
+    assert estimate == pytest.approx(exact, abs=0.002)
 
 
 def test_the_bootstrap_interval_matches_resampling_of_rows(spark, data, versions, small_pieces):
@@ -115,7 +121,7 @@ def test_the_bootstrap_interval_matches_resampling_of_rows(spark, data, versions
 
 
 def test_isotonic_calibration_is_the_max_min_of_means(spark, data, versions, small_pieces, output):
-    fitted = evaluation.calibrate_scores_isotonic(spark, data, output).toPandas().sort_values("score")
+    fitted = evaluation.calibrate_scores_isotonic(spark, data, output).sort("score").toPandas()
     steps = spark.read.parquet(f"{output}/calibration_map").toPandas().sort_values("score")
     for version, (scores, labels) in versions.items():
         distinct, place = np.unique(scores, return_inverse=True)
@@ -133,7 +139,8 @@ def test_isotonic_calibration_is_the_max_min_of_means(spark, data, versions, sma
 
 def test_logistic_calibration_reaches_the_optimum(spark, data, versions):
     found = evaluation.calibrate_scores_logistic(spark, data).collect()
-    assert {row.model_version: row.row_count for row in found} == {v: len(s) for v, (s, _) in versions.items()}
+    sizes = {version: len(scores) for version, (scores, _) in versions.items()}
+    assert {row.model_version: row.row_count for row in found} == sizes
     for row in found:
         scores, labels = versions[row.model_version]
         if not labels.any():
@@ -142,7 +149,8 @@ def test_logistic_calibration_reaches_the_optimum(spark, data, versions):
         limited = np.clip(scores, 1e-6, 1 - 1e-6)
         x = np.log(limited / (1 - limited))
         fitted = 1 / (1 + np.exp(-(row.slope * x + row.intercept)))
-        assert [np.mean(fitted - labels), np.mean((fitted - labels) * x)] == pytest.approx([0, 0], abs=1e-10)
+        gradient = [np.mean(fitted - labels), np.mean((fitted - labels) * x)]
+        assert gradient == pytest.approx([0, 0], abs=1e-10)
         assert row.calibrated_loss == pytest.approx(mean_log_loss(fitted, labels), rel=1e-9)
 
 
@@ -155,5 +163,5 @@ def test_logistic_calibration_needs_overlapping_classes(spark):
     }
     rows = [(version, *point) for version, values in points.items() for point in values]
     found = calibration.logistic_calibration(small_table(spark, rows, SCORED))
-    assert [row.model_version for row in found.where("slope > 0").collect()] == ["barely overlapping"]
+    assert found.where("slope > 0").select("model_version").collect() == [("barely overlapping",)]
     assert found.where("slope IS NULL").count() == 3

@@ -81,10 +81,10 @@ def inputs_by_definition(row, earlier):
 
 
 def brute_force(rows, precedes):
-    return [
-        inputs_by_definition(a, [b for b in rows if b["name_orig"] == a["name_orig"] and precedes(b, a)])
-        for a in rows
-    ]
+    def earlier(a):
+        return [b for b in rows if b["name_orig"] == a["name_orig"] and precedes(b, a)]
+
+    return [inputs_by_definition(row, earlier(row)) for row in rows]
 
 
 def test_worked_example(spark):
@@ -137,7 +137,7 @@ def test_small_accounts_take_one_shuffle_one_sort_and_no_python(spark, sample):
 
 
 def test_a_burst_within_one_hour_is_spread_over_tasks(spark, settings):
-    burst = spark.range(40_000).selectExpr("id AS tx_id", "5 AS step", "'A' AS name_orig", "1d AS amount")
+    burst = spark.sql("SELECT id tx_id, 5 step, 'A' name_orig, 1d amount FROM range(40000)")
     with settings({PIECE_ROWS_SETTING: 1000, "spark.sql.adaptive.enabled": "false"}):
         found = features.temporal_features(burst).withColumn("task", F.spark_partition_id())
         found = features.narrow_types(found).toPandas()
@@ -168,11 +168,12 @@ def test_the_ordered_history_is_stored_in_order(spark, odd, small_pieces, output
     total = order_account_history(spark, odd, output).count()
     parts = sorted(Path(output, "ordered_history").glob("part-*"))
     assert len(parts) > 5
-    assert [n for p in parts for n in pq.read_table(p)["sort_position"].to_pylist()] == [*range(total)]
+    stored = [n for part in parts for n in pq.read_table(part)["sort_position"].to_pylist()]
+    assert stored == [*range(total)]
 
 
 def test_building_quarantines_bad_rows_and_replaces_the_last_table(spark, output):
-    rows = [transaction(1, 1, "A", 1.0), transaction(2, None, "A", 1.0), transaction(3, 1, None, 1.0)]
+    rows = [transaction(*row, 1.0) for row in [(1, 1, "A"), (2, None, "A"), (3, 1, None)]]
     build_features(frame(spark, "account_txns", [transaction(9, 1, "Z", 1.0)]), output)
     built = build_features(frame(spark, "account_txns", rows), output)
     assert [row.tx_id for row in built.collect()] == [1]
@@ -187,7 +188,7 @@ def test_a_refresh_rewrites_only_the_rows_that_a_change_reaches(spark, output):
     refreshed = refresh_features(frame(spark, "txn_feed", feed), output)
 
     written = spark.read.parquet(f"{output}/features/changes").select("tx_id", "deleted")
-    assert sorted(map(tuple, written.collect())) == [(5, False), (6, False), (10, True), (11, False)]
+    assert sorted(written.collect()) == [(5, False), (6, False), (10, True), (11, False)]
     assert refreshed.where("tx_id = 6").first().tx_count_so_far == 5
     assert spark.read.parquet(f"{output}/feed_quarantine").first().tx_id == 10
 

@@ -60,7 +60,7 @@ def test_change_sets_are_folded_into_plain_parquet(spark, table, rows):
     for value in range(3):
         table.upsert(rows({"a": value, str(value): value}))
     assert all("/snapshots/" in path for path in table.read().inputFiles())
-    assert contents(table.read(before=2)) == {"a": 1, "0": 0, "1": 1}
+    assert contents(table.read(before=3)) == {"a": 1, "0": 0, "1": 1}
     table.upsert(rows({"a": 9}))
     assert contents(spark.read.parquet(table.compact())) == {"a": 9, "0": 0, "1": 1, "2": 2}
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests import odd_tables
+from tests.support import assert_same_rows, run_sql, write_tables
 from txrisk.plans import (
     evaluation,
     evaluation_sql,
@@ -97,3 +98,15 @@ def test_on_odd_tables_treated_as_huge(spark, odd, settings, small_pieces, query
     assert expected.num_rows > 0
     with settings({BROADCAST_BYTES_SETTING: 0}):
         assert_same_rows(query(spark, odd), expected)
+
+
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    """The stored models, and no rows in any other table."""
+    tables = {n: rows if n.startswith("model_") else [] for n, rows in odd_tables.build().items()}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@each_query
+def test_on_empty_tables(spark, empty, query):
+    assert_same_rows(query(spark, empty), run_sql(empty, SQL[query]))

@@ -36,7 +36,7 @@ OUTCOMES = {
         body(RECORD | {"is_returning_user": True}),
         with_text('"amount": "x", "amount": 1'),
         with_text('"extra": {"a": 1, "a": [null]}'),
-        body(RECORD).replace('"type"', r'"type"'),
+        body(RECORD).replace('"type"', f'"\\u{ord("t"):04x}ype"'),
     ],
     "malformed": [
         None,
@@ -132,8 +132,10 @@ def test_the_job_fails_if_neither_location_has_a_model(spark, output):
 
 
 def test_rejections_keep_the_body_and_say_what_is_wrong(spark, model, output):
-    bodies = [body({"type": "DEBIT"}), body(RECORD | {"type": "GIFT"}), body(RECORD | {"amount": "x"})]
-    accepted, rejected = sort_requests(requests(spark, *bodies, body(RECORD)), model.contract, output)
+    faulty = [{"type": "DEBIT"}, RECORD | {"type": "GIFT"}, RECORD | {"amount": "x"}]
+    bodies = [body(record) for record in faulty]
+    captured = requests(spark, *bodies, body(RECORD))
+    accepted, rejected = sort_requests(captured, model.contract, output)
     rows = rejected.orderBy("request_id").collect()
     lacking, unknown, unreadable = (json.loads(row.detail) for row in rows)
 

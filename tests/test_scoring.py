@@ -49,13 +49,15 @@ def test_trees_of_every_size_are_walked_as_defined(spark, depth, by_masks):
     model = FraudModel("1", FOREST, FeatureContract(categories=TYPES), typed_nodes)
     numbers = [None, -math.inf, -1.0, 0.0, 0.5, 2.0, 7.0, 999.9, 1000.0, math.inf]
     records = [
-        {"type": rng.choice([*TYPES, "NEW", None]), **{n: rng.choice(numbers) for n in NUMERIC_INPUTS}}
+        {name: rng.choice(numbers) for name in NUMERIC_INPUTS}
+        | {"type": rng.choice([*TYPES, "NEW", None])}
         for _ in range(400)
     ]
     found = spark.createDataFrame(pa.Table.from_pylist(records)).select(model.probability())
 
     assert (model.trees.value.masks is not None) == by_masks
-    assert [row[0] for row in found.collect()] == [sum(walk(t, r) for t in trees) / 12 for r in records]
+    for (probability,), record in zip(found.collect(), records, strict=True):
+        assert probability == sum(walk(tree, record) for tree in trees) / len(trees)
 
 
 def test_a_store_keeps_versions_apart_and_serves_the_last_deployed(spark, model, output):

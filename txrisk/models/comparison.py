@@ -28,7 +28,8 @@ def evaluate_models(models: Sequence[FraudModel], rows: DataFrame) -> DataFrame:
 
     verdicts = rows.select(LABEL, F.array(*map(verdict, models)).alias("verdicts"))
     loss = F.sum(cross_entropy("score")).alias("loss")
-    counts = score_counts(verdicts.select(LABEL, F.inline("verdicts")), by, *confusion_counts(), loss)
+    scored = verdicts.select(LABEL, F.inline("verdicts"))
+    counts = score_counts(scored, by, *confusion_counts(), loss)
     judged = auc_of_counts(counts.where("score IS NOT NULL"), by, [*CONFUSION_CELLS, "loss"])
     rejected = counts.where("score IS NULL").selectExpr(*by, "frauds + non_frauds AS rejected_rows")
 

@@ -82,9 +82,9 @@ class FraudModel:
         return self._from_sum(sum_of_leaves(*self.inputs(column)))
 
     def score_features(self, features: DataFrame) -> DataFrame:
-        """Add ``probability``, ``prediction``, ``model_version`` and ``reject_reason`` to typed rows.
+        """Add ``probability``, ``prediction``, ``model_version`` and ``reject_reason``.
 
-        Only an unknown type is a reason to reject such a row.
+        The inputs must be typed already, so only an unknown type is a reason to reject a row.
         """
         unknown = ~self.contract.knows(F.col(CATEGORY))
         return self._scored(features.withColumn("reject_reason", F.when(unknown, UNKNOWN_CATEGORY)))

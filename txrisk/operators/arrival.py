@@ -56,21 +56,23 @@ def late_row_skew(transactions: DataFrame) -> DataFrame:
     Shows the frame's count and sum both as training sees them and as they were known on arrival.
     """
     rows = usable(transactions).select("tx_id", ACCOUNT, "step", "amount")
+    older = "step < frame_step"
+    parts = {
+        "older_rows": f"count_if({older})",
+        "older_count": f"count(if({older}, amount, null))",
+        "own_count": f"count(if({older}, null, amount))",
+        "older_sum": f"coalesce(sum(if({older}, amount, null)), 0)",
+        "own_sum": f"coalesce(sum(if({older}, null, amount)), 0)",
+    }
+    # Rows that arrived before any of the frame's own hour are folded into one, which sorts first.
+    arrival = F.expr("if(tx_id < first_id, null, tx_id) AS tx_id")
     members = materialize(
-        rows.join(_frames_with_late_rows(rows), [ACCOUNT, "step"]).selectExpr(
-            "tx_id",
-            ACCOUNT,
-            "frame_step",
-            "int(step < frame_step) AS older_rows",
-            "int(step < frame_step AND amount IS NOT NULL) AS older_count",
-            "int(step = frame_step AND amount IS NOT NULL) AS own_count",
-            "if(step < frame_step, coalesce(amount, 0), 0) AS older_sum",
-            "if(step = frame_step, coalesce(amount, 0), 0) AS own_sum",
-        )
+        rows.join(_frames_with_late_rows(rows), [ACCOUNT, "step"])
+        .groupBy(ACCOUNT, "frame_step", arrival)
+        .agg(*(F.expr(total).alias(name) for name, total in parts.items()))
     )
-    parts = ["older_rows", "older_count", "own_count", "older_sum", "own_sum"]
     return (
-        running_totals(members, [ACCOUNT, "frame_step"], "tx_id", parts)
+        running_totals(members, [ACCOUNT, "frame_step"], "tx_id", list(parts))
         .where("older_rows = 0 AND older_rows_so_far < older_rows_total")
         .selectExpr(
             "tx_id",
@@ -92,7 +94,7 @@ def _frames_with_late_rows(rows: DataFrame) -> DataFrame:
         .agg(F.min("tx_id").alias("first_id"), F.max("tx_id").alias("last_id"))
         .withColumn("last_older_id", F.max("last_id").over(older))
         .where("last_older_id > first_id")
-        .selectExpr(ACCOUNT, "frame_step", steps)
+        .selectExpr(ACCOUNT, "frame_step", "first_id", steps)
     )
 
 

@@ -90,7 +90,8 @@ class FeatureContract(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         checked = checked.withColumn("accepted", F.expr("size(bad_columns) = 0"))
         if self.getOrDefault(self.strict):
             # A generator is evaluated even if nothing reads its column.
-            checked = checked.withColumn("_check", once(F.assert_true("accepted", self._complaint())))
+            check = once(F.assert_true("accepted", self._complaint()))
+            checked = checked.withColumn("_check", check)
         return checked.drop("_given", "_check")
 
     def _typed(self, dataset: DataFrame, name: str) -> Column:

@@ -1,0 +1,24 @@
+"""Dropping the copies that at-least-once delivery leaves in a table or a stream."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per value of ``key``, a non-null id that only equal rows share.
+
+    A stream remembers every id, because a watermark would drop the rows that come late. Spark thins
+    out a table's copies before it shuffles them but not a stream's, so that is done here: otherwise
+    a retry storm would send all its copies to the one task that holds the id's state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates([key])

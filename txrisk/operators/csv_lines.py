@@ -62,7 +62,8 @@ def with_layout(headers: DataFrame) -> DataFrame:
     The layout is null if the header lacks one of them.
     """
     places = ", ".join(
-        f"int(array_position(names, '{title}')) - 1 AS {name}" for name, title in HEADER_NAMES.items()
+        f"int(array_position(names, '{title}')) - 1 AS {name}"
+        for name, title in HEADER_NAMES.items()
     )
     complete = " AND ".join(f"array_contains(names, '{title}')" for title in HEADER_NAMES.values())
     layout = f"if({complete}, struct(size(names) AS field_count, {places}), null)"

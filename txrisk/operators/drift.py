@@ -1,10 +1,11 @@
 """Signs, available without labels, that a model no longer sees the data it was trained on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import utc_date
 from txrisk.functions.numbers import input_number
+from txrisk.functions.planning import constant_array
 from txrisk.functions.scores import is_flagged
 from txrisk.operators.classification import valid_scores
 from txrisk.operators.ordered import find_cuts, running_totals
@@ -29,17 +30,19 @@ def feature_drift(features: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(training) AS training"), F.expr("count_if(NOT training) AS scoring"))
     )
 
-    def share(side: str):
+    def share(side: str) -> Column:
         smoothed = F.col(side) + 0.5
         return smoothed / F.sum(smoothed).over(Window.partitionBy("feature"))
 
     index = "if(sum(training) > 0 AND sum(scoring) > 0, sum((q - p) * ln(q / p)), null)"
+    names = features.sparkSession.tvf.explode(constant_array(NUMERIC_INPUTS, "string"))
     return (
         bins.withColumns({"p": share("training"), "q": share("scoring")})
+        .unionByName(names.toDF("feature"), allowMissingColumns=True)
         .groupBy("feature")
         .agg(
-            F.sum("training").alias("training_count"),
-            F.sum("scoring").alias("scoring_count"),
+            F.expr("coalesce(sum(training), 0) AS training_count"),
+            F.expr("coalesce(sum(scoring), 0) AS scoring_count"),
             F.expr(index).alias("stability_index"),
         )
     )

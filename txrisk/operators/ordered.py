@@ -149,29 +149,14 @@ def running_totals(
 
 def with_position(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Sort the table by a unique key, in one shuffle, and number its rows from 0 without gaps."""
-    rows = _with_earlier(df, order_by, F.count(F.lit(1)), F.sum)
-    position = F.expr("_inside + coalesce(_inherited, 0)")
-    return rows.select(*df.columns, position.alias(name))
-
-
-def with_earlier_max(df: DataFrame, order_by: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the highest value of ``column`` in all earlier rows of the table; null if none."""
-    rows = _with_earlier(df, order_by, F.max(column), F.max)
-    return rows.select(*df.columns, F.greatest("_inside", "_inherited").alias(name))
-
-
-def _with_earlier(df: DataFrame, order_by: Sequence[str], aggregate: Column, merge) -> DataFrame:
-    """``aggregate`` over the earlier rows ``_inside`` a row's piece, and over the earlier pieces."""
     cuts = find_cuts(df, [], order_by)
     pieces = cuts.assign(df)
-    per_piece = (
-        pieces.groupBy(PIECE)
-        .agg(aggregate.alias("value"))
-        .select(PIECE, merge("value").over(earlier_rows([], [PIECE])).alias("_inherited"))
-    )
+    rows_before = F.sum(F.count("*")).over(earlier_rows([], [PIECE]))
+    offsets = pieces.groupBy(PIECE).agg(F.coalesce(rows_before, F.lit(0)).alias("_offset"))
     return (
         pieces.repartitionById(len(cuts.keys) + 1, PIECE)
-        .withColumn("_inside", aggregate.over(earlier_rows([PIECE], order_by)))
+        .withColumn("_place", F.row_number().over(Window.partitionBy(PIECE).orderBy(*order_by)))
         # One row per piece, so no more than about MAX_PIECES.
-        .join(F.broadcast(per_piece), PIECE)
+        .join(F.broadcast(offsets), PIECE)
+        .select(*df.columns, F.expr("_offset + _place - 1").alias(name))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import day_number
@@ -10,9 +10,9 @@ from txrisk.functions.numbers import finite
 from txrisk.functions.planning import constant_array
 from txrisk.functions.scores import has_label
 from txrisk.operators.features import usable
-from txrisk.operators.ordered import running_totals, with_earlier_max
+from txrisk.operators.ordered import running_totals
 from txrisk.schema import ACCOUNT, CATEGORY, LABEL, NUMERIC_INPUTS
-from txrisk.session import materialize
+from txrisk.session import broadcast_if_small, materialize
 
 # A quantile sketch misplaces a value by at most the number of values divided by this.
 SKETCH_ACCURACY = 4_000
@@ -30,32 +30,31 @@ def one_row_per_input(features: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 def quality_report(transactions: DataFrame) -> DataFrame:
     """Per day, the rows that would break or distort features and labels, by kind of fault."""
-    day, amount = day_number().alias("day_no"), finite("amount")
-    faults = {
-        "no_account": F.isnull(ACCOUNT),
-        "no_type": F.isnull(CATEGORY),
-        "no_amount": amount.isNull(),
-        "negative_amount": amount < 0,
-        "no_label": ~has_label(),
-        "frauds": F.col(LABEL) == 1,
-    }
-    by_row = transactions.groupBy(day).agg(
-        F.count("*").alias("row_count"), *(F.count_if(f).alias(name) for name, f in faults.items())
+    # A row is late if its id is above the lowest id of any higher step. There is one per hour.
+    higher_steps = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    deadlines = transactions.groupBy("step").agg(
+        F.min(F.min("tx_id")).over(higher_steps).alias("deadline")
     )
-    late = (
-        with_earlier_max(transactions.select("tx_id", "step"), ["tx_id"], "step", "highest_step")
-        .where("highest_step > step")
-        .select(day, F.lit(1).alias("late_rows"))
+    by_row = {"no_label": ~has_label(), "frauds": F.col(LABEL) == 1}
+    by_row["late_rows"] = F.expr("tx_id > deadline")
+    contents = (
+        transactions.join(broadcast_if_small(deadlines), "step", "left")
+        .groupBy("step", CATEGORY, "amount", ACCOUNT, "name_dest")
+        .agg(F.count("*").alias("copies"), *(F.count_if(f).alias(n) for n, f in by_row.items()))
     )
-    repeated = (
-        transactions.groupBy("step", CATEGORY, "amount", ACCOUNT, "name_dest")
-        .count()
-        .select(day, F.expr("count - 1 AS repeated_rows"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    return contents.groupBy(day_number().alias("day_no")).agg(
+        F.sum("copies").alias("row_count"),
+        rows_where(F.isnull(ACCOUNT)).alias("no_account"),
+        rows_where(F.isnull(CATEGORY)).alias("no_type"),
+        rows_where(finite("amount").isNull()).alias("no_amount"),
+        rows_where(finite("amount") < 0).alias("negative_amount"),
+        *(F.sum(name).alias(name) for name in by_row),
+        F.expr("sum(copies - 1) AS repeated_rows"),
     )
-    findings = by_row.unionByName(late, allowMissingColumns=True)
-    findings = findings.unionByName(repeated, allowMissingColumns=True)
-    totals = [F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in findings.columns if n != "day_no"]
-    return findings.groupBy("day_no").agg(*totals)
 
 
 def feature_profile(features: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
         )
     )
 
-    def accounts_since(first_day: int):
+    def accounts_since(first_day: int) -> Column:
         span = Window.orderBy("day_no").rangeBetween(first_day, Window.currentRow)
         return F.hll_sketch_estimate(F.hll_union_agg("sketch").over(span))
 

@@ -13,6 +13,7 @@ from txrisk.functions.numbers import input_number_sql
 from txrisk.functions.planning import constant_array, once
 from txrisk.functions.request_json import parse_records, record_keys
 from txrisk.operators.contract import NOT_NUMERIC, UNKNOWN_CATEGORY, FeatureContract
+from txrisk.operators.copies import without_copies
 from txrisk.schema import CATEGORY, MODEL_INPUTS, column_names
 
 OK = "ok"
@@ -46,7 +47,7 @@ _DETAIL = (
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each ``request_id`` once. On a stream, however long after the first a copy arrives."""
-    return requests.dropDuplicates(["request_id"])
+    return without_copies(requests, "request_id")
 
 
 def parse_requests(requests: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -96,7 +97,8 @@ def route_requests(requests: DataFrame, contract: FeatureContract | None) -> Dat
         judged = parse_requests(requests).withColumn("outcome", malformed.otherwise(NO_MODEL))
         detail = F.from_json(F.lit("{}"), _DETAIL)
     else:
-        parsed = _with_missing_features(parse_requests(requests, contract.feature_names()), contract)
+        parsed = parse_requests(requests, contract.feature_names())
+        parsed = _with_missing_features(parsed, contract)
         unknown = F.filter(f"records.{CATEGORY}", lambda category: ~contract.knows(category))
         outcome = (
             malformed.when(F.expr("size(records) = 0"), EMPTY)

@@ -16,6 +16,7 @@ from txrisk.functions.clock import (
     interval_time,
     utc_date,
 )
+from txrisk.operators.copies import without_copies
 
 # Upper bounds, in milliseconds, of the duration histogram per handler and of the overall one.
 COARSE_BOUNDS_MS = (100, 500, 1000)
@@ -47,7 +48,7 @@ def logged_requests(log: DataFrame, *columns: str) -> DataFrame:
     """Each logged request once, with only the ``columns`` asked for, to keep the shuffle narrow."""
     requests = log.selectExpr("log_id", *(f"{_LOG_COLUMNS[name]} AS {name}" for name in columns))
     # A stream should remember ids alone; a batch is faster when it groups by every column.
-    return requests.dropDuplicates(["log_id"]) if log.isStreaming else requests.distinct()
+    return without_copies(requests, "log_id") if log.isStreaming else requests.distinct()
 
 
 def interval_metrics(log: DataFrame, seconds: int = RATE_SECONDS) -> DataFrame:
@@ -128,7 +129,8 @@ def scrape_series(log: DataFrame) -> DataFrame:
         .withColumn("next_busy", F.lead("scrape").over(in_order))
     )
     quiet_after = f"least({scrapes_per_rate}, next_busy - scrape) - 1"
-    scrapes = busy_scrapes.selectExpr("*", f"explode(sequence(0, {quiet_after})) AS age").selectExpr(
+    filled = busy_scrapes.selectExpr("*", f"explode(sequence(0, {quiet_after})) AS age")
+    scrapes = filled.selectExpr(
         "pod",
         "scrape + age AS scrape",
         "if(age = 0, requests, 0) AS requests",

@@ -36,7 +36,9 @@ FROM rows JOIN totals USING (tx_id)
 
 _IN_HOUR_ORDER = "b.step < a.step OR b.tx_id < a.tx_id"
 
-HISTORY_FEATURES = _FEATURES.format(rows=PLACED_HISTORY, history="FROM rows", precede=_IN_HOUR_ORDER)
+HISTORY_FEATURES = _FEATURES.format(
+    rows=PLACED_HISTORY, history="FROM rows", precede=_IN_HOUR_ORDER
+)
 
 LABELLED_FEATURES = f"FROM ({HISTORY_FEATURES}) WHERE type IS NOT NULL AND is_fraud IN (0, 1)"
 

@@ -1,5 +1,7 @@
 """The service's metrics, stated in DuckDB SQL. Timestamps come out in UTC, without a zone."""
 
+from txrisk.operators.service_metrics import FINE_BOUNDS_MS
+
 LOGGED_REQUESTS = """
 SELECT DISTINCT ON (log_id) epoch_us(logged_at) AS micros, pod, coalesce(route, 'none') AS handler,
     http_method, floor(status_code / 100)::INT || 'xx' AS status_class,
@@ -12,7 +14,7 @@ FROM request_log
 # The start of a request's interval, given the interval's length in seconds.
 INTERVAL_START = "make_timestamp(floor(micros / {0}e6)::BIGINT * {0}000000)"
 
-_FINE_BOUNDS = [10, 25, 50, 75, 100, 250, 500, 750, *range(1000, 5001, 500), 7500, 10000, 30000, 60000]
+_FINE_BOUNDS = list(FINE_BOUNDS_MS)
 
 
 def _series(metric: str, labels: int, value: str, bound: object = "") -> str:
@@ -85,21 +87,24 @@ WITH buckets AS (
     FROM buckets WINDOW upwards AS (PARTITION BY hour_start ORDER BY bound)
 )
 SELECT hour_start, percentile_no, request_count, coalesce(arg_min(
-    lower + (bound - lower) * (percentile_no * request_count / 100 - below) / (reached - below), bound
+    lower + (bound - lower) * (percentile_no * request_count / 100 - below) / (reached - below),
+    bound
 ) FILTER (100 * reached >= percentile_no * request_count), 60000) AS latency_ms
 FROM (SELECT *, unnest([50, 95, 99]) AS percentile_no FROM edges) GROUP BY ALL
 """
 
 ERROR_ALERTS = f"""
 WITH bad AS (
-    SELECT handler, {INTERVAL_START.format(300)} AS began, count(*) AS requests, sum(failed) AS errors
+    SELECT handler, {INTERVAL_START.format(300)} AS began, count(*) AS requests,
+        sum(failed) AS errors
     FROM ({LOGGED_REQUESTS}) GROUP BY ALL HAVING 20 * errors > requests
 ), marked AS (
     SELECT *, lag(began) OVER (PARTITION BY handler ORDER BY began)
         IS DISTINCT FROM began - INTERVAL 5 MINUTE AS opens_run
     FROM bad
 ), runs AS (
-    SELECT *, max(if(opens_run, began, NULL)) OVER (PARTITION BY handler ORDER BY began) AS started_at
+    SELECT *,
+        max(if(opens_run, began, NULL)) OVER (PARTITION BY handler ORDER BY began) AS started_at
     FROM marked
 )
 SELECT handler, started_at, max(began) + INTERVAL 5 MINUTE AS ended_at,

@@ -25,7 +25,9 @@ splits AS MATERIALIZED (
     WHERE node_no = 0 AND {KNOWN_TYPE}
     UNION ALL
     SELECT row_no, if(coalesce(if(
-        feature = 'type', list_contains(left_types, type), CASE feature {_TESTED_VALUE} END < threshold
+        feature = 'type',
+        list_contains(left_types, type),
+        CASE feature {_TESTED_VALUE} END < threshold
     ), missing_left), left_id, right_id)
     FROM walk JOIN splits USING (node_id) JOIN inputs USING (row_no)
 ), leaves AS (
@@ -67,7 +69,8 @@ RECORD_SCORES = f"""
 SELECT record_id, (score > 0.5)::INT AS prediction, score AS probability, model_version,
     CASE WHEN NOT {KNOWN_TYPE} THEN 'unknown_category' WHEN score IS NULL THEN 'not_numeric' END
         AS reject_reason
-FROM batch_records LEFT JOIN (SELECT record_id, score FROM scored) USING (record_id), model_artifacts
+FROM batch_records LEFT JOIN (SELECT record_id, score FROM scored) USING (record_id),
+    model_artifacts
 WHERE model_version = '0.2.0'
 """
 
@@ -116,7 +119,8 @@ staged AS (
     ) AS best_so_far
     FROM curve now
 ), stopped AS (
-    SELECT coalesce(min(round_no) FILTER (round_no - best_so_far >= 50), max(round_no)) AS last_round
+    SELECT coalesce(min(round_no) FILTER (round_no - best_so_far >= 50), max(round_no))
+        AS last_round
     FROM tracked
 )
 SELECT round_no, log_loss, auc, round_no <= last_round AS reached,

@@ -29,6 +29,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors can reach: ``spark.checkpoint.dir``.
 
@@ -37,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="txrisk-")
     if context.getCheckpointDir() is None:

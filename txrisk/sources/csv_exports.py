@@ -50,7 +50,8 @@ def parse_exports(text: DataFrame, first_file_id: int = 1) -> DataFrame:
 
 def scan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions in a file or folder, failing on the first line that cannot be read."""
-    complaint = F.format_string("File %d, line %d (%s): %s", *LINE_KEY, "reject_reason", "line_text")
+    details = (*LINE_KEY, "reject_reason", "line_text")
+    complaint = F.format_string("File %d, line %d (%s): %s", *details)
     parsed = parse_exports(read_text(spark, folder))
     reason = F.when(F.isnotnull("reject_reason"), F.raise_error(complaint))
     return accepted_lines(parsed.withColumn("reject_reason", once(reason)))
@@ -92,7 +93,8 @@ def _describe_blocks(lines: DataFrame, first_file_id: int) -> DataFrame:
         return F.regexp_extract("path", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
 
     in_file = Window.partitionBy("given_id", "path").orderBy("block")
-    lines_up_to = F.sum("lines").over(in_file) + F.coalesce(number_in_path("lines_before"), F.lit(0))
+    in_earlier_parts = F.coalesce(number_in_path("lines_before"), F.lit(0))
+    lines_up_to = in_earlier_parts + F.sum("lines").over(in_file)
     # This window holds one row per block, no more than the listing that planned the scan.
     place = F.dense_rank().over(Window.partitionBy("given_id").orderBy("path")) - 1
     blocks = (

@@ -21,6 +21,7 @@ from txrisk.sources.tables import read_table, small_table, table_path
 log = logging.getLogger(__name__)
 
 MAX_VERSIONS = 10_000
+_NODES_PER_FILE = 100_000
 
 
 class ModelNotFound(LookupError):
@@ -93,7 +94,8 @@ class ModelStore:
             raise ValueError(f"'{model.version}' cannot be used as a model version")
         if files.exists(self.spark, self._folder("model_artifacts", model.version)):
             self._list(model.version, [])
-        nodes = self.spark.createDataFrame(model.nodes).coalesce(1 + model.nodes.num_rows // 500_000)
+        parts = 1 + model.nodes.num_rows // _NODES_PER_FILE
+        nodes = self.spark.createDataFrame(model.nodes).coalesce(parts)
         nodes.write.mode("overwrite").parquet(self._folder("model_nodes", model.version))
         names, types = model.contract.feature_names(), model.contract.vocabulary()
         self._list(model.version, [Artifact(model.version, model.kind, deployed_at, names, types)])

@@ -44,4 +44,5 @@ def ingest_stream(spark: SparkSession, landing: str, output: str, **options: str
 def read_ledger(spark: SparkSession, output: str) -> DataFrame:
     """One row per file that ``ingest_stream`` has loaded any line of."""
     parts = read_batches(spark, f"{output}/ledger", LEDGER_TABLE)
-    return parts.groupBy("file_id").agg(*(add(name).alias(name) for name, (_, add) in _LEDGER.items()))
+    totals = (add(name).alias(name) for name, (_, add) in _LEDGER.items())
+    return parts.groupBy("file_id").agg(*totals)

@@ -9,7 +9,7 @@ from txrisk.operators.service_metrics import COARSE_BOUNDS_MS, SERIES_LABELS, in
 from txrisk.schema import LABEL
 from txrisk.session import broadcast_if_small, cached
 from txrisk.sources.keyed_table import KeyedTable
-from txrisk.streaming.runner import Stream
+from txrisk.streaming.runner import Stream, keep_current
 
 METRICS_TABLE = (
     "window_start timestamp, handler string, http_method string, status_class string, "
@@ -19,16 +19,15 @@ METRICS_TABLE = (
 
 _CELLS = (*CONFUSION_CELLS, "unlabelled")
 _DAY = ["model_version", "score_date"]
-CONFUSION_TABLE = "model_version string, score_date date, " + ", ".join(f"{c} bigint" for c in _CELLS)
+CONFUSION_TABLE = "model_version string, score_date date, " + ", ".join(
+    f"{cell} bigint" for cell in _CELLS
+)
 _JUDGED_TABLE = "tx_id bigint, model_version string, score_date date, cell string"
 
 
 def metrics_stream(log: DataFrame, output: str) -> Stream:
     """Keep ``metrics_table`` current. A late row revises its own interval, however old that is."""
-    table = metrics_table(log.sparkSession, output)
-    return Stream(
-        interval_metrics(log), lambda rows, batch: table.upsert(rows, version=batch), output, "update"
-    )
+    return keep_current(metrics_table(log.sparkSession, output), interval_metrics(log), output)
 
 
 def metrics_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -19,7 +19,7 @@ from txrisk.schema import column_names
 from txrisk.sources.keyed_table import KeyedTable
 from txrisk.sources.model_store import load_model
 from txrisk.sources.tables import append_batch, read_batches, union_all
-from txrisk.streaming.runner import Stream
+from txrisk.streaming.runner import Stream, keep_current
 
 SCORED_RECORDS_TABLE = (
     "request_id bigint, record_no int, prediction int, probability double, model_version string"
@@ -93,7 +93,6 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
 
 def outcome_stream(requests: DataFrame, contract: FeatureContract, output: str) -> Stream:
     """Keep ``outcome_table`` current: requests and records per hour, caller and outcome."""
-    table = outcome_table(requests.sparkSession, output)
     hour = interval_start("received_at", SECONDS_PER_HOUR).alias("hour_start")
     counts = (
         route_requests(distinct_requests(requests), contract)
@@ -103,7 +102,7 @@ def outcome_stream(requests: DataFrame, contract: FeatureContract, output: str)
             F.expr("coalesce(sum(record_count), 0) AS record_count"),
         )
     )
-    return Stream(counts, lambda rows, batch: table.upsert(rows, version=batch), output, "update")
+    return keep_current(outcome_table(requests.sparkSession, output), counts, output)
 
 
 def outcome_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.schema import TABLES
-from txrisk.session import cached
+from txrisk.session import cached, on_one_machine
+from txrisk.sources.keyed_table import KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
 # State holds every id ever seen, so it belongs on disk. A session's own settings take precedence.
@@ -63,13 +64,24 @@ class Stream:
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
         )
-        spark = self.rows.sparkSession
-        cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        spark, defaults = self.rows.sparkSession, dict(STATE_DEFAULTS)
+        if on_one_machine(spark):
+            # State partitions are never merged, and Spark's 200 would each open a database.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A query copies the settings when it starts, so they need not outlast this call.
-        with _defaults(spark, STATE_DEFAULTS | cores):
+        with _defaults(spark, defaults):
             return writer.start()
 
 
+def keep_current(table: KeyedTable, aggregate: DataFrame, output: str) -> Stream:
+    """A job that upserts into ``table`` the rows of a streaming aggregation as they change."""
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed, version=batch_id)
+
+    return Stream(aggregate, process, output, "update")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]

@@ -11,7 +11,7 @@ from txrisk.jobs.features import feature_table
 from txrisk.models.fraud_model import FraudModel
 from txrisk.operators.activity import HOURLY_TOTALS_TABLE, hourly_totals
 from txrisk.operators.arrival import features_on_arrival
-from txrisk.operators.changes import feature_upserts
+from txrisk.operators.changes import features_after_inserts
 from txrisk.operators.features import unusable, usable
 from txrisk.schema import FEATURE_TABLE, TRANSACTION_FIELDS, column_names
 from txrisk.sources.tables import append_batch, read_batches
@@ -37,7 +37,8 @@ def feature_stream(transactions: DataFrame, output: str) -> Stream:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         append_batch(unusable(batch), f"{output}/quarantine", batch_id)
-        table.upsert(feature_upserts(table.read(before=batch_id), batch), version=batch_id)
+        stored = table.read(before=batch_id)
+        table.upsert(features_after_inserts(stored, batch), version=batch_id)
 
     return Stream(transactions.select("tx_id", *TRANSACTION_FIELDS), process, output)
 
