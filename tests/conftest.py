@@ -5,7 +5,7 @@ import pytest
 from tests import odd_tables
 from tests.support import sample_data, write_tables
 from txrisk.operators.ordered import PIECE_ROWS_SETTING
-from txrisk.session import build_session
+from txrisk.session import BROADCAST_BYTES_SETTING, build_session
 from txrisk.sources.model_store import ModelStore
 
 
@@ -13,8 +13,8 @@ from txrisk.sources.model_store import ModelStore
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.master": "local[4]",
+            "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",
             # Not a whole number of hours from UTC, to expose any use of local time.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -31,13 +31,17 @@ def settings(spark):
 
     @contextmanager
     def changed(values: dict):
+        before = {key: spark.conf.get(key, None) for key in values}
         for key, value in values.items():
             spark.conf.set(key, str(value))
         try:
             yield
         finally:
-            for key in values:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
     return changed
 
@@ -49,6 +53,13 @@ def small_pieces(settings):
         yield
 
 
+@pytest.fixture
+def as_if_huge(settings, small_pieces):
+    """Take the paths meant for large data: split groups, and shuffle joins for broadcast ones."""
+    with settings({BROADCAST_BYTES_SETTING: 0}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample():
     return sample_data("sf0.001")

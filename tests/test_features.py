@@ -138,7 +138,8 @@ def test_small_accounts_take_one_shuffle_one_sort_and_no_python(spark, sample):
 
 def test_a_burst_within_one_hour_is_spread_over_tasks(spark, settings):
     burst = spark.sql("SELECT id tx_id, 5 step, 'A' name_orig, 1d amount FROM range(40000)")
-    with settings({PIECE_ROWS_SETTING: 1000, "spark.sql.adaptive.enabled": "false"}):
+    eight_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 8}
+    with settings({PIECE_ROWS_SETTING: 1000, **eight_tasks}):
         found = features.temporal_features(burst).withColumn("task", F.spark_partition_id())
         found = features.narrow_types(found).toPandas()
     assert found.task.value_counts().max() < len(found) / 3

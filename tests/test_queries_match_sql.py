@@ -1,4 +1,7 @@
-"""Every query with an exact result gives what its DuckDB SQL gives."""
+"""Every query with an exact result gives what its DuckDB SQL gives.
+
+The streams meet the odd tables in ``test_streaming``, where they are also made to crash.
+"""
 
 import pytest
 
@@ -24,7 +27,6 @@ from txrisk.plans import (
     validation,
     validation_sql,
 )
-from txrisk.session import BROADCAST_BYTES_SETTING
 
 SQL = {
     ingest.ingest_transaction_csv: ingest_sql.PARSED_CSV_LINES,
@@ -84,20 +86,20 @@ SQL = {
     streams.stream_live_confusion: streams_sql.DAILY_CONFUSION,
 }
 
-each_query = pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+STREAMS = [query for query in SQL if query.__module__ == streams.__name__]
+BATCH_QUERIES = [query for query in SQL if query not in STREAMS]
 
 
-@each_query
+@pytest.mark.parametrize("query", SQL)
 def test_on_the_sample_tables(spark, sample, query):
     assert_same_rows(query(spark, sample), run_sql(sample, SQL[query]))
 
 
-@each_query
-def test_on_odd_tables_treated_as_huge(spark, odd, settings, small_pieces, query):
+@pytest.mark.parametrize("query", BATCH_QUERIES)
+def test_on_odd_tables(spark, odd, as_if_huge, query):
     expected = run_sql(odd, SQL[query])
     assert expected.num_rows > 0
-    with settings({BROADCAST_BYTES_SETTING: 0}):
-        assert_same_rows(query(spark, odd), expected)
+    assert_same_rows(query(spark, odd), expected)
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +109,6 @@ def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
-@each_query
+@pytest.mark.parametrize("query", BATCH_QUERIES)
 def test_on_empty_tables(spark, empty, query):
     assert_same_rows(query(spark, empty), run_sql(empty, SQL[query]))

@@ -99,13 +99,6 @@ def find_cuts(
     return Cuts(keys.schema, [cut for _, group in groups for cut in list(group)[stride::stride]])
 
 
-def cut_at(rows: DataFrame, order: str, cuts: Sequence) -> list[DataFrame]:
-    """Divide all rows at rising values of a non-null column. Each value starts a new range."""
-    starts = [F.lit(True), *(F.col(order) >= cut for cut in cuts)]
-    ends = [*(F.col(order) < cut for cut in cuts), F.lit(True)]
-    return [rows.where(start & end) for start, end in zip(starts, ends)]
-
-
 def running_totals(
     df: DataFrame,
     group_by: Sequence[str],

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import SECONDS_PER_HOUR, interval_start
 from txrisk.models.fraud_model import FraudModel
 from txrisk.operators.contract import FeatureContract
-from txrisk.operators.ordered import cut_at
 from txrisk.operators.requests import distinct_requests, rejections, route_requests, scored_records
 from txrisk.schema import column_names
 from txrisk.sources.keyed_table import KeyedTable
@@ -67,23 +66,16 @@ def rollover_stream(
     restart the stream with a longer list; a late request still gets the model of its own time.
     """
     times = [deployed_at for deployed_at, _ in deployments]
-    columns = column_names(ANSWERS_TABLE)
-    no_answer = {
-        "model_version": F.lit(None).cast("string"),
-        "predictions": F.lit(None).cast("array<int>"),
-    }
+    models = [None, *(model for _, model in deployments)]
+    period = sum(((F.col("received_at") >= time).cast("int") for time in times), F.lit(0))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        too_early, *periods = cut_at(batch, "received_at", times)
-        unserved = route_requests(too_early, None).withColumns(no_answer)
-        served = [
-            model.answer(period).withColumn("model_version", F.lit(model.version))
-            for period, (_, model) in zip(periods, deployments)
-        ]
-        answers = union_all(part.select(columns) for part in [unserved, *served])
-        append_batch(answers, f"{output}/answers", batch_id)
+        periods = batch.agg(F.collect_set("period")).first()[0]
+        answers = [_answers(batch.where(F.col("period") == n), models[n]) for n in periods]
+        if answers:
+            append_batch(union_all(answers), f"{output}/answers", batch_id)
 
-    return Stream(distinct_requests(requests), process, output)
+    return Stream(distinct_requests(requests).withColumn("period", period), process, output)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -109,3 +101,13 @@ def outcome_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``outcome_stream`` keeps."""
     keys = ["hour_start", "caller", "outcome"]
     return KeyedTable(spark, f"{output}/outcomes", OUTCOMES_TABLE, keys, null_keys=True)
+
+
+def _answers(requests: DataFrame, model: FraudModel | None) -> DataFrame:
+    if model is None:
+        answers = route_requests(requests, None).selectExpr(
+            "*", "string(null) AS model_version", "cast(null AS array<int>) AS predictions"
+        )
+    else:
+        answers = model.answer(requests).withColumn("model_version", F.lit(model.version))
+    return answers.select(column_names(ANSWERS_TABLE))
