@@ -78,5 +78,5 @@ def test_aligning_drops_unknown_columns_and_tolerates_absent_ones(records):
 
 def test_an_absurd_vocabulary_is_refused_rather_than_cut(spark):
     types = spark.range(categories.MAX_VOCABULARY + 1).selectExpr("string(id) AS type")
-    with pytest.raises(ValueError, match="distinct values"):
+    with pytest.raises(ValueError, match="distinct types"):
         categories.learn_vocabulary(types)

@@ -7,7 +7,14 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, mean_log_loss, pairwise_auc, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    mean_log_loss,
+    pairwise_auc,
+    rows_of,
+    run_sql,
+    sample_data,
+)
 from txrisk.operators import calibration, profiling, ranking
 from txrisk.plans import evaluation, monitoring
 from txrisk.plans.evaluation_sql import EVALUATED_SCORES
@@ -165,3 +172,27 @@ def test_logistic_calibration_needs_overlapping_classes(spark):
     found = calibration.logistic_calibration(small_table(spark, rows, SCORED))
     assert found.where("slope > 0").select("model_version").collect() == [("barely overlapping",)]
     assert found.where("slope IS NULL").count() == 3
+
+
+def test_a_saved_map_applies_to_scores_it_never_saw(spark):
+    schema = "model_version string, score double, calibrated_probability double"
+    steps = small_table(spark, [("b", 0.2, 0.1), ("b", 0.6, 0.9), ("d", 0.5, 0.3)], schema)
+    expected = [("a", 0.5, None), ("c", 0.9, None), ("d", 0.0, 0.3)]
+    expected += [("b", 0.1, 0.1), ("b", 0.59, 0.1), ("b", 0.6, 0.9), ("b", 1.0, 0.9)]
+    scores = small_table(spark, expected, schema).select("model_version", "score")
+    assert calibration.apply_isotonic(scores, steps, "calibrated").collect() == expected
+
+
+def test_calibrations_are_compared_on_held_out_rows(spark):
+    fitting = [("v", 0.5, label) for label in (1, 0, 0, 0)] + [("v", 0.9, 1), ("v", 0.9, 0)]
+    held_out = [("v", 0.5, 0), ("v", 0.9, 1)]
+    tables = (small_table(spark, rows, SCORED) for rows in (fitting, held_out))
+    calibrated = (0.25**2 + 0.5**2) / 2
+    expected = (2, (0.5**2 + 0.1**2) / 2, calibrated, calibrated)
+    assert calibration.compare_calibrations(*tables).first()[1:] == pytest.approx(expected)
+
+
+def test_calibration_improves_class_weighted_scores(spark):
+    found = evaluation.compare_score_calibrations(spark, sample_data("sf0.01"))
+    rows = found.where("held_out_rows > 500").collect()
+    assert rows and all(max(r.isotonic_brier, r.logistic_brier) < r.raw_brier for r in rows)

@@ -35,6 +35,7 @@ SQL = {
     features.refresh_feature_table: features_sql.REFRESHED_FEATURES,
     features.features_for_new_transactions: features_sql.NEW_TRANSACTION_FEATURES,
     features.account_state_snapshot: features_sql.ACCOUNT_STATE,
+    features.features_from_account_state: features_sql.FEATURES_FROM_STATE,
     features.wide_window_features: features_sql.DAY_AND_WEEK_FEATURES,
     features.order_account_history: features_sql.ORDERED_HISTORY,
     features.compact_model_inputs: features_sql.COMPACT_INPUTS,
@@ -57,6 +58,7 @@ SQL = {
     scoring.backfill_scores: scoring_sql.HISTORY_SCORES,
     scoring.evaluate_stored_models: scoring_sql.MODEL_QUALITY,
     scoring.shadow_compare_models: scoring_sql.SHADOW_COMPARISON,
+    scoring.late_row_decision_flips: scoring_sql.DECISION_FLIPS,
     scoring.replay_boosting_rounds: scoring_sql.BOOSTING_CURVE,
     training.class_weights: training_sql.CLASS_WEIGHTS,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,

@@ -21,7 +21,7 @@ from txrisk.operators.requests import (
     route_requests,
 )
 from txrisk.schema import column_names
-from txrisk.session import cached
+from txrisk.session import cached, collect_at_most
 from txrisk.sources import files
 from txrisk.sources.model_store import ModelStore, load_model
 from txrisk.sources.tables import empty_table, write_table
@@ -149,10 +149,7 @@ def _days_between(transactions: DataFrame, first: int | None, last: int | None)
         days = days.where(F.col("day_no") >= first)
     if last is not None:
         days = days.where(F.col("day_no") <= last)
-    found = days.distinct().take(MAX_DAYS + 1)
-    if len(found) > MAX_DAYS:
-        raise ValueError(f"The history spans more than {MAX_DAYS} days; give a range of days")
-    return sorted(row.day_no for row in found)
+    return sorted(day for (day,) in collect_at_most(days.distinct(), MAX_DAYS, "days to score"))
 
 
 def _features_of_days(transactions: DataFrame, days: Sequence[int]) -> DataFrame:

@@ -6,13 +6,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.functions.clock import day_number
 from txrisk.functions.scores import cross_entropy, is_flagged
 from txrisk.models.fraud_model import FraudModel
+from txrisk.operators.activity import HOURLY_TOTALS_TABLE
+from txrisk.operators.arrival import features_on_arrival
 from txrisk.operators.classification import CONFUSION_CELLS, confusion_counts
+from txrisk.operators.features import temporal_features
 from txrisk.operators.ordered import piece_size
 from txrisk.operators.ranking import auc_of_counts, score_counts
 from txrisk.schema import CATEGORY, LABEL, SEED
 from txrisk.session import materialize
+from txrisk.sources.tables import empty_table
 
 
 def evaluate_models(models: Sequence[FraudModel], rows: DataFrame) -> DataFrame:
@@ -56,18 +61,21 @@ def shadow_compare(current: FraudModel, candidate: FraudModel, records: DataFram
         F.when(both_accept, current.probability()).alias("current"),
         F.when(both_accept, candidate.probability()).alias("candidate"),
     )
-    old, new = is_flagged("current"), is_flagged("candidate")
+    agreement = scored.groupBy(CATEGORY).agg(*_agreement("current", "candidate"))
+    return agreement.where("max_gap IS NOT NULL")
+
+
+def live_against_hindsight(model: FraudModel, transactions: DataFrame) -> DataFrame:
+    """Per day, how decisions made on arrival differ from those made once late rows are in place."""
+    nothing_earlier = empty_table(transactions.sparkSession, HOURLY_TOTALS_TABLE)
+    live = model.score_features(features_on_arrival(transactions, nothing_earlier))
+    hindsight = model.score_features(temporal_features(transactions))
     return (
-        scored.groupBy(CATEGORY)
-        .agg(
-            F.count_if(old & new).alias("both_flag"),
-            F.count_if(old & ~new).alias("only_current"),
-            F.count_if(~old & new).alias("only_candidate"),
-            F.count_if(~old & ~new).alias("neither_flags"),
-            F.expr("avg(abs(current - candidate)) AS mean_gap"),
-            F.expr("max(abs(current - candidate)) AS max_gap"),
-        )
-        .where("max_gap IS NOT NULL")
+        live.where("reject_reason IS NULL")
+        .selectExpr("tx_id", "step", "probability AS live")
+        .join(hindsight.selectExpr("tx_id", "probability AS hindsight"), "tx_id")
+        .groupBy(day_number().alias("day_no"))
+        .agg(*_agreement("live", "hindsight"))
     )
 
 
@@ -107,3 +115,16 @@ def permutation_importance(model: FraudModel, rows: DataFrame, seed: int = SEED)
         "shuffled_loss",
         "shuffled_loss - baseline AS importance",
     )
+
+
+def _agreement(first: str, second: str) -> list[Column]:
+    """Aggregates that compare two columns of probabilities."""
+    a, b = is_flagged(first), is_flagged(second)
+    return [
+        F.count_if(a & b).alias("both_flag"),
+        F.count_if(a & ~b).alias(f"only_{first}"),
+        F.count_if(~a & b).alias(f"only_{second}"),
+        F.count_if(~a & ~b).alias("neither_flags"),
+        F.expr(f"avg(abs({first} - {second})) AS mean_gap"),
+        F.expr(f"max(abs({first} - {second})) AS max_gap"),
+    ]

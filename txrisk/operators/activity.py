@@ -74,6 +74,15 @@ def amounts_over(window: WindowSpec, totals: Totals, part: str) -> dict[str, Col
     }
 
 
+def amounts_added(left: str, right: str, into: str) -> dict[str, Column]:
+    """The columns of ``amounts_over`` for two parts of a frame together."""
+    return {
+        f"count_{into}": sum_present(f"count_{left}", f"count_{right}"),
+        f"sum_{into}": sum_present(f"sum_{left}", f"sum_{right}"),
+        f"max_{into}": F.greatest(f"max_{left}", f"max_{right}"),
+    }
+
+
 def trailing_activity(
     transactions: DataFrame,
     widths: Sequence[int],
@@ -107,8 +116,8 @@ def trailing_activity(
     return _add_own_amount(preceded, widths)
 
 
-def activity_after(history: DataFrame, incoming: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Like ``trailing_activity``, for transactions that each join the history on their own.
+def activity_after(hours: DataFrame, incoming: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Like ``trailing_activity``, for transactions that each join some hourly totals on their own.
 
     An incoming transaction comes after all history of its hour and sees no other incoming one.
     All that share an account and hour get the same answer, so the windows see only one summary and
@@ -116,8 +125,8 @@ def activity_after(history: DataFrame, incoming: DataFrame, widths: Sequence[int
     """
     incoming = materialize(incoming)
     accounts = broadcast_if_small(incoming.select(ACCOUNT).distinct())
-    # Spark moves this join ahead of the aggregation if it is a broadcast, and only then.
-    hours = hourly_totals(history).join(accounts, ACCOUNT, "semi")
+    # Spark moves this join ahead of the hourly aggregation if it is a broadcast, and only then.
+    hours = hours.join(accounts, ACCOUNT, "semi")
     questions = incoming.select(ACCOUNT, "step", F.lit(True).alias("_question")).distinct()
     entries = hours.unionByName(questions, allowMissingColumns=True)
     answers = _preceding(entries, SUMMARY, widths, ["_question"]).where("_question")
@@ -156,7 +165,7 @@ def _preceding_in_pieces(
     same_cell = earlier_rows(cell, arrival)
     inside = amounts_over(same_cell, totals, "cell")
     inside["rows_cell"] = F.expr(f"sum({totals.rows})").over(same_cell)
-    both = _added("hour", "cell", into="hour") | {
+    both = amounts_added("hour", "cell", into="hour") | {
         "rows_before": sum_present("rows_before", "rows_cell"),
         "last_step": F.expr("if(rows_cell > 0, step, last_step)"),
     }
@@ -173,13 +182,5 @@ def _add_own_amount(preceded: DataFrame, widths: Sequence[int]) -> DataFrame:
     }
     frames = {}
     for width in set(widths) - {1}:
-        frames |= _added(f"before_{width}h", "1h", into=f"{width}h")
+        frames |= amounts_added(f"before_{width}h", "1h", into=f"{width}h")
     return preceded.withColumns(own_hour).withColumns(frames)
-
-
-def _added(left: str, right: str, into: str) -> dict[str, Column]:
-    return {
-        f"count_{into}": sum_present(f"count_{left}", f"count_{right}"),
-        f"sum_{into}": sum_present(f"sum_{left}", f"sum_{right}"),
-        f"max_{into}": F.greatest(f"max_{left}", f"max_{right}"),
-    }

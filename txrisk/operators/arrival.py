@@ -1,9 +1,9 @@
 """Features as a live scorer knows them: from the transactions that have arrived so far.
 
-Training features put a late transaction in its proper hour, where later hours see it. On arrival
-a transaction sees only rows that are both no later in ``step`` and earlier in ``tx_id``. Every
-window here is therefore ordered by ``tx_id``, and the condition on ``step`` is met by the way the
-rows are partitioned.
+On arrival a transaction sees only rows that are both no later in ``step`` and earlier in
+``tx_id``. One window cannot follow two orders, so rows are told apart. A row is *late* if its
+account already had a higher step when it came. Among the others, nearly all rows, the two orders
+agree and ordinary windows do. Only late rows take the costlier steps that compare both.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from txrisk.operators.activity import (
     SUMMARY,
     Totals,
+    amounts_added,
     amounts_over,
     as_summaries,
     hourly_totals,
     summarize,
 )
 from txrisk.operators.features import FRAME_WIDTHS, LONGEST_FRAME, derive_inputs, usable
-from txrisk.operators.ordered import PIECE, Cuts, earlier_rows, find_cuts, running_totals
+from txrisk.operators.ordered import PIECE, Cuts, earlier_rows, find_cuts
 from txrisk.schema import ACCOUNT
 from txrisk.session import broadcast_if_small, materialize
 
@@ -30,7 +31,8 @@ def features_on_arrival(transactions: DataFrame, earlier: DataFrame) -> DataFram
     """Add the model inputs that each usable transaction had at the moment it arrived.
 
     ``earlier`` holds hourly totals of everything that arrived before these transactions, with any
-    number of rows per account and hour. ``transactions`` is read several times.
+    number of rows per account and hour. A busy account is cut into pieces of consecutive arrivals,
+    each of which starts from such totals. ``transactions`` is read several times.
     """
     rows = usable(transactions)
     first, last = (step or 0 for step in rows.agg(F.min("step"), F.max("step")).first())
@@ -46,61 +48,20 @@ def features_on_arrival(transactions: DataFrame, earlier: DataFrame) -> DataFram
     # partitions keeps them from being merged by their bytes, which understate the work.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = entries.repartition(partitions, ACCOUNT, PIECE)
-    activity = _with_frames(_with_lifetime(entries, first, last))
-    return derive_inputs(activity.where("tx_id IS NOT NULL"), transactions.columns)
-
-
-def late_row_skew(transactions: DataFrame) -> DataFrame:
-    """The transactions whose 6-hour frame holds rows that arrived after them.
-
-    Shows the frame's count and sum both as training sees them and as they were known on arrival.
-    """
-    rows = usable(transactions).select("tx_id", ACCOUNT, "step", "amount")
-    older = "step < frame_step"
-    parts = {
-        "older_rows": f"count_if({older})",
-        "older_count": f"count(if({older}, amount, null))",
-        "own_count": f"count(if({older}, null, amount))",
-        "older_sum": f"coalesce(sum(if({older}, amount, null)), 0)",
-        "own_sum": f"coalesce(sum(if({older}, null, amount)), 0)",
-    }
-    # Rows that arrived before any of the frame's own hour are folded into one, which sorts first.
-    arrival = F.expr("if(tx_id < first_id, null, tx_id) AS tx_id")
-    members = materialize(
-        rows.join(_frames_with_late_rows(rows), [ACCOUNT, "step"])
-        .groupBy(ACCOUNT, "frame_step", arrival)
-        .agg(*(F.expr(total).alias(name) for name, total in parts.items()))
-    )
-    return (
-        running_totals(members, [ACCOUNT, "frame_step"], "tx_id", list(parts))
-        .where("older_rows = 0 AND older_rows_so_far < older_rows_total")
-        .selectExpr(
-            "tx_id",
-            "older_rows_total - older_rows_so_far AS unseen_rows",
-            "older_count_total + own_count_so_far AS tx_count_6h",
-            "older_count_so_far + own_count_so_far AS live_count_6h",
-            "if(tx_count_6h > 0, older_sum_total + own_sum_so_far, null) AS tx_sum_amt_6h",
-            "if(live_count_6h > 0, older_sum_so_far + own_sum_so_far, null) AS live_sum_amt_6h",
-        )
-    )
-
 
-def _frames_with_late_rows(rows: DataFrame) -> DataFrame:
-    """For each hour that was overtaken (``frame_step``), a row per ``step`` of its frame."""
-    older = Window.partitionBy(ACCOUNT).orderBy("frame_step").rangeBetween(1 - LONGEST_FRAME, -1)
-    steps = f"explode(sequence(frame_step - {LONGEST_FRAME - 1}, frame_step)) AS step"
-    return (
-        rows.groupBy(ACCOUNT, F.col("step").cast("bigint").alias("frame_step"))
-        .agg(F.min("tx_id").alias("first_id"), F.max("tx_id").alias("last_id"))
-        .withColumn("last_older_id", F.max("last_id").over(older))
-        .where("last_older_id > first_id")
-        .selectExpr(ACCOUNT, "frame_step", "first_id", steps)
-    )
+    # Inherited totals have no id, so they come first and in the order of their hours.
+    arrived = earlier_rows([ACCOUNT, PIECE], ["tx_id", "step"])
+    entries = entries.withColumns(
+        {"rows_before": F.sum(SUMMARY.rows).over(arrived), "last_step": F.max("step").over(arrived)}
+    ).withColumn("_late", F.expr("coalesce(step < last_step, false)"))
+    late = _lifetime_among(entries.where("_late"), first, last).select(entries.columns)
+    activity = _with_frames(entries.where("NOT _late").union(late))
+    return derive_inputs(activity.where("tx_id IS NOT NULL"), transactions.columns)
 
 
 def _inherited(arrivals: DataFrame, known: DataFrame, cuts: Cuts) -> DataFrame:
     """For each piece, the account's hourly totals over all that arrived before the piece began."""
-    known = cuts.assign(known, tx_id=F.lit(_FIRST_ID))
+    known = materialize(cuts.assign(known, tx_id=F.lit(_FIRST_ID)))
     if not cuts:
         return known
 
@@ -114,64 +75,69 @@ def _inherited(arrivals: DataFrame, known: DataFrame, cuts: Cuts) -> DataFrame:
     hour = Window.partitionBy(ACCOUNT, "step").orderBy(PIECE)
     accumulated = [F.sum(SUMMARY.rows).over(hour), *amounts_over(hour, SUMMARY, "hour").values()]
     valid_until = F.coalesce(F.lead(PIECE).over(hour) - 1, F.col("_last_piece"))
-    return (
+    per_piece = (
         cuts.assign(changes, "_last_piece", tx_id=F.lit(_LAST_ID))
         .where(f"{PIECE} <= _last_piece")
         .withColumns(dict(zip(SUMMARY, accumulated)) | {"_until": valid_until})
         .select(ACCOUNT, "step", *SUMMARY, F.explode(F.sequence(PIECE, "_until")).alias(PIECE))
-        .unionByName(known.where(~is_cut))
     )
+    return materialize(per_piece).unionByName(known.where(~is_cut))
 
 
-def _with_lifetime(entries: DataFrame, first_step: int, last_step: int) -> DataFrame:
-    """Add ``rows_before`` and ``last_step``, over the earlier arrivals that have no higher step.
+def _lifetime_among(rows: DataFrame, first_step: int, last_step: int) -> DataFrame:
+    """Set ``rows_before`` and ``last_step`` from those earlier ``rows`` that have no higher step.
 
     One hour number is below another exactly if the two agree down to some digit, in which it is
-    lower. So there is one window per digit, partitioned by the digits above it. It keeps a running
-    total for each value of the digit, and each row reads those below its own. The cost grows with
+    lower. So there is one window per digit, partitioned by the digits above it. The cost grows with
     the logarithm of the time span, and not at all with how late rows are.
     """
-    bits = (last_step - first_step + 1).bit_length()
-    start = {
-        "_hour": F.expr(f"greatest(bigint(step) - ({first_step}) + 1, 0)"),
-        "rows_before": F.lit(0).cast("bigint"),
-        "last_step": F.lit(None).cast("int"),
-    }
-    entries = entries.withColumns(start)
+    bits = max(1, (last_step - first_step).bit_length())
+    hour = f"bigint(step) - ({first_step})"
+    rows = rows.withColumns({"rows_before": F.expr("0L"), "last_step": F.expr("int(null)")})
     for shift in range(0, bits, _DIGIT_BITS):
-        values = range(1 << min(_DIGIT_BITS, bits - shift))
-        entries = entries.withColumns(
+        digit = F.expr(f"int(shiftright({hour}, {shift}) & {2**_DIGIT_BITS - 1})")
+        above = F.expr(f"shiftright({hour}, {shift + _DIGIT_BITS})")
+        rows = rows.withColumns({"_digit": digit, "_above": above}).withColumns(
             {
-                "_digit": F.expr(f"int(shiftright(_hour, {shift}) & {values[-1]})"),
-                "_above": F.expr(f"shiftright(_hour, {shift + _DIGIT_BITS})"),
+                "rows_before": F.col("rows_before") + _over_lower_digits("count", shift == 0),
+                "last_step": F.greatest("last_step", _over_lower_digits("max", shift == 0)),
             }
         )
-        window = earlier_rows([ACCOUNT, PIECE, "_above"], ["tx_id"])
-        # An equal last digit means the same hour, whose earlier arrivals count too.
-        below = "<=" if shift == 0 else "<"
+    return rows
 
-        def over_lower_digits(aggregate: str, column: str) -> Column:
-            totals = (f"{aggregate}(if(_digit {below} {d}, {column}, null))" for d in values)
-            return F.get(F.array(*(F.expr(total).over(window) for total in totals)), "_digit")
 
-        rows = F.coalesce(over_lower_digits("sum", SUMMARY.rows), F.lit(0))
-        entries = entries.withColumns(
-            {
-                "rows_before": F.col("rows_before") + rows,
-                "last_step": F.greatest("last_step", over_lower_digits("max", "step")),
-            }
-        )
-    return entries
+def _over_lower_digits(aggregate: str, or_equal: bool) -> Column:
+    """Keep a running aggregate of the steps below each possible digit, and pick the row's own."""
+    window = earlier_rows([ACCOUNT, PIECE, "_above"], ["tx_id"])
+    below = "<=" if or_equal else "<"
+    totals = (f"{aggregate}(if(_digit {below} {d}, step, null))" for d in range(2**_DIGIT_BITS))
+    return F.get(F.array(*(F.expr(total).over(window) for total in totals)), "_digit")
 
 
 def _with_frames(entries: DataFrame) -> DataFrame:
-    """Add the trailing frames, by showing each entry to each of the six hours that can see it."""
-    copies = entries.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_FRAME - 1))))
-    copies = copies.withColumn("_frame_step", F.expr("bigint(step) + _age"))
-    window = Window.partitionBy(ACCOUNT, PIECE, "_frame_step").orderBy("tx_id")
-    window = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    frames = {}
+    """Add the trailing frames, and add to a late row's lifetime the rows that were on time.
+
+    An on-time row is known to every row of a later hour. A late row is known only to those that
+    arrived after it, so a copy of it takes its turn in each of the hours that can see it.
+    """
+    ages = f"explode(sequence(0, if(_late, {LONGEST_FRAME - 1}, 0))) AS _age"
+    copies = entries.selectExpr("*", ages).withColumn("_hour", F.expr("bigint(step) + _age"))
+    by_hour = Window.partitionBy(ACCOUNT, PIECE).orderBy("_hour")
+    before = earlier_rows([ACCOUNT, PIECE], ["_hour", "tx_id"])
+    in_hour = Window.partitionBy(ACCOUNT, PIECE, "_hour").orderBy("tx_id")
+
+    def only(condition: str) -> Totals:
+        return Totals(*(f"if({condition}, {column}, null)" for column in SUMMARY))
+
+    on_time, sums = only("NOT _late"), {}
+    parts = {
+        "rows_on_time": F.expr(f"sum({on_time.rows})").over(before),
+        "step_on_time": F.expr("max(if(_late, null, step))").over(before),
+    }
     for width in FRAME_WIDTHS:
-        visible = Totals(*(f"if(_age < {width}, {column}, null)" for column in SUMMARY))
-        frames |= amounts_over(window, visible, f"{width}h")
-    return copies.withColumns(frames).where("_age = 0")
+        parts |= amounts_over(by_hour.rangeBetween(1 - width, -1), on_time, f"before_{width}h")
+        parts |= amounts_over(in_hour, only(f"_age < {width}"), f"hour_{width}h")
+        sums |= amounts_added(f"hour_{width}h", f"before_{width}h", into=f"{width}h")
+    sums["rows_before"] = F.expr("zeroifnull(rows_before) + if(_late, zeroifnull(rows_on_time), 0)")
+    sums["last_step"] = F.expr("if(_late, greatest(last_step, step_on_time), last_step)")
+    return copies.withColumns(parts).where("_age = 0").withColumns(sums)

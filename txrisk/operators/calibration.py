@@ -8,14 +8,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from txrisk.operators.ordered import PIECE, find_cuts
+from txrisk.functions.planning import constant_array
+from txrisk.operators.ordered import MAX_PIECES, PIECE, Cuts, find_cuts
 from txrisk.operators.ranking import score_counts
 from txrisk.schema import LABEL
-from txrisk.session import materialize, ship_with_tasks
+from txrisk.session import broadcast_if_small, collect_at_most, materialize, ship_with_tasks
+from txrisk.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
@@ -23,7 +24,12 @@ VERSION = "model_version"
 MAX_VERSIONS = 10_000
 
 # Scores are kept this far from 0 and 1 before their log-odds are taken.
-SCORE_MARGIN = 1e-6
+_LIMITED_SCORE = "least(greatest(score, 0.000001d), 0.999999d)"
+_LOG_ODDS = f"ln({_LIMITED_SCORE} / (1 - {_LIMITED_SCORE}))"
+
+LOGISTIC_FITS_TABLE = (
+    "model_version string, row_count bigint, slope double, intercept double, calibrated_loss double"
+)
 
 _MAX_NEWTON_PASSES = 200
 
@@ -83,16 +89,12 @@ def logistic_calibration(scored: DataFrame) -> DataFrame:
     Both are null if no finite optimum exists, as when the classes do not overlap. All versions are
     fitted together by Newton's method, with one aggregation over the distinct scores per step.
     """
-    limited = f"least(greatest(score, {SCORE_MARGIN}d), {1 - SCORE_MARGIN}d)"
-    points = score_counts(scored, [VERSION]).selectExpr(
-        VERSION, "frauds", "non_frauds", f"ln({limited} / (1 - {limited})) AS x"
-    )
+    points = score_counts(scored, [VERSION]).withColumn("x", F.expr(_LOG_ODDS))
     overlap = """min(if(frauds > 0, x, null)) < max(if(non_frauds > 0, x, null))
         AND min(if(non_frauds > 0, x, null)) < max(if(frauds > 0, x, null)) AS overlap"""
     sizes = ("sum(frauds) AS frauds", "sum(non_frauds) AS non_frauds")
-    versions = points.groupBy(VERSION).agg(*map(F.expr, (overlap, *sizes))).take(MAX_VERSIONS + 1)
-    if len(versions) > MAX_VERSIONS:
-        raise ValueError(f"More than {MAX_VERSIONS} model versions to calibrate")
+    summary = points.groupBy(VERSION).agg(*map(F.expr, (overlap, *sizes)))
+    versions = collect_at_most(summary, MAX_VERSIONS, "model versions to calibrate")
 
     fits = {
         row[VERSION]: _NewtonFit(np.array([0.0, np.log(row.frauds / row.non_frauds)]))
@@ -108,15 +110,48 @@ def logistic_calibration(scored: DataFrame) -> DataFrame:
     else:
         raise ArithmeticError("The logistic calibration did not converge")
 
-    def result(row: Row) -> dict:
+    def result(row: Row) -> tuple:
         fit = fits.get(row[VERSION])
-        values = (*fit.trial(), fit.loss) if fit else (None, None, None)
-        return dict(zip(schema.names, (row[VERSION], row.frauds + row.non_frauds, *values)))
+        optimum = (*fit.trial(), fit.loss) if fit else (None, None, None)
+        return row[VERSION], row.frauds + row.non_frauds, *optimum
+
+    return small_table(scored.sparkSession, map(result, versions), LOGISTIC_FITS_TABLE)
+
+
+def apply_isotonic(scored: DataFrame, steps: DataFrame, name: str) -> DataFrame:
+    """Add each score's value under a map of ``isotonic_calibration``; null for other versions.
+
+    Scores below a version's first step get that step's value.
+    """
+    first = F.col("score") == F.min("score").over(Window.partitionBy(VERSION))
+    start = F.when(first, 0.0).otherwise(F.col("score")).alias("score")
+    steps = steps.select(VERSION, start, "calibrated_probability")
+    rows = sorted(collect_at_most(steps, MAX_PIECES, "calibration steps"))
+    starts = Cuts(steps.select(VERSION, "score").schema, [row[:2] for row in rows])
+    table = constant_array((row.asDict() for row in rows), steps.schema.simpleString())
+    step = F.get(table, F.col(PIECE) - 1)
+    value = F.when(step[VERSION] == F.col(VERSION), step["calibrated_probability"])
+    return starts.assign(scored).withColumn(name, value).drop(PIECE)
+
+
+def apply_logistic(scored: DataFrame, fits: DataFrame, name: str) -> DataFrame:
+    """Add each score's value under its version's ``logistic_calibration``; null without one."""
+    lines = broadcast_if_small(fits.select(VERSION, "slope", "intercept"))
+    value = F.expr(f"1 / (1 + exp(-(slope * {_LOG_ODDS} + intercept)))")
+    return scored.join(lines, VERSION, "left").select(*scored.columns, value.alias(name))
 
-    numbers = dict.fromkeys(("slope", "intercept", "calibrated_loss"), pa.float64())
-    schema = pa.schema({VERSION: pa.string(), "row_count": pa.int64(), **numbers})
-    table = pa.Table.from_pylist([result(row) for row in versions], schema)
-    return scored.sparkSession.createDataFrame(table)
+
+def compare_calibrations(fitting: DataFrame, held_out: DataFrame) -> DataFrame:
+    """The mean squared error on ``held_out`` of the raw scores and of both calibrations.
+
+    On the rows it was fitted to, the free-form map always wins; on others it may not.
+    """
+    steps, _ = isotonic_calibration(fitting)
+    rows = apply_isotonic(held_out, steps, "isotonic")
+    rows = apply_logistic(rows, logistic_calibration(fitting), "logistic")
+    columns = {"raw": "score", "isotonic": "isotonic", "logistic": "logistic"}
+    errors = (f"avg(pow({column} - {LABEL}, 2)) AS {n}_brier" for n, column in columns.items())
+    return rows.groupBy(VERSION).agg(F.count("*").alias("held_out_rows"), *map(F.expr, errors))
 
 
 @dataclass

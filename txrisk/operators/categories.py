@@ -9,7 +9,7 @@ from txrisk.functions.numbers import input_number
 from txrisk.functions.planning import constant_array
 from txrisk.operators.ordered import with_position
 from txrisk.schema import CATEGORY, NUMERIC_INPUTS
-from txrisk.session import materialize
+from txrisk.session import collect_at_most, materialize
 
 # A vocabulary is part of a model, so it has to be small. More types than this mean broken data.
 MAX_VOCABULARY = 10_000
@@ -25,10 +25,8 @@ def category_vocabulary(transactions: DataFrame) -> DataFrame:
 
 def learn_vocabulary(transactions: DataFrame) -> list[str]:
     """The types in the order of their codes, as a list to be stored with a model."""
-    types = transactions.select(CATEGORY).dropna().distinct().take(MAX_VOCABULARY + 1)
-    if len(types) > MAX_VOCABULARY:
-        raise ValueError(f"More than {MAX_VOCABULARY} distinct values of '{CATEGORY}'")
-    return sorted(row[CATEGORY] for row in types)
+    types = transactions.select(CATEGORY).dropna().distinct()
+    return sorted(name for (name,) in collect_at_most(types, MAX_VOCABULARY, "distinct types"))
 
 
 def category_code(category: Column, vocabulary: Sequence[str]) -> Column:

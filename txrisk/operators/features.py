@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.clock import step_to_interval
 from txrisk.functions.numbers import finite
 from txrisk.functions.scores import has_label
-from txrisk.operators.activity import activity_after, hourly_totals, trailing_activity
+from txrisk.operators.activity import SUMMARY, activity_after, hourly_totals, trailing_activity
 from txrisk.operators.ordered import with_position
 from txrisk.schema import ACCOUNT, CATEGORY, LABEL, MODEL_INPUTS
 
@@ -79,7 +79,7 @@ def temporal_features(
 
 def point_in_time_features(history: DataFrame, incoming: DataFrame) -> DataFrame:
     """The model inputs that each incoming transaction would get if it alone joined the history."""
-    activity = activity_after(usable(history), usable(incoming), FRAME_WIDTHS)
+    activity = activity_after(hourly_totals(usable(history)), usable(incoming), FRAME_WIDTHS)
     return derive_inputs(activity, incoming.columns)
 
 
@@ -120,6 +120,27 @@ def account_state(transactions: DataFrame) -> DataFrame:
     )
 
 
+def features_from_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``point_in_time_features`` from ``account_state`` alone, without reading the history.
+
+    The state cannot answer for a transaction dated before its account's last hour. Such a
+    transaction is left out, and needs the history.
+    """
+    last_steps = state.select(ACCOUNT, "last_step")
+    answerable = usable(incoming).join(last_steps, ACCOUNT, "left")
+    answerable = answerable.where("last_step IS NULL OR step >= last_step").drop("last_step")
+    by_hour = "posexplode(arrays_zip(hourly_counts, hourly_sums, hourly_maxes)) AS (place, hour)"
+    hours = state.selectExpr("*", by_hour).selectExpr(
+        ACCOUNT,
+        f"bigint(last_step) - {LONGEST_FRAME - 1} + place AS step",
+        f"if(step = last_step, tx_total, 0) AS {SUMMARY.rows}",
+        f"hour.hourly_counts AS {SUMMARY.count}",
+        f"hour.hourly_sums AS {SUMMARY.sum}",
+        f"hour.hourly_maxes AS {SUMMARY.max}",
+    )
+    return derive_inputs(activity_after(hours, answerable, FRAME_WIDTHS), incoming.columns)
+
+
 def order_history(transactions: DataFrame) -> DataFrame:
     """The history sorted by account, hour and arrival, with each row's ``sort_position``."""
     seconds = step_to_interval().cast("bigint").alias("tx_seconds")

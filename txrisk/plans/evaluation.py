@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.jobs.training import write_report_text
-from txrisk.operators import calibration, classification, drift, ranking, segments
+from txrisk.operators import calibration, classification, drift, ranking, segments, splits
 from txrisk.plans.inputs import logged_scores
-from txrisk.session import scratch_folder
+from txrisk.schema import LABEL
+from txrisk.session import materialize, scratch_folder
 from txrisk.sources.tables import read_table, write_table
 
 _VERSION = ["model_version"]
@@ -78,6 +79,15 @@ def calibrate_scores_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.logistic_calibration(logged_scores(spark, data_dir))
 
 
+def compare_score_calibrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which calibration to use: both are fitted on 70% of the scores and judged on the rest."""
+    key = ["tx_id", *_VERSION]
+    rows = materialize(logged_scores(spark, data_dir).select(*key, "score", LABEL))
+    split = splits.stratified_split(rows, key, validation_percent=0)
+    fitting, held_out = splits.part(split, splits.TRAIN), splits.part(split, splits.TEST)
+    return calibration.compare_calibrations(fitting, held_out)
+
+
 def segment_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a model fails: quality by day, by type, and for new against returning accounts."""
     scores = read_table(spark, data_dir, "score_history")

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK
 from txrisk.jobs.features import build_features, refresh_features
 from txrisk.operators import features
-from txrisk.operators.arrival import late_row_skew
-from txrisk.operators.changes import latest_messages
+from txrisk.operators.changes import latest_messages, not_among
+from txrisk.operators.lateness import late_row_skew
 from txrisk.plans.inputs import history_features
 from txrisk.schema import FEATURE_COLUMNS
 from txrisk.session import scratch_folder
@@ -29,7 +29,7 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, output: str = "")
 def features_for_new_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the model inputs of the feed's new transactions in the history, as of their hour."""
     history = read_table(spark, data_dir, "account_txns")
-    new = latest_messages(read_table(spark, data_dir, "txn_feed")).join(history, "tx_id", "anti")
+    new = not_among(latest_messages(read_table(spark, data_dir, "txn_feed")), history)
     return features.point_in_time_features(history, new).select(*FEATURE_COLUMNS)
 
 
@@ -39,6 +39,14 @@ def account_state_snapshot(spark: SparkSession, data_dir: str, output: str = "")
     return write_table(state, f"{output or scratch_folder(spark, 'state')}/account_state")
 
 
+def features_from_account_state(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Work out the inputs of the feed's new transactions from the published account state."""
+    history = read_table(spark, data_dir, "account_txns")
+    new = not_among(latest_messages(read_table(spark, data_dir, "txn_feed")), history)
+    state = account_state_snapshot(spark, data_dir, output)
+    return features.features_from_state(state, new).select(*FEATURE_COLUMNS)
+
+
 def wide_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's activity over the trailing day and week, at each transaction."""
     history = read_table(spark, data_dir, "account_txns")

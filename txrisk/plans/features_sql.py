@@ -56,6 +56,11 @@ SELECT * EXCLUDE (is_fraud)
 FROM ({_FEATURES.format(rows=_PLACED.format(_NEW), history=PLACED_HISTORY, precede="true")})
 """
 
+FEATURES_FROM_STATE = f"""
+FROM ({NEW_TRANSACTION_FEATURES}) incoming
+WHERE NOT EXISTS (FROM account_txns WHERE name_orig = incoming.name_orig AND step > incoming.step)
+"""
+
 
 def _by_hour(aggregate: str) -> str:
     hours = (f"{aggregate}(amount) FILTER (step + {age} = last_step)" for age in range(5, -1, -1))

@@ -74,6 +74,14 @@ def shadow_compare_models(
     return comparison.shadow_compare(store.load(version), store.load(candidate), records)
 
 
+def late_row_decision_flips(
+    spark: SparkSession, data_dir: str, version: str = SERVING_VERSION
+) -> DataFrame:
+    """Per day, the alerts that late transactions cause a live scorer to miss or to raise."""
+    model = ModelStore(spark, data_dir).load(version)
+    return comparison.live_against_hindsight(model, read_table(spark, data_dir, "account_txns"))
+
+
 def replay_boosting_rounds(
     spark: SparkSession, data_dir: str, version: str = SERVING_VERSION
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Scoring with the stored models, stated in DuckDB SQL. Trees are walked by a recursive join."""
 
 from txrisk.plans.evaluation_sql import AUC, CONFUSION_COUNTS, LOSS, MIDRANK
-from txrisk.plans.features_sql import HISTORY_FEATURES, LABELLED_FEATURES
+from txrisk.plans.features_sql import FEATURES_ON_ARRIVAL, HISTORY_FEATURES, LABELLED_FEATURES
 from txrisk.plans.profiling_sql import DAY_NO
 from txrisk.plans.validation_sql import JUDGED_REQUESTS, KNOWN_TYPE, REQUEST_RECORDS, TYPED_RECORDS
 from txrisk.schema import NUMERIC_INPUTS
@@ -91,19 +91,33 @@ FROM model_artifacts LEFT JOIN (
 GROUP BY model_version
 """
 
-SHADOW_COMPARISON = f"""
-{WITH_SCORES.format(inputs=_READABLE_RECORDS, models="model_version IN ('0.1.0', '0.2.0')")}
-SELECT a.type,
+_AGREEMENT = """
     count(*) FILTER (a.score > 0.5 AND b.score > 0.5) AS both_flag,
-    count(*) FILTER (a.score > 0.5 AND b.score <= 0.5) AS only_current,
-    count(*) FILTER (a.score <= 0.5 AND b.score > 0.5) AS only_candidate,
+    count(*) FILTER (a.score > 0.5 AND b.score <= 0.5) AS only_{},
+    count(*) FILTER (a.score <= 0.5 AND b.score > 0.5) AS only_{},
     count(*) FILTER (a.score <= 0.5 AND b.score <= 0.5) AS neither_flags,
-    avg(abs(a.score - b.score)) AS mean_gap, max(abs(a.score - b.score)) AS max_gap
+    avg(abs(a.score - b.score)) AS mean_gap, max(abs(a.score - b.score)) AS max_gap"""
+
+SHADOW_COMPARISON = f"""
+{WITH_SCORES.format(inputs=_READABLE_RECORDS, models="model_version IN ('0.1.0', '0.2.0')")}
+SELECT a.type, {_AGREEMENT.format("current", "candidate")}
 FROM scored a JOIN scored b USING (record_id)
 WHERE a.model_version = '0.1.0' AND b.model_version = '0.2.0'
 GROUP BY a.type
 """
 
+_BOTH_VIEWS = f"""
+SELECT true AS live, * FROM ({FEATURES_ON_ARRIVAL})
+UNION ALL SELECT false, * FROM ({HISTORY_FEATURES})
+"""
+
+DECISION_FLIPS = f"""
+{WITH_SCORES.format(inputs=_BOTH_VIEWS, models=SERVING)}
+SELECT {DAY_NO} AS day_no, {_AGREEMENT.format("live", "hindsight")}
+FROM scored a JOIN scored b USING (tx_id, step) WHERE a.live AND NOT b.live
+GROUP BY day_no
+"""
+
 BOOSTING_CURVE = f"""
 {WITH_SCORES.format(inputs=LABELLED_FEATURES, models=SERVING)},
 staged AS (

@@ -1,4 +1,4 @@
-"""The Spark session, and where intermediate results live."""
+"""The Spark session, and the safe ways to store, broadcast and collect intermediate results."""
 
 import sys
 import tempfile
@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
@@ -79,6 +79,14 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return side.hint("broadcast" if size <= limit else "merge")
 
 
+def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that has to be small. More than ``limit`` is an error, never a cut."""
+    rows = df.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"More than {limit} {what}")
+    return rows
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Lost partitions are recomputed."""

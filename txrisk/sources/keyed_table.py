@@ -48,14 +48,12 @@ class KeyedTable:
             .option("basePath", f"{self.path}/changes")
             .parquet(*(self._folder("changes", version) for version in change_sets))
         )
-        null_safe = [rows[key].eqNullSafe(changes[key]) for key in self.keys]
-        untouched = rows.join(changes, null_safe if self.null_keys else list(self.keys), "anti")
-        if len(change_sets) > 1:
-            values = F.struct(*(name for name in changes.columns if name not in self.keys))
-            latest = changes.groupBy(*self.keys).agg(F.max_by(values, "version").alias("latest"))
-            changes = latest.select(*self.keys, "latest.*")
-        current = changes.where("NOT deleted").select(rows.columns)
-        return current.unionByName(untouched)
+        equals = "<=>" if self.null_keys else "="
+        same_key = " AND ".join(f"old.{key} {equals} new.{key}" for key in self.keys)
+        superseded = F.expr(f"{same_key} AND old.version < new.version")
+        written = changes.where("NOT deleted").union(rows.selectExpr("*", "false", "-1L"))
+        current = written.alias("old").join(changes.alias("new"), superseded, "anti")
+        return current.select(rows.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table."""
