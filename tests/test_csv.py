@@ -60,9 +60,9 @@ def test_bad_lines_are_quarantined_and_a_rerun_adds_nothing(spark, folder, outpu
     ]
 
 
-def test_an_export_restored_in_parts_reads_as_one(spark, odd, folder):
-    write_exports(read_table(spark, odd, "txn_csv_lines"), str(folder), lines_per_part=16)
-    assert len(list(folder.glob("file_id=10/*"))) == 6
+def test_an_export_restored_in_parts_reads_as_one(spark, odd, folder, small_pieces):
+    write_exports(read_table(spark, odd, "txn_csv_lines"), str(folder))
+    assert len(list(folder.glob("file_id=10/*"))) == 4
     parsed = parse_exports(read_text(spark, str(folder))).drop("line_text")
     assert_same_rows(parsed, run_sql(odd, PARSED_CSV_LINES))
 

@@ -21,7 +21,7 @@ from txrisk.operators.activity import (
 from txrisk.operators.features import FRAME_WIDTHS, LONGEST_FRAME, derive_inputs, usable
 from txrisk.operators.ordered import PIECE, Cuts, earlier_rows, find_cuts
 from txrisk.schema import ACCOUNT
-from txrisk.session import broadcast_if_small, materialize
+from txrisk.session import broadcast_if_small, materialize, shuffle_partitions
 
 _DIGIT_BITS = 3
 _FIRST_ID, _LAST_ID = -(2**63), 2**63 - 1
@@ -46,8 +46,7 @@ def features_on_arrival(transactions: DataFrame, earlier: DataFrame) -> DataFram
     entries = arrivals.unionByName(_inherited(arrivals, known, cuts), allowMissingColumns=True)
     # All windows below subdivide a piece, so this is their only shuffle. Naming the number of
     # partitions keeps them from being merged by their bytes, which understate the work.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entries = entries.repartition(partitions, ACCOUNT, PIECE)
+    entries = entries.repartition(shuffle_partitions(rows.sparkSession), ACCOUNT, PIECE)
 
     # Inherited totals have no id, so they come first and in the order of their hours.
     arrived = earlier_rows([ACCOUNT, PIECE], ["tx_id", "step"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_BYTES_SETTING = "spark.txrisk.broadcastBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -34,6 +35,29 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution will not be able to merge.
+
+    That is the session's setting, but one per core if a single machine has left it at Spark's 200.
+    """
+    if on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply, inside the block, those of ``settings`` that the session does not set itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors can reach: ``spark.checkpoint.dir``.
 
@@ -90,7 +114,9 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Lost partitions are recomputed."""
-    df.persist()
+    spark = df.sparkSession
+    with default_settings(spark, {SHUFFLE_PARTITIONS: shuffle_partitions(spark)}):
+        df.persist()
     try:
         yield df
     finally:

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.planning import once
 from txrisk.operators.csv_lines import LINE_KEY, accepted_lines, parse_lines, with_layout
+from txrisk.operators.ordered import piece_size
 from txrisk.session import broadcast_if_small, materialize
 
-LINES_PER_PART = 250_000
-
 _READ_OPTIONS = {"recursiveFileLookup": "true"}
 _LOCATED_LINES = (
     "value AS line_text",
@@ -57,13 +56,13 @@ def scan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_lines(parsed.withColumn("reject_reason", once(reason)))
 
 
-def write_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def write_exports(lines: DataFrame, folder: str) -> None:
     """Add to ``folder`` the exports that are archived line by line in a ``txn_csv_lines`` table.
 
     A long export is written as several headed parts, so that no task has to write it all. Lines
     that the archive lacks become blank lines, which keeps the numbers of the others.
     """
-    part = ["file_id", "lines_before"]
+    part, lines_per_part = ["file_id", "lines_before"], piece_size(lines, lines.count())
     data = lines.where("line_no > 1").withColumn(
         "lines_before", F.expr(f"(line_no - 2) DIV {lines_per_part} * {lines_per_part}")
     )

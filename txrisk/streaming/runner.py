@@ -1,14 +1,13 @@
 """Reading landing folders as streams, and running streaming jobs."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.schema import TABLES
-from txrisk.session import cached, on_one_machine
+from txrisk.session import SHUFFLE_PARTITIONS, cached, default_settings, shuffle_partitions
 from txrisk.sources.keyed_table import KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -64,12 +63,10 @@ class Stream:
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
         )
-        spark, defaults = self.rows.sparkSession, dict(STATE_DEFAULTS)
-        if on_one_machine(spark):
-            # State partitions are never merged, and Spark's 200 would each open a database.
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        spark = self.rows.sparkSession
+        defaults = STATE_DEFAULTS | {SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
         # A query copies the settings when it starts, so they need not outlast this call.
-        with _defaults(spark, defaults):
+        with default_settings(spark, defaults):
             return writer.start()
 
 
@@ -80,15 +77,3 @@ def keep_current(table: KeyedTable, aggregate: DataFrame, output: str) -> Stream
         table.upsert(changed, version=batch_id)
 
     return Stream(aggregate, process, output, "update")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
