@@ -34,23 +34,26 @@ def test_inserts_updates_and_deletes(table, rows):
     assert contents(table.read()) == {}
     table.replace(rows({"a": 1, "b": 2, None: 3}))
     table.upsert(rows({"c": 4, None: 5}), deleted=rows({"a": 0}))
+    earlier = table.read()
     table.upsert(rows({"a": 6}), deleted=rows({"c": 0}))
     assert contents(table.read()) == {"a": 6, "b": 2, None: 5}
-    assert contents(table.read(before=2)) == {"b": 2, "c": 4, None: 5}
+    assert contents(earlier) == {"b": 2, "c": 4, None: 5}
 
 
 def test_a_repeated_commit_is_not_applied_again(table, rows):
-    table.upsert(rows({"a": 1}), version=4)
-    table.upsert(rows({"a": 2}), version=4)
-    assert (table.version(), contents(table.read())) == (4, {"a": 1})
+    table.replace(rows({"a": 0}))
+    table.upsert(rows({"a": 1}), batch_id=0)
+    table.upsert(rows({"a": 2}), batch_id=0)
+    assert (table.version(), contents(table.read())) == (1, {"a": 1})
 
 
 def test_a_commit_that_was_stopped_is_invisible(table, rows, monkeypatch):
     table.replace(rows({"a": 1}))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "touch", interrupt)
-        table.upsert(rows({"a": 2}))
+        table.upsert(rows({"a": 2}), batch_id=0)
     assert contents(table.read()) == {"a": 1}
+    assert not table.has_batch(0)
     table.upsert(rows({"b": 3}))
     assert contents(table.read()) == {"a": 1, "b": 3}
 
@@ -58,9 +61,10 @@ def test_a_commit_that_was_stopped_is_invisible(table, rows, monkeypatch):
 def test_change_sets_are_folded_into_plain_parquet(spark, table, rows):
     table.replace(rows({}))
     for value in range(3):
-        table.upsert(rows({"a": value, str(value): value}))
+        table.upsert(rows({"a": value, str(value): value}), batch_id=value)
     assert all("/snapshots/" in path for path in table.read().inputFiles())
-    assert contents(table.read(before=3)) == {"a": 1, "0": 0, "1": 1}
+    assert contents(table.read()) == {"a": 2, "0": 0, "1": 1, "2": 2}
+    assert table.has_batch(2)
     table.upsert(rows({"a": 9}))
     assert contents(spark.read.parquet(table.compact())) == {"a": 9, "0": 0, "1": 1, "2": 2}
 

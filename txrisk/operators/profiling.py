@@ -160,6 +160,7 @@ def hot_accounts(transactions: DataFrame, one_in: int = 200) -> DataFrame:
     return (
         accounts.groupBy(F.when(F.col(ACCOUNT).isin(candidates), F.col(ACCOUNT)).alias(ACCOUNT))
         .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", F.expr("sum(estimated_rows) OVER ()"))
+        .agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("estimated_rows").alias("total"))
+        .selectExpr("inline(counts)", "total AS total_rows")
         .where(f"{ACCOUNT} IS NOT NULL AND estimated_rows * {one_in} >= total_rows")
     )

@@ -21,8 +21,8 @@ from txrisk.operators.copies import without_copies
 # Upper bounds, in milliseconds, of the duration histogram per handler and of the overall one.
 COARSE_BOUNDS_MS = (100, 500, 1000)
 FINE_BOUNDS_MS = (
-    *(10, 25, 50, 75, 100, 250, 500, 750),
-    *(1000, 1500, 2000, 2500, 3000, 3500, 4000, 4500, 5000, 7500, 10000, 30000, 60000),
+    10, 25, 50, 75, 100, 250, 500, 750, 1000, 1500, 2000,
+    2500, 3000, 3500, 4000, 4500, 5000, 7500, 10000, 30000, 60000,
 )
 
 SCRAPE_SECONDS = 15

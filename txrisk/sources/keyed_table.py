@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txrisk.sources import files
 from txrisk.sources.tables import empty_table
 
+_SNAPSHOTS, _CHANGES = "snapshots", "changes"
 _COMMITTED = "_COMMITTED"
 
 
@@ -31,22 +32,27 @@ class KeyedTable:
 
     def version(self) -> int:
         """The number of the last commit, or -1 if there has been none."""
-        return max([-1, *self._committed("snapshots"), *self._committed("changes")])
+        return max([-1, *self._marked(_SNAPSHOTS), *self._marked(_CHANGES)])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ahead of commit number ``before``."""
-        snapshot, change_sets = self._layers(before)
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether an ``upsert`` with this ``batch_id`` has been committed."""
+        kinds = (_SNAPSHOTS, _CHANGES)
+        return any(self._marked(kind, f"_BATCH_{batch_id}") & self._marked(kind) for kind in kinds)
+
+    def read(self) -> DataFrame:
+        """The current rows. Later commits do not affect the DataFrame that is returned."""
+        snapshot, change_sets = self._layers()
         if snapshot is None:
             rows = empty_table(self.spark, self.schema)
         else:
-            rows = self.spark.read.schema(self.schema).parquet(self._folder("snapshots", snapshot))
+            rows = self.spark.read.schema(self.schema).parquet(self._folder(_SNAPSHOTS, snapshot))
         if not change_sets:
             return rows
 
         changes = (
             self.spark.read.schema(f"{self.schema}, deleted boolean, version bigint")
-            .option("basePath", f"{self.path}/changes")
-            .parquet(*(self._folder("changes", version) for version in change_sets))
+            .option("basePath", f"{self.path}/{_CHANGES}")
+            .parquet(*(self._folder(_CHANGES, version) for version in change_sets))
         )
         equals = "<=>" if self.null_keys else "="
         same_key = " AND ".join(f"old.{key} {equals} new.{key}" for key in self.keys)
@@ -57,28 +63,27 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table."""
-        self._commit(rows, "snapshots", self.version() + 1)
+        self._commit(rows, _SNAPSHOTS, self.version() + 1)
 
     def upsert(
-        self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None
+        self, rows: DataFrame, deleted: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Commit new or changed ``rows``, and the removal of the keys in ``deleted``.
 
-        A key may occur once in the two together. Callers that may repeat a commit, such as
-        streams, give its ``version``; one that is already committed is not applied again.
+        A key may occur once in the two together. A stream gives its ``batch_id``, so that a batch
+        which it repeats is not applied again.
         """
-        current = self.version()
-        version = current + 1 if version is None else version
-        if version <= current:
+        if batch_id is not None and self.has_batch(batch_id):
             return
-        if current < 0:
-            self._commit(rows, "snapshots", version)
+        version = self.version() + 1
+        if version == 0:
+            self._commit(rows, _SNAPSHOTS, version, batch_id)
             return
         changes = rows.withColumn("deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes, "changes", version)
+        self._commit(changes, _CHANGES, version, batch_id)
         if len(self._layers()[1]) >= self.compact_every:
             self.compact()
 
@@ -87,25 +92,25 @@ class KeyedTable:
         snapshot, change_sets = self._layers()
         if change_sets:
             snapshot = change_sets[-1]
-            self._commit(self.read(), "snapshots", snapshot)
+            self._commit(self.read(), _SNAPSHOTS, snapshot)
         elif snapshot is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return self._folder("snapshots", snapshot)
+        return self._folder(_SNAPSHOTS, snapshot)
 
-    def _layers(self, before: int | None = None) -> tuple[int | None, list[int]]:
+    def _layers(self) -> tuple[int | None, list[int]]:
         """The newest snapshot, and the change sets that came after it."""
-        snapshot = max(self._committed("snapshots", before), default=None)
-        change_sets = self._committed("changes", before)
-        return snapshot, [v for v in change_sets if snapshot is None or v > snapshot]
+        snapshot = max(self._marked(_SNAPSHOTS), default=None)
+        return snapshot, sorted(v for v in self._marked(_CHANGES) if v > (snapshot or 0))
 
-    def _committed(self, kind: str, before: int | None = None) -> list[int]:
-        names = files.subfolders_with(self.spark, f"{self.path}/{kind}", _COMMITTED)
-        versions = sorted(int(name.removeprefix("version=")) for name in names)
-        return [version for version in versions if before is None or version < before]
+    def _marked(self, kind: str, marker: str = _COMMITTED) -> set[int]:
+        names = files.subfolders_with(self.spark, f"{self.path}/{kind}", marker)
+        return {int(name.removeprefix("version=")) for name in names}
 
-    def _commit(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _commit(self, rows: DataFrame, kind: str, version: int, batch: int | None = None) -> None:
         folder = self._folder(kind, version)
         rows.write.mode("overwrite").parquet(folder)
+        if batch is not None:
+            files.touch(self.spark, f"{folder}/_BATCH_{batch}")
         files.touch(self.spark, f"{folder}/{_COMMITTED}")
 
     def _folder(self, kind: str, version: int) -> str:

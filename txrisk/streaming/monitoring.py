@@ -62,11 +62,12 @@ def confusion_stream(
     def process(changed: DataFrame, batch_id: int) -> None:
         ids = broadcast_if_small(changed.select("tx_id"))
         with cached(_judge(changed, history.join(ids, "tx_id", "semi"))) as now:
-            before = judged.read(before=batch_id).join(ids, "tx_id", "semi")
+            before = judged.read().join(ids, "tx_id", "semi")
             moves = _one_per_cell(now, 1).unionByName(_one_per_cell(before, -1))
-            totals = counts.read(before=batch_id).unionByName(moves).groupBy(_DAY)
-            judged.upsert(now, version=batch_id)
-            counts.upsert(totals.agg(*(F.sum(c).alias(c) for c in _CELLS)), version=batch_id)
+            totals = counts.read().unionByName(moves).groupBy(_DAY)
+            # The counts go first, because they need the cells that the second commit replaces.
+            counts.upsert(totals.agg(*(F.sum(c).alias(c) for c in _CELLS)), batch_id=batch_id)
+            judged.upsert(now, batch_id=batch_id)
 
     return Stream(transactions, process, output, "update")
 

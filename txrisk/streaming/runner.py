@@ -33,8 +33,8 @@ class Stream:
     """A streaming job that is ready to run. Its progress is kept below ``output``.
 
     Spark hands a batch to ``process`` again, under the same number, if the job stopped before the
-    batch was recorded as done. So every ``process`` writes by batch number, and reads its own
-    tables as they were before that number. The batch is cached, and may be read many times.
+    batch was recorded as done. So every ``process`` writes by batch number, and a repeat either
+    replaces the first attempt or is skipped. The batch is cached, and may be read many times.
     """
 
     rows: DataFrame
@@ -74,6 +74,6 @@ def keep_current(table: KeyedTable, aggregate: DataFrame, output: str) -> Stream
     """A job that upserts into ``table`` the rows of a streaming aggregation as they change."""
 
     def process(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, version=batch_id)
+        table.upsert(changed, batch_id=batch_id)
 
     return Stream(aggregate, process, output, "update")

@@ -30,15 +30,16 @@ QUARANTINE_TABLE = (
 def feature_stream(transactions: DataFrame, output: str) -> Stream:
     """Keep ``feature_table`` equal to a batch build over everything received so far.
 
-    A late transaction takes its proper place, and the account's later rows are revised.
-    Transactions without an account or step are appended to ``quarantine``.
+    The stream can start from nothing or from a table of ``build_features``. Each ``tx_id`` must
+    come once. A late transaction takes its proper place, and the account's later rows are revised.
+    Transactions without an account or step are appended to ``stream_quarantine``.
     """
     table = feature_table(transactions.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        append_batch(unusable(batch), f"{output}/quarantine", batch_id)
-        stored = table.read(before=batch_id)
-        table.upsert(features_after_inserts(stored, batch), version=batch_id)
+        append_batch(unusable(batch), f"{output}/stream_quarantine", batch_id)
+        if not table.has_batch(batch_id):
+            table.upsert(features_after_inserts(table.read(), batch), batch_id=batch_id)
 
     return Stream(transactions.select("tx_id", *TRANSACTION_FIELDS), process, output)
 
