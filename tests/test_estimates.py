@@ -196,3 +196,20 @@ def test_calibration_improves_class_weighted_scores(spark):
     found = evaluation.compare_score_calibrations(spark, sample_data("sf0.01"))
     rows = found.where("held_out_rows > 500").collect()
     assert rows and all(max(r.isotonic_brier, r.logistic_brier) < r.raw_brier for r in rows)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        approx_feature_quantiles,
+        approx_active_accounts,
+        monitoring.approx_latency_percentiles,
+        evaluation.approx_roc_auc,
+        evaluation.auc_bootstrap_interval,
+        evaluation.calibrate_scores_isotonic,
+        evaluation.calibrate_scores_logistic,
+        evaluation.compare_score_calibrations,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, empty, query):
+    assert query(spark, empty).collect() == []

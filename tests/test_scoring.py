@@ -166,3 +166,8 @@ def test_permutation_importance_agrees_with_real_shuffles(spark, sample, model,
         assert (row["row_count"], row["baseline_loss"]) == (len(labels), pytest.approx(loss()))
         assert abs(row["shuffled_loss"] - np.mean(losses)) <= 4 * np.std(losses) + 1e-12
         assert row["feature"] not in unused or row["importance"] == 0
+
+
+def test_permutation_importance_without_rows_is_null(spark, empty, model):
+    found = permutation_importance(model, scorable_history(spark, empty, model))
+    assert found.collect() == [(name, 0, None, None, None) for name in MODEL_INPUTS]

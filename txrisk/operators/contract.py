@@ -103,9 +103,9 @@ class FeatureContract(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         given = f"_given.`{name}`"
         if name == CATEGORY:
             return ~self.knows(F.col(given))
-        nothing = "double('NaN')" if _is_numeric(dataset, name) else "''"
-        compared = given if _is_numeric(dataset, name) else f"string({given})"
-        return F.expr(f"`{name}` IS NULL AND {compared} <> {nothing}")
+        if _is_numeric(dataset, name):
+            return F.expr(f"abs(double({given})) = double('inf')")
+        return F.expr(f"`{name}` IS NULL AND string({given}) <> ''")
 
     def _complaint(self) -> Column:
         pairs = [(F.lit(n), F.col("_given")[n].cast("string")) for n in self.feature_names()]

@@ -159,11 +159,6 @@ def auc_interval(
     )
 
 
-def count_wins(frauds: np.ndarray, non_frauds: np.ndarray) -> float:
-    """Pairs in which the fraud scores higher, ties as half, from counts in rising score order."""
-    return float(np.sum(frauds * (np.cumsum(non_frauds) - non_frauds / 2)))
-
-
 def _resample(piece: pd.DataFrame, resamples: int, generator: np.random.Generator) -> pd.DataFrame:
     """Class counts and wins of one range of scores: as it is (resample 0) and in each resample."""
     counts = piece.sort_values("score")[list(CLASS_COUNTS)].to_numpy()
@@ -173,7 +168,8 @@ def _resample(piece: pd.DataFrame, resamples: int, generator: np.random.Generato
     rows = []
     for number in range(resamples + 1):
         frauds, non_frauds = (generator.poisson(runs) if number else runs).T
-        rows.append((number, frauds.sum(), non_frauds.sum(), count_wins(frauds, non_frauds)))
+        wins = np.sum(frauds * (np.cumsum(non_frauds) - non_frauds / 2))
+        rows.append((number, frauds.sum(), non_frauds.sum(), wins))
     return pd.DataFrame(rows, columns=["resample", *CLASS_COUNTS, "wins"])
 
 

@@ -57,12 +57,11 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = MODEL_INPUTS)
     """
     numbers = [name for name in features if name != CATEGORY]
     category = f"if(schema_of_variant(r.{CATEGORY}) = 'STRING', string(r.{CATEGORY}), null)"
-    values = ", ".join(
-        f"{category if name == CATEGORY else input_number_sql(f'r.`{name}`')} AS `{name}`"
-        for name in features
-    )
+    readings = {CATEGORY: category} | {name: input_number_sql(f"r.`{name}`") for name in numbers}
+    values = ", ".join(f"{readings[name]} AS `{name}`" for name in features)
     copied = ", ".join(f"v.`{name}` AS `{name}`" for name in features)
     faults = ", ".join(f"if(v.`{n}` IS NULL AND r.`{n}` <> '', '{n}', null)" for n in numbers)
+    # Each raw record ``r`` is read once, into ``v``, and the two are then compared.
     records = f"""zip_with(
         raw_records,
         transform(raw_records, r -> struct({values})),
