@@ -9,6 +9,7 @@ without one task doing all the work. A short text is a tree of one leaf.
 Tokenizers are the JSON files of the ``tokenizers`` library, which encodes leaves and windows.
 """
 
+import itertools
 import os
 import re
 import unicodedata
@@ -22,12 +23,13 @@ from tokenizers import Tokenizer
 
 from txrisk.functions.planning import once
 from txrisk.llm.columns import packed, text_bytes, text_or_empty, unpacked
-from txrisk.llm.tasks import Memo, per_row
+from txrisk.llm.tasks import per_row
 
 LEAF_CHARS = 16_384
 FIRST_WINDOW_CHARS = 64
 AGREEING_TOKENS = 8
 
+_CACHED_TOKENS = 3_000_000
 _ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -41,15 +43,19 @@ class Codec:
         self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
         special = self.tokenizer.get_added_tokens_decoder().values()
         self.first_window = max([FIRST_WINDOW_CHARS, *(2 * len(t.content) for t in special)])
-        self.words = Memo(lambda word: self._ids(word.decode()).tobytes())
+        self.words, self.cached_tokens = {}, 0
         self.by_word = self._encodes_words_alone()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a leaf or window."""
         if not self.by_word:
             return self._ids(text)
-        ids = b"".join(map(self.words.__getitem__, text.encode().split()))
-        return np.frombuffer(ids, self.id_type)
+        if self.cached_tokens > _CACHED_TOKENS:
+            self.words, self.cached_tokens = {}, 0
+        words = text.encode().split()
+        if unseen := set(words).difference(self.words):
+            self._cache(list(unseen))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.id_type)
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ``ids``, special tokens included."""
@@ -89,6 +95,15 @@ class Codec:
         middle = across[frayed_left : len(across) - frayed_right]
         return np.concatenate([kept_left, middle, right_ids[replaced_right:]])
 
+    def _cache(self, words: list[bytes]) -> None:
+        """Encode words in one call, which costs far less than a call for each."""
+        texts = [word.decode() for word in words]
+        encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, self.id_type).tobytes()
+        bounds = np.searchsorted(encoded.word_ids, range(len(words) + 1)) * self.id_type.itemsize
+        self.words.update(zip(words, (ids[a:b] for a, b in itertools.pairwise(bounds.tolist()))))
+        self.cached_tokens += len(encoded) + len(words)
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
 
