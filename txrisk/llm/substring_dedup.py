@@ -123,8 +123,9 @@ def _with_first_windows(docs: DataFrame, length: int, bucket_pieces: int) -> Dat
         if crowded is None:
             break
         buckets.append(pieces)
-        earliest = crowded.groupBy("data").agg(F.min(F.struct(*_DOCUMENT, "start")).alias("at"))
-        pieces = _stored_pieces(earliest.select("at.*", "data"), rows_of, length, anchor_length)
+        pieces = _stored_pieces(_earliest(crowded).drop("anchor"), rows_of, length, anchor_length)
+    else:
+        pieces = _earliest(pieces)
 
     dealt = union_all([*buckets, pieces]).repartition("anchor")
     dealt = dealt.sortWithinPartitions("anchor", *_DOCUMENT, "start")
@@ -173,6 +174,12 @@ def _stored_pieces(rows: DataFrame, stretches, length: int, anchor_length: int)
     return stored(map_batches(rows, with_bytes, schema), "pieces")
 
 
+def _earliest(pieces: DataFrame) -> DataFrame:
+    """The first of all pieces with the same bytes. Copies are dropped before they are shuffled."""
+    first = F.min(F.struct(*_DOCUMENT, "start")).alias("first")
+    return pieces.groupBy("anchor", "data").agg(first).select("anchor", "first.*", "data")
+
+
 def _with_runs(documents: DataFrame, window_runs: DataFrame) -> DataFrame:
     """Add each document's runs as ``firsts``: sorted, with the start in the upper 32 bits."""
     run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows")
