@@ -119,8 +119,7 @@ def train_toxicity_model(
 
     sample = spread(sample)
     learned = _toxic_terms(sample, max_terms)
-    given = {_whole(_plain(word)[0]): _GIVEN for word in insults}
-    given |= {_whole(word): _ADDRESS for word in SECOND_PERSON}
+    given = given_lexicon(insults)
     lexicons = {without: _lexicon(given, learned, without) for without in (None, 0, 1)}
     lexicons = docs.sparkSession.sparkContext.broadcast(lexicons)
 
@@ -137,6 +136,12 @@ def train_toxicity_model(
     return ToxicityModel(prior, lexicons, trees, calibration)
 
 
+def given_lexicon(insults: Iterable[str]) -> dict[str, int]:
+    """The marks of the words that are known without training: insults and forms of address."""
+    addresses = {_whole(word): _ADDRESS for word in SECOND_PERSON}
+    return {_whole(_plain(word)[0]): _GIVEN for word in insults} | addresses
+
+
 def features_of(text: bytes, marks_of: Mapping[bytes, int]) -> list[float]:
     """The ``FEATURES`` of a text, given what ``word_marks`` says of each word."""
     words = text.split()
