@@ -35,6 +35,12 @@ OUTCOMES = {
         body(RECORD | {"amount": ""}),
         body(RECORD | {"is_returning_user": True}),
         with_text('"amount": "x", "amount": 1'),
+        with_text('"amount": NaN, "extra": [Infinity, "+Inf", "INF"]'),
+        with_text('"type": {"a": 1, "a": 2}, "type": "DEBIT"'),
+        with_text(f'"memo": {json.dumps("a quoted \" and a \\" * 50_000)}'),
+        *(json.dumps({"seal": extra, "records": [RECORD]}) for extra in ("abc", True, 1.5)),
+        json.dumps({"~records": 5, "corrupt": 1, "parts": [], "records": [RECORD]}),
+        *(f'{{"records": {first}, {body(RECORD)[1:]}' for first in ("5", "[5]", '{"a": [1]}')),
         with_text('"extra": {"a": 1, "a": [null]}'),
         body(RECORD).replace('"type"', f'"\\u{ord("t"):04x}ype"'),
     ],
@@ -56,7 +62,13 @@ OUTCOMES = {
         json.dumps({"records": RECORD}),
         json.dumps({"records": json.dumps([RECORD])}),
         json.dumps({"Records": [RECORD]}),
-        with_text('"amount": NaN'),
+        with_text('"amount": -NaN'),
+        with_text('"amount": +Infinity'),
+        with_text('"extra": -INF'),
+        body(RECORD)[:-1] + ', "records": 5}',
+        body(RECORD)[:-1] + f', "records": {json.dumps(json.dumps([RECORD]))}}}',
+        '{}], "parts": [{}, ' + body(RECORD),
+        '"' + '\\"' * 200_000,
         with_text('"amount": 007'),
     ],
     "empty": [body()],
@@ -66,11 +78,17 @@ OUTCOMES = {
         body(RECORD | {"type": None}),
         body(RECORD | {"type": ["TRANSFER"]}),
         body(RECORD, without("type")),
+        body(RECORD | {"type": "~TRANSFER"}),
+        with_text('"type": {"a": 1, "a": 2}'),
+        with_text('"type": NaN'),
     ],
     "not_numeric": [
         body(RECORD, RECORD | {"amount": "abc"}),
         body(RECORD | {"amount": [1]}),
         with_text('"amount": 1e999'),
+        with_text('"amount": "NaN"'),
+        with_text('"amount": Infinity'),
+        with_text('"amount": -Infinity'),
     ],
 }
 
@@ -111,7 +129,8 @@ def test_key_order_extra_keys_and_quotes_do_not_change_a_score(spark, model):
 def test_answering_needs_no_shuffle_and_parses_no_body_needlessly(spark, model):
     plan = physical_plan(model.answer(requests(spark, body(RECORD))).where("status_code = 200"))
     assert "Exchange" not in plan
-    assert plan.count("from_json") <= 2
+    # Once each for the envelope, the records and, only where a value is missing, their keys.
+    assert plan.count("from_json") <= 3
 
 
 def test_responses_are_json_lines_without_null_fields(spark, sample, output):

@@ -1,42 +1,85 @@
-"""Reading a request body of the form ``{"records": [{...}, ...]}``."""
+"""Reading a request body of the form ``{"records": [{...}, ...]}``.
+
+Spark can read any JSON value as text, which is the one type that never fails on a value that a
+repeated key later overrides. But text does not tell the string "5" from the number 5, or a list
+from a string that spells one. So every string, keys included, first gets a mark as its first
+character.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txrisk.schema import CATEGORY
+_MARK = "~"
+# Possessive, and content with a missing last quote, so that no body makes it backtrack.
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# Spellings of infinity that Spark's parser would take and the service's would not.
+_OTHER_INFINITIES = r"INF|\+Inf"
+
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+def listed_records(body: str, non_finite: bool = True) -> Column:
+    """The marked text of the list ``records``; null unless the body is a JSON object with one.
+
+    ``non_finite`` allows the bare words NaN, Infinity and -Infinity, which strict JSON does not.
+    """
+    marked = F.regexp_replace(body, _STRING, f'"{_MARK}$1')
+    # The parser ignores whatever follows the first JSON value. So the body goes into a list between
+    # two seals that it cannot forge, which are found in their places only if it is one whole value.
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit(f'{{"{_MARK}records":'), seal, F.lit("}"))
+    wrapped = F.concat(F.lit('{"parts":['), F.concat_ws(",", sealed, marked, sealed), F.lit("]}"))
+    misspelt = F.rlike(body, F.lit(_OTHER_INFINITIES))
+    misspelt &= F.regexp_replace(body, _STRING, "").rlike(_OTHER_INFINITIES)
 
+    def list_if_whole(parsed: Column) -> Column:
+        first, listed, last = (F.get(parsed["parts"], n)[f"{_MARK}records"] for n in range(3))
+        whole = parsed["corrupt"].isNull() & (first == last) & (first == seal) & ~misspelt
+        return F.when(whole & listed.startswith("["), listed)
 
-def parse_records(body: str, features: Sequence[str]) -> Column:
-    """The records of a body, or null if it is malformed.
+    schema = f"parts array<struct<`{_MARK}records`: string>>"
+    return _parse(wrapped, schema, non_finite, list_if_whole)
 
-    Each record is a struct of ``features``. The category is a variant, so that the string "5" can
-    be told from the number 5, and the others are text.
+
+def parse_records(listed: str, features: Sequence[str]) -> Column:
+    """The records of ``listed_records``, or null if one is not an object.
+
+    Each is a struct of ``features`` in marked text, for ``string_sql`` and ``value_sql``.
     """
-    fields = ", ".join(f"`{n}`: {'variant' if n == CATEGORY else 'string'}" for n in features)
-    schema = f"parts array<struct<records: array<struct<{fields}>>, seal: bigint>>, corrupt string"
-    # The parser ignores whatever follows the first JSON value. So the body goes into a list, ahead
-    # of a seal that is read as the second entry only if the body is exactly one value.
-    seal = F.xxhash64(body)
-    sealed = F.concat(F.lit('{"parts":['), body, F.lit(',{"seal":'), seal, F.lit("}]}"))
 
     def records_if_whole(parsed: Column) -> Column:
-        records = F.get(parsed["parts"], 0)["records"]
-        whole = parsed["corrupt"].isNull() & (F.get(parsed["parts"], 1)["seal"] == seal)
-        return F.when(whole & F.forall(records, F.isnotnull), records)
+        whole = parsed["corrupt"].isNull() & F.forall(parsed["records"], F.isnotnull)
+        return F.when(whole, parsed["records"])
+
+    def records_type(mark: str) -> str:
+        return f"array<struct<{', '.join(f'`{mark}{name}`: string' for name in features)}>>"
+
+    wrapped = F.concat(F.lit('{"records":'), listed, F.lit("}"))
+    records = _parse(wrapped, f"records {records_type(_MARK)}", True, records_if_whole)
+    return records.cast(records_type(""))
+
+
+def record_keys(listed: str) -> Column:
+    """For each record of ``listed_records``, the keys it has, as written and in that order."""
+    records = F.from_json(listed, "array<map<string, string>>")
+    return F.transform(records, lambda r: F.transform(F.map_keys(r), lambda k: F.substr(k, F.lit(2))))
+
+
+def string_sql(marked: str) -> str:
+    """SQL for the string that a marked value is; null if it is of another type."""
+    return f"if(startswith({marked}, '{_MARK}'), substr({marked}, 2), null)"
+
 
-    parsed = F.array(F.from_json(sealed, schema, _STRICT_JSON))
-    return F.transform(parsed, records_if_whole)[0]
+def value_sql(marked: str) -> str:
+    """SQL for the text of a marked value, quoted or not. A bare NaN is missing, like null."""
+    return f"coalesce({string_sql(marked)}, if({marked} <> 'NaN', {marked}, null))"
 
 
-def record_keys(body: str) -> Column:
-    """For each record of a well-formed body, the keys it has, as written and in that order."""
-    records = F.from_json(body, "records array<map<string, string>>")["records"]
-    return F.transform(records, F.map_keys)
+def _parse(text: Column, schema: str, non_finite: bool, then) -> Column:
+    """Parse ``text`` once, with any fault reported in the field ``corrupt``, and apply ``then``."""
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": str(non_finite).lower(),
+        "columnNameOfCorruptRecord": "corrupt",
+    }
+    return F.transform(F.array(F.from_json(text, f"{schema}, corrupt string", options)), then)[0]

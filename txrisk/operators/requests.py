@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import input_number_sql
 from txrisk.functions.planning import constant_array, once
-from txrisk.functions.request_json import parse_records, record_keys
+from txrisk.functions.request_json import (
+    listed_records,
+    parse_records,
+    record_keys,
+    string_sql,
+    value_sql,
+)
 from txrisk.operators.contract import NOT_NUMERIC, UNKNOWN_CATEGORY, FeatureContract
-from txrisk.operators.copies import without_copies
 from txrisk.schema import CATEGORY, MODEL_INPUTS, column_names
 
+ROUTE = "/predict"
+
 OK = "ok"
 MALFORMED = "malformed"
 EMPTY = "empty"
@@ -38,6 +45,7 @@ REJECTIONS_TABLE = (
     "status_code int, outcome string, record_count int, detail string"
 )
 
+_RESPONSE_FIELDS = ("predictions", "probabilities", "model_version", "inference_ms")
 _DETAIL = (
     "struct<message: string, missing_features: array<string>, expected_features: array<string>, "
     "received_columns: array<string>, unknown_types: array<string>, allowed_types: array<string>, "
@@ -47,17 +55,22 @@ _DETAIL = (
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Each ``request_id`` once. On a stream, however long after the first a copy arrives."""
-    return without_copies(requests, "request_id")
+    return requests.dropDuplicates(["request_id"])
 
 
-def parse_requests(requests: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+def parse_requests(
+    requests: DataFrame, features: Sequence[str] = MODEL_INPUTS, non_finite: bool = True
+) -> DataFrame:
     """Add ``records``, the typed records of ``body`` in order, or null if it is malformed.
 
-    A record has a field per feature, and ``unreadable``: the features that were not numbers.
+    A record has a field per feature, and ``unreadable``: the features that were not numbers. With
+    ``non_finite``, a bare NaN is a missing value and a bare Infinity an unreadable one; without
+    it, both make the body malformed.
     """
     numbers = [name for name in features if name != CATEGORY]
-    category = f"if(schema_of_variant(r.{CATEGORY}) = 'STRING', string(r.{CATEGORY}), null)"
-    readings = {CATEGORY: category} | {name: input_number_sql(f"r.`{name}`") for name in numbers}
+    plain = {name: value_sql for name in numbers} | {CATEGORY: string_sql}
+    texts = ", ".join(f"{plain[name](f'r.`{name}`')} AS `{name}`" for name in features)
+    readings = {CATEGORY: f"r.{CATEGORY}"} | {n: input_number_sql(f"r.`{n}`") for n in numbers}
     values = ", ".join(f"{readings[name]} AS `{name}`" for name in features)
     copied = ", ".join(f"v.`{name}` AS `{name}`" for name in features)
     faults = ", ".join(f"if(v.`{n}` IS NULL AND r.`{n}` <> '', '{n}', null)" for n in numbers)
@@ -66,17 +79,22 @@ def parse_requests(requests: DataFrame, features: Sequence[str] = MODEL_INPUTS)
         raw_records,
         transform(raw_records, r -> struct({values})),
         (r, v) -> struct({copied}, array_compact(array({faults})) AS unreadable))"""
-    parsed = requests.withColumn("raw_records", once(parse_records("body", features)))
-    return parsed.withColumn("records", once(F.expr(records))).drop("raw_records")
+    return (
+        requests.withColumn("listed", once(listed_records("body", non_finite)))
+        .withColumn("marked", parse_records("listed", features))
+        .withColumn("raw_records", once(F.expr(f"transform(marked, r -> struct({texts}))")))
+        .withColumn("records", once(F.expr(records)))
+        .drop("marked", "raw_records")
+    )
 
 
 def request_records(requests: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """One typed row per record of each well-formed request, with the keys that no model reads."""
+    """One typed row per record of each request in strict JSON, with the keys that no model reads."""
     known = constant_array(features, "string")
-    extras = F.transform(record_keys("body"), lambda k: F.sort_array(F.array_except(k, known)))
+    extras = F.transform(record_keys("listed"), lambda k: F.sort_array(F.array_except(k, known)))
     records = F.posexplode(F.arrays_zip("records", "extra_keys")).alias("record_no", "record")
     return (
-        parse_requests(requests, features)
+        parse_requests(requests, features, non_finite=False)
         .where("records IS NOT NULL")
         .select("request_id", "records", extras.alias("extra_keys"))
         .select("request_id", records)
@@ -140,8 +158,33 @@ def missing_feature_errors(routed: DataFrame) -> DataFrame:
 
 def assemble_responses(answers: DataFrame) -> DataFrame:
     """The response to each accepted request of ``FraudModel.answer``."""
-    fields = ("predictions", "probabilities", "model_version", "inference_ms")
-    return answers.where(is_accepted()).select("request_id", *fields)
+    return answers.where(is_accepted()).select("request_id", *_RESPONSE_FIELDS)
+
+
+def access_log(answers: DataFrame, pod: str) -> DataFrame:
+    """A row in the shape of ``request_log`` for each answer that has a ``duration_ms``.
+
+    The request's id, caller, outcome and numbers of records follow.
+    """
+    reply = F.when(is_accepted(), F.to_json(F.struct(*_RESPONSE_FIELDS))).otherwise(F.to_json("detail"))
+    return answers.withColumns({"pod": F.lit(pod), "reply": reply}).selectExpr(
+        "request_id AS log_id",
+        "received_at AS logged_at",
+        "pod",
+        "'POST' AS http_method",
+        f"'{ROUTE}' || coalesce('?return_proba=' || string(return_proba), '') AS url",
+        f"'{ROUTE}' AS route",
+        "status_code",
+        "duration_ms",
+        "bigint(octet_length(body)) AS request_bytes",
+        "bigint(octet_length(reply)) AS response_bytes",
+        "request_id",
+        "caller",
+        "outcome",
+        "record_count",
+        "coalesce(array_size(predictions), 0) AS scored_records",
+        "coalesce(array_size(array_remove(predictions, 0)), 0) AS flagged_records",
+    )
 
 
 def scored_records(answers: DataFrame, with_inputs: bool = False) -> DataFrame:
@@ -166,7 +209,7 @@ def _with_missing_features(parsed: DataFrame, contract: FeatureContract) -> Data
     features = contract.feature_names()
     has_gap = " OR ".join(f"get(records, 0).`{name}` IS NULL" for name in features)
     expected = constant_array(features, "string")
-    received = F.array_distinct(F.flatten(record_keys("body")))
+    received = F.array_distinct(F.flatten(record_keys("listed")))
     return parsed.withColumn(
         "received_columns", F.when(F.expr(f"size(records) > 0 AND ({has_gap})"), received)
     ).withColumn("missing_features", F.array_except(expected, "received_columns"))

@@ -16,7 +16,6 @@ from txrisk.functions.clock import (
     interval_time,
     utc_date,
 )
-from txrisk.operators.copies import without_copies
 
 # Upper bounds, in milliseconds, of the duration histogram per handler and of the overall one.
 COARSE_BOUNDS_MS = (100, 500, 1000)
@@ -46,16 +45,22 @@ _MEASURED = ("duration_ms", "request_bytes", "response_bytes")
 
 def logged_requests(log: DataFrame, *columns: str) -> DataFrame:
     """Each logged request once, with only the ``columns`` asked for, to keep the shuffle narrow."""
-    requests = log.selectExpr("log_id", *(f"{_LOG_COLUMNS[name]} AS {name}" for name in columns))
+    requests = log.selectExpr("log_id", *(f"{_LOG_COLUMNS.get(n, n)} AS {n}" for n in columns))
     # A stream should remember ids alone; a batch is faster when it groups by every column.
-    return without_copies(requests, "log_id") if log.isStreaming else requests.distinct()
+    return requests.dropDuplicates(["log_id"]) if log.isStreaming else requests.distinct()
 
 
-def interval_metrics(log: DataFrame, seconds: int = RATE_SECONDS) -> DataFrame:
-    """Counts, sizes and the coarse histogram per interval and series, on a table or a stream."""
-    requests = logged_requests(log, "logged_at", *SERIES_LABELS, *_MEASURED)
+def interval_metrics(
+    log: DataFrame, seconds: int = RATE_SECONDS, counters: Sequence[str] = ()
+) -> DataFrame:
+    """Counts, sizes and the coarse histogram per interval and series, on a table or a stream.
+
+    ``counters`` are further columns of the log to add up.
+    """
+    requests = logged_requests(log, "logged_at", *SERIES_LABELS, *_MEASURED, *counters)
     start = interval_start("logged_at", seconds).alias("window_start")
-    return requests.groupBy(start, *SERIES_LABELS).agg(*_measures(COARSE_BOUNDS_MS))
+    totals = (F.sum(name).alias(name) for name in counters)
+    return requests.groupBy(start, *SERIES_LABELS).agg(*_measures(COARSE_BOUNDS_MS), *totals)
 
 
 def metric_series(log: DataFrame) -> DataFrame:
@@ -186,14 +191,26 @@ def latency_percentiles(log: DataFrame, accuracy: int = 2_000) -> DataFrame:
     )
 
 
-def error_alerts(log: DataFrame, error_percent: int = 5, min_intervals: int = 2) -> DataFrame:
+def error_alerts(log: DataFrame) -> DataFrame:
     """Unbroken runs of five-minute intervals in which too many of a handler's requests failed."""
-    place = F.row_number().over(Window.partitionBy("handler").orderBy("interval_no"))
+    return alerts_of(interval_errors(log).where("is_bad"))
+
+
+def interval_errors(log: DataFrame, error_percent: int = 5) -> DataFrame:
+    """The ``requests`` and ``errors`` of each handler and interval, on a table or a stream."""
     return (
         logged_requests(log, "logged_at", "handler", "is_error")
         .groupBy("handler", interval_number("logged_at", RATE_SECONDS).alias("interval_no"))
         .agg(F.count("*").alias("requests"), F.count_if("is_error").alias("errors"))
-        .where(f"100 * errors > {error_percent} * requests")
+        .withColumn("is_bad", F.expr(f"100 * errors > {error_percent} * requests"))
+    )
+
+
+def alerts_of(bad_intervals: DataFrame, min_intervals: int = 2) -> DataFrame:
+    """One alert for each long enough run among the bad rows of ``interval_errors``."""
+    place = F.row_number().over(Window.partitionBy("handler").orderBy("interval_no"))
+    return (
+        bad_intervals
         # Along a run, an interval's number and its place among the bad intervals rise together.
         .withColumn("run", F.col("interval_no") - place)
         .groupBy("handler", "run")

@@ -27,12 +27,15 @@ SELECT *, CASE WHEN json_type(valid, '$.records') = 'ARRAY'
 FROM documents
 """
 
+# The text of a record's value. A bare NaN is missing.
+_TEXT = """nullif(record ->> '{0}', if(json_type(record, '$.{0}') = 'DOUBLE', 'NaN', NULL))"""
+
 REQUEST_RECORDS = f"""
 SELECT {_TYPED}
 FROM (
     SELECT request_id, record_no, json_keys(record) AS keys,
         if(json_type(record, '$.type') = 'VARCHAR', record ->> 'type', NULL) AS type,
-        {", ".join(f"record ->> '{name}' AS {name}" for name in NUMERIC_INPUTS)}
+        {", ".join(f"{_TEXT.format(name)} AS {name}" for name in NUMERIC_INPUTS)}
     FROM (
         SELECT request_id, unnest(records) AS record, unnest(range(len(records)))::INT AS record_no
         FROM ({PARSED_REQUESTS})
