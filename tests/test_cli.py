@@ -31,6 +31,14 @@ def test_train_describe_and_score(spark, sample, output, monkeypatch, capsys):
     assert spark.read.parquet(f"{output}/scores").first().model_version == "7"
 
 
+@pytest.mark.parametrize("switches", [[], ["--no-return-proba"]])
+def test_probabilities_can_be_left_out(spark, sample, output, switches):
+    cli.main(["score-table", table_path(sample, "batch_records"), sample, output, *switches])
+    cli.main(["score-csv", csv_folder(spark, sample), sample, f"{output}/csv", *switches])
+    for table in ("scores", "csv/decisions"):
+        assert ("probability" in spark.read.parquet(f"{output}/{table}").columns) == (not switches)
+
+
 def test_backfill_takes_a_range_of_days(spark, sample, output):
     history = table_path(sample, "account_txns")
     cli.main(["backfill", history, sample, "0.0.9", output, "--first-day", "4", "--last-day", "5"])

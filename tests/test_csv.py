@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, run_sql
 from txrisk.jobs.ingest import ingest_csv
+from txrisk.jobs.scoring import score_exports
 from txrisk.plans.ingest_sql import PARSED_CSV_LINES
+from txrisk.sources import csv_exports
 from txrisk.sources.csv_exports import parse_exports, read_text, scan_transactions, write_exports
 from txrisk.sources.tables import read_table
 from txrisk.streaming import csv_files
@@ -60,6 +62,25 @@ def test_bad_lines_are_quarantined_and_a_rerun_adds_nothing(spark, folder, outpu
     ]
 
 
+def test_the_text_of_good_lines_is_never_copied(spark, folder, monkeypatch):
+    copied = []
+    monkeypatch.setattr(csv_exports, "materialize", lambda df: copied.extend(df.collect()) or df)
+    (folder / "a.csv").write_text(f"{HEADER},memo\n1,DEBIT,1,C77,0,a long story\n")
+    assert parse_exports(read_text(spark, str(folder))).count() == 1
+    assert "C77" in repr(copied) and "story" not in repr(copied) and "a.csv" not in repr(copied)
+
+
+def test_scoring_needs_no_label_and_keeps_the_text_of_unknown_types(spark, sample, folder, output):
+    (folder / "a.csv").write_text("nameOrig,amount,type,step\nC1,5,GIFT,1\nC1,5,DEBIT,x\n")
+    (folder / "b.csv").write_text(f"{HEADER}\n1,DEBIT,,C1,maybe\n")
+    decisions, quarantine = score_exports(spark, str(folder), sample, output, "0.1.0")
+    assert decisions.select("file_id", "line_no", "model_version").collect() == [(2, 2, "0.1.0")]
+    assert sorted(quarantine.collect()) == [
+        (1, 2, "C1,5,GIFT,1", "unknown_category"),
+        (1, 3, "C1,5,DEBIT,x", "bad_value"),
+    ]
+
+
 def test_an_export_restored_in_parts_reads_as_one(spark, odd, folder, small_pieces):
     write_exports(read_table(spark, odd, "txn_csv_lines"), str(folder))
     assert len(list(folder.glob("file_id=10/*"))) == 4

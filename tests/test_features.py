@@ -7,18 +7,19 @@ import pytest
 from hypothesis import HealthCheck, Phase, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
-from txrisk.jobs.features import build_features, feature_table, refresh_features
+from txrisk.jobs.features import build_features, feature_table, refresh_features, revise_features
 from txrisk.operators import features
 from txrisk.operators.activity import hourly_totals
 from txrisk.operators.arrival import features_on_arrival
 from txrisk.operators.ordered import PIECE_ROWS_SETTING
 from txrisk.plans.features import order_account_history
 from txrisk.schema import NUMERIC_INPUTS
-from txrisk.sources.keyed_table import KeyedTable
+from txrisk.sources.keyed_table import PARTITION_ROWS_SETTING, commit
 from txrisk.sources.tables import read_table
 
 # tx_id, step, account, amount; then the 2h and 6h counts, 2h maximum and mean, 6h sum, hours since
@@ -188,12 +189,54 @@ def test_a_refresh_rewrites_only_the_rows_that_a_change_reaches(spark, output):
     feed = [transaction(11, 3, "A", 5.0, feed_id=1), transaction(10, None, "C", 5.0, feed_id=2)]
     refreshed = refresh_features(frame(spark, "txn_feed", feed), output)
 
-    written = spark.read.parquet(f"{output}/features/changes").select("tx_id", "deleted")
+    (layer,) = Path(output).glob(f"features/{feature_table(spark, output).version()}-*")
+    written = spark.read.parquet(str(layer)).selectExpr("tx_id", "deleted IS TRUE")
     assert sorted(written.collect()) == [(5, False), (6, False), (10, True), (11, False)]
     assert refreshed.where("tx_id = 6").first().tx_count_so_far == 5
     assert spark.read.parquet(f"{output}/feed_quarantine").first().tx_id == 10
 
 
+def test_a_small_refresh_opens_only_the_partitions_it_reaches(spark, output, settings, monkeypatch):
+    history = [transaction(n, n, "idle" if n < 3 else f"C{n % 2}", 1.0) for n in range(60)]
+    with settings({PARTITION_ROWS_SETTING: 16}):
+        build_features(frame(spark, "account_txns", history), output)
+    first = [transaction(60, 60, "C0", 2.0, feed_id=1)]
+    refresh_features(frame(spark, "txn_feed", first), output)
+    stored = set(Path(output).glob("features/*/part=*"))
+    assert {folder.name for folder in stored} == {f"part={n}" for n in range(4)}
+
+    read, opened = DataFrameReader.parquet, []
+
+    def watch(reader, *paths):
+        opened.extend(Path(path).name for path in paths if Path(path) in stored)
+        return read(reader, *paths)
+
+    second = [transaction(61, 58, "C1", 3.0, feed_id=2), transaction(62, 62, "idle", 4.0, feed_id=3)]
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", watch)
+        commit(*revise_features(frame(spark, "txn_feed", second), output))
+
+    written = set(Path(output).glob("features/*/part=*")) - stored
+    assert set(opened) == {folder.name for folder in written} == {"part=3"}
+    refreshed = feature_table(spark, output).read()
+    rebuilt = features.temporal_features(frame(spark, "account_txns", history + first + second))
+    assert_same_rows(refreshed, rebuilt.select(refreshed.columns))
+
+
+def test_the_account_state_says_which_transactions_it_cannot_answer(spark):
+    history = frame(spark, "account_txns", [transaction(1, 5, "A", 10.0), transaction(2, 9, "A", 30.0)])
+    incoming = [transaction(3, 9, "A", 2.0), transaction(4, 8, "A", 0.0), transaction(5, 1, "B", 7.0)]
+    found = features.features_from_state(
+        features.account_state(history), frame(spark, "account_txns", incoming)
+    )
+    shown = ["tx_id", "amount", "tx_sum_amt_6h", "tx_count_so_far", "reject_reason"]
+    assert sorted(found.select(shown).collect()) == [
+        (3, 2.0, 42.0, 2, None),
+        (4, 0.0, None, None, "before_account_state"),
+        (5, 7.0, 7.0, 0, None),
+    ]
+
+
 def test_refreshes_may_come_in_any_order_stop_halfway_and_repeat(spark, odd, tmp_path, monkeypatch):
     history, feed = read_table(spark, odd, "account_txns"), read_table(spark, odd, "txn_feed")
     at_once, in_parts = str(tmp_path / "at_once"), str(tmp_path / "in_parts")
@@ -201,14 +244,11 @@ def test_refreshes_may_come_in_any_order_stop_halfway_and_repeat(spark, odd, tmp
         build_features(history, folder)
     expected = rows_of(refresh_features(feed, at_once))
 
-    upsert = KeyedTable.upsert
-
-    def stop_after_the_features(table, *args, **kwargs):
-        upsert(table, *args, **kwargs)
+    def stop_before_the_commit(*staged):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "upsert", stop_after_the_features)
+        patch.setattr("txrisk.jobs.features.commit", stop_before_the_commit)
         refresh_features(feed.where("feed_id >= 70"), in_parts)
     refresh_features(feed.where("feed_id >= 70"), in_parts)
     refresh_features(feed.where("feed_id < 70"), in_parts)

@@ -1,10 +1,12 @@
+from dataclasses import replace
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
 from txrisk.jobs.ingest import merge_feed, transaction_table
 from txrisk.plans.ingest_sql import MERGED_TRANSACTIONS
 from txrisk.sources import files
-from txrisk.sources.keyed_table import KeyedTable
+from txrisk.sources.keyed_table import KeyedTable, commit
 from txrisk.sources.tables import read_table, small_table
 
 SCHEMA = "name string, value int"
@@ -12,7 +14,7 @@ SCHEMA = "name string, value int"
 
 @pytest.fixture
 def table(spark, output):
-    return KeyedTable(spark, output, SCHEMA, ["name"], null_keys=True, compact_every=3)
+    return KeyedTable(spark, output, "values", SCHEMA, ["name"], null_keys=True, max_layers=4)
 
 
 @pytest.fixture
@@ -50,7 +52,7 @@ def test_a_repeated_commit_is_not_applied_again(table, rows):
 def test_a_commit_that_was_stopped_is_invisible(table, rows, monkeypatch):
     table.replace(rows({"a": 1}))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "touch", interrupt)
+        patch.setattr(files, "publish", interrupt)
         table.upsert(rows({"a": 2}), batch_id=0)
     assert contents(table.read()) == {"a": 1}
     assert not table.has_batch(0)
@@ -58,15 +60,36 @@ def test_a_commit_that_was_stopped_is_invisible(table, rows, monkeypatch):
     assert contents(table.read()) == {"a": 1, "b": 3}
 
 
-def test_change_sets_are_folded_into_plain_parquet(spark, table, rows):
-    table.replace(rows({}))
+def test_tables_of_one_folder_change_together(table, rows):
+    other = replace(table, name="others")
+    staged = table.change(rows({"a": 1})), other.change(rows({"b": 2}))
+    assert table.is_empty() and other.is_empty()
+    commit(*staged, batch_id=4)
+    assert (contents(table.read()), contents(other.read())) == ({"a": 1}, {"b": 2})
+    assert table.version() == 0 and other.has_batch(4) and not other.has_batch(5)
+
+
+def test_only_the_partition_that_changes_is_read_and_compacted(table, rows):
+    table = replace(table, partitioning=lambda _: "length(name)", ranged="value")
+    table.replace(rows({"a": 0, "quiet": 100}))
+    quiet_files = table.lookup(rows({"quiet": 0})).inputFiles()
     for value in range(3):
         table.upsert(rows({"a": value, str(value): value}), batch_id=value)
-    assert all("/snapshots/" in path for path in table.read().inputFiles())
-    assert contents(table.read()) == {"a": 2, "0": 0, "1": 1, "2": 2}
-    assert table.has_batch(2)
-    table.upsert(rows({"a": 9}))
-    assert contents(spark.read.parquet(table.compact())) == {"a": 9, "0": 0, "1": 1, "2": 2}
+
+    assert contents(table.read()) == {"a": 2, "0": 0, "1": 1, "2": 2, "quiet": 100}
+    assert table.has_batch(2) and table.version() == 3
+    assert len(table.lookup(rows({"a": 0})).inputFiles()) == 1
+    assert table.between(50, 200).inputFiles() == quiet_files
+    table.upsert(rows({"a": 60}))
+    assert contents(table.between(2, 60)) == {"a": 60, "2": 2}
+
+
+def test_many_keys_are_looked_up_by_a_join(table, rows):
+    table.replace(rows({str(n): n for n in range(900)}))
+    table.upsert(rows({"2": -2}), deleted=rows({"4": 0}))
+    wanted = {str(n): n for n in range(0, 900, 2)}
+    expected = {name: value for name, value in wanted.items() if name != "4"} | {"2": -2}
+    assert contents(table.lookup(rows(wanted))) == expected
 
 
 def test_a_feed_merge_survives_a_stop_and_any_order(spark, odd, output, monkeypatch):
@@ -74,7 +97,7 @@ def test_a_feed_merge_survives_a_stop_and_any_order(spark, odd, output, monkeypa
     newer, older = feed.where("feed_id >= 70"), feed.where("feed_id < 70")
     before_the_stop = merge_feed(history, [newer], output)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "touch", interrupt)
+        patch.setattr(files, "publish", interrupt)
         merge_feed(history, [older], output)
     assert_same_rows(transaction_table(spark, output).read(), before_the_stop)
     assert_same_rows(merge_feed(history, [newer, older], output), run_sql(odd, MERGED_TRANSACTIONS))

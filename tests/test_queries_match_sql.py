@@ -55,6 +55,7 @@ SQL = {
     scoring.answer_score_requests: scoring_sql.RESPONSES,
     scoring.score_record_table: scoring_sql.RECORD_SCORES,
     scoring.backfill_scores: scoring_sql.HISTORY_SCORES,
+    scoring.score_unlabelled_exports: scoring_sql.EXPORT_DECISIONS,
     scoring.evaluate_stored_models: scoring_sql.MODEL_QUALITY,
     scoring.shadow_compare_models: scoring_sql.SHADOW_COMPARISON,
     scoring.late_row_decision_flips: scoring_sql.DECISION_FLIPS,
@@ -85,6 +86,8 @@ SQL = {
     streams.stream_ingest_csv_files: streams_sql.FILE_LEDGER,
     streams.stream_service_metrics: streams_sql.INTERVAL_METRICS,
     streams.stream_live_confusion: streams_sql.DAILY_CONFUSION,
+    streams.stream_serve_and_monitor: streams_sql.OWN_TRAFFIC,
+    streams.stream_error_rate_alerts: streams_sql.STANDING_ALERTS,
 }
 
 STREAMS = [query for query in SQL if query.__module__ == streams.__name__]

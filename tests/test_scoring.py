@@ -1,11 +1,13 @@
 import math
 import random
+import shutil
 from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
@@ -19,10 +21,12 @@ from txrisk.models.fraud_model import FOREST, FraudModel
 from txrisk.models.trees import as_matrix, leaf_sums
 from txrisk.operators.contract import ContractError, FeatureContract
 from txrisk.plans.inputs import scorable_history
+from txrisk.plans.scoring import score_record_table, shadow_compare_models
 from txrisk.plans.scoring_sql import HISTORY_SCORES
+from txrisk.plans.validation import apply_feature_contract
 from txrisk.schema import MODEL_INPUTS, NUMERIC_INPUTS
 from txrisk.sources.model_store import ModelNotFound, ModelStore, load_model
-from txrisk.sources.tables import read_table, small_table
+from txrisk.sources.tables import read_table, small_table, table_path
 
 
 def walk(tree, record):
@@ -74,20 +78,38 @@ def test_a_store_keeps_versions_apart_and_serves_the_last_deployed(spark, model,
     assert serving.contract.vocabulary() == model.contract.vocabulary()
 
 
+@pytest.mark.parametrize("writes_done, trees", [(0, 5), (1, 5), (2, 3)])
+def test_a_stop_in_overwriting_leaves_a_whole_model_in_service(
+    spark, model, output, monkeypatch, writes_done, trees
+):
+    store, write, done = ModelStore(spark, output), DataFrameWriter.parquet, []
+    store.save(model.first_trees(5), deployed_at=datetime(2025, 1, 1, tzinfo=UTC))
+
+    def write_or_stop(writer, path):
+        if len(done) < writes_done:
+            done.append(write(writer, path))
+        if len(done) == writes_done:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+        store.save(model.first_trees(3), deployed_at=datetime.now(UTC))
+    assert_same_rows(store.load().nodes, model.first_trees(trees).nodes)
+    store.save(model.first_trees(2), deployed_at=datetime.now(UTC))
+    assert_same_rows(store.load().nodes, model.first_trees(2).nodes)
+
+
 def test_a_half_written_model_is_never_served(spark, model, output, monkeypatch):
-    store, new = ModelStore(spark, output), replace(model, version="2")
+    store, write = ModelStore(spark, output), DataFrameWriter.parquet
     store.save(model, deployed_at=datetime(2025, 1, 1, tzinfo=UTC))
-    store.save(new)
-    write = DataFrameWriter.parquet
 
     def stop_after_the_trees(writer, path):
         write(writer, path)
-        if "model_nodes" in path:
-            raise InterruptedError
+        raise InterruptedError
 
     monkeypatch.setattr(DataFrameWriter, "parquet", stop_after_the_trees)
     with pytest.raises(InterruptedError):
-        store.save(new, deployed_at=datetime.now(UTC))
+        store.save(replace(model, version="2"), deployed_at=datetime.now(UTC))
     assert store.load().version == model.version
     with pytest.raises(ModelNotFound):
         store.load("2")
@@ -116,6 +138,23 @@ def test_bulk_scoring_quarantines_raw_values_or_fails_if_strict(spark, odd, mode
     assert scores.count() > 0
 
 
+@pytest.mark.parametrize("query", [score_record_table, shadow_compare_models, apply_feature_contract])
+def test_an_upload_without_an_input_fails_and_names_it(spark, sample, tmp_path, query):
+    for name in ("model_artifacts", "model_nodes"):
+        shutil.copy(table_path(sample, name), tmp_path)
+    records = pq.read_table(table_path(sample, "batch_records"))
+    pq.write_table(records.drop_columns("amount"), table_path(str(tmp_path), "batch_records"))
+    with pytest.raises(ContractError, match=r"Missing required features \['amount'\]"):
+        query(spark, str(tmp_path))
+
+
+def test_the_quarantine_keeps_columns_that_no_model_reads(spark, sample, output):
+    score_record_table(spark, sample, output)
+    uploaded = pq.read_schema(table_path(sample, "batch_records")).names
+    assert "memo" in uploaded
+    assert spark.read.parquet(f"{output}/quarantine").columns[: len(uploaded)] == uploaded
+
+
 def test_a_backfill_goes_on_after_a_stop_and_redoes_single_days(spark, odd, output):
     def backfill(**days):
         history = read_table(spark, odd, "account_txns")

@@ -15,9 +15,10 @@ from txrisk.models.fraud_model import BOOSTED
 from txrisk.operators.service_metrics import metric_series
 from txrisk.plans import catalog
 from txrisk.session import build_session
+from txrisk.sources.csv_exports import scan_transactions
 from txrisk.sources.model_store import ModelStore, load_model
 from txrisk.sources.tables import read_as, write_table
-from txrisk.streaming import csv_files, monitoring, requests, transactions
+from txrisk.streaming import alerts, csv_files, monitoring, requests, retraining, transactions
 from txrisk.streaming.runner import Stream, read_stream
 
 
@@ -26,6 +27,11 @@ def ingest_csv(spark: SparkSession, csv_folder: str, output: str) -> None:
     ingest.ingest_csv(spark, csv_folder, output)
 
 
+def check_csv(spark: SparkSession, csv_folder: str) -> None:
+    """Count the transactions of CSV exports, failing on the first line that cannot be read."""
+    print(scan_transactions(spark, csv_folder).count())
+
+
 def merge_feed(spark: SparkSession, history: str, feed: str, output: str) -> None:
     """Upsert feed messages into the transaction table."""
     messages = read_as(spark, feed, "txn_feed")
@@ -90,10 +96,31 @@ def score_table(
     key: str = "record_id",
     version: str | None = None,
     strict: bool = False,
+    return_proba: bool = True,
 ) -> None:
     """Score a table that has the model's inputs, typed or as text."""
+    model, table = load_model(spark, models, version), spark.read.parquet(records)
+    scoring.score_table(table, model, output, key.split(","), strict, return_proba)
+
+
+def score_csv(
+    spark: SparkSession,
+    csv_folder: str,
+    models: str,
+    output: str,
+    version: str | None = None,
+    return_proba: bool = True,
+) -> None:
+    """Score CSV exports of raw transactions, with or without labels."""
+    scoring.score_exports(spark, csv_folder, models, output, version, return_proba)
+
+
+def explain(
+    spark: SparkSession, history: str, models: str, output: str, version: str | None = None
+) -> None:
+    """Say how much each input contributed to the score of each flagged transaction."""
     model = load_model(spark, models, version)
-    scoring.score_table(spark.read.parquet(records), model, output, key.split(","), strict)
+    scoring.explain_alerts(read_as(spark, history, "account_txns"), model, output)
 
 
 def backfill(
@@ -152,6 +179,29 @@ def stream_metrics(spark: SparkSession, landing: str, output: str, once: bool =
     _serve(monitoring.metrics_stream(read_stream(spark, landing, "request_log"), output), once)
 
 
+def stream_alerts(spark: SparkSession, landing: str, output: str, once: bool = False) -> None:
+    """Raise, revise and close outage alerts as the access log lands in a folder."""
+    _serve(alerts.alert_stream(read_stream(spark, landing, "request_log"), output), once)
+
+
+def stream_monitored(
+    spark: SparkSession, landing: str, models: str, output: str, once: bool = False
+) -> None:
+    """Answer scoring requests as they land in a folder, and keep metrics of that traffic."""
+    arriving = read_stream(spark, landing, "score_requests")
+    _serve(requests.monitored_stream(arriving, load_model(spark, models), output), once)
+
+
+def stream_retraining(
+    spark: SparkSession, landing: str, models: str, output: str, retrain_every: str = "1 hour"
+) -> None:
+    """Score the feed as it lands in a folder, and beside that, retrain on its verdicts."""
+    feed = read_stream(spark, landing, "txn_feed")
+    retraining.feed_scoring_stream(feed, models, output).start()
+    retraining.retraining_stream(feed, models, output).start(retrain_every)
+    spark.streams.awaitAnyTermination()
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query on a data folder; show its result, or write it below --output."""
     run = catalog.QUERIES[name]
@@ -164,6 +214,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 COMMANDS = (
     ingest_csv,
+    check_csv,
     merge_feed,
     build_features,
     refresh_features,
@@ -172,6 +223,8 @@ COMMANDS = (
     describe_model,
     score_requests,
     score_table,
+    score_csv,
+    explain,
     backfill,
     export_metrics,
     stream_csv,
@@ -179,6 +232,9 @@ COMMANDS = (
     stream_decisions,
     stream_requests,
     stream_metrics,
+    stream_alerts,
+    stream_monitored,
+    stream_retraining,
     query,
 )
 
@@ -212,7 +268,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name)
         elif parameter.annotation is bool:
-            parser.add_argument(option, action="store_true")
+            switch = argparse.BooleanOptionalAction
+            parser.add_argument(option, action=switch, default=parameter.default)
         else:
             kind = int if int in get_args(parameter.annotation) else str
             parser.add_argument(option, type=kind, default=parameter.default)

@@ -10,9 +10,8 @@ from txrisk.functions.numbers import finite
 from txrisk.operators.changes import transaction_upserts
 from txrisk.operators.csv_lines import accepted_lines, rejected_lines
 from txrisk.schema import TRANSACTION_FIELDS
-from txrisk.session import cached
 from txrisk.sources.csv_exports import parse_exports, read_text
-from txrisk.sources.keyed_table import KeyedTable
+from txrisk.sources.keyed_table import KeyedTable, id_ranges
 from txrisk.sources.tables import write_table
 
 CURRENT_TRANSACTIONS_TABLE = (
@@ -33,16 +32,16 @@ def ingest_csv(spark: SparkSession, input_folder: str, output: str) -> Ingested:
 
     Both tables are replaced, so a rerun adds no row twice.
     """
-    with cached(parse_exports(read_text(spark, input_folder))) as parsed:
-        return Ingested(
-            write_table(accepted_lines(parsed), f"{output}/transactions"),
-            write_table(rejected_lines(parsed), f"{output}/quarantine"),
-        )
+    parsed = parse_exports(read_text(spark, input_folder))
+    return Ingested(
+        write_table(accepted_lines(parsed), f"{output}/transactions"),
+        write_table(rejected_lines(parsed), f"{output}/quarantine"),
+    )
 
 
 def transaction_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``merge_feed`` keeps."""
-    return KeyedTable(spark, f"{output}/transactions", CURRENT_TRANSACTIONS_TABLE, ["tx_id"])
+    return KeyedTable(spark, output, "transactions", CURRENT_TRANSACTIONS_TABLE, ["tx_id"], id_ranges)
 
 
 def merge_feed(history: DataFrame, instalments: Iterable[DataFrame], output: str) -> DataFrame:
@@ -57,5 +56,5 @@ def merge_feed(history: DataFrame, instalments: Iterable[DataFrame], output: str
         rows = history.select("tx_id", *TRANSACTION_FIELDS)
         table.replace(rows.withColumns({"amount": finite("amount"), **untouched}))
     for messages in instalments:
-        table.upsert(transaction_upserts(table.read(), messages))
+        table.upsert(transaction_upserts(table.lookup(messages), messages))
     return table.read()

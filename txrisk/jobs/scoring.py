@@ -1,18 +1,20 @@
 """Validating and scoring captured requests, uploaded tables and the transaction history."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import HOURS_PER_DAY, day_number
+from txrisk.models.explanation import explain, node_weights
 from txrisk.models.fraud_model import FraudModel
-from txrisk.operators.activity import hourly_totals
-from txrisk.operators.contract import FeatureContract
-from txrisk.operators.features import LONGEST_FRAME, temporal_features, usable
+from txrisk.operators.activity import HOURLY_TOTALS_TABLE, SUMMARY, as_summaries, hourly_totals
+from txrisk.operators.contract import UNKNOWN_CATEGORY, FeatureContract
+from txrisk.operators.csv_lines import LINE_KEY, accepted_lines, rejected_lines
+from txrisk.operators.features import LONGEST_FRAME, select_model_inputs, temporal_features, usable
 from txrisk.operators.requests import (
     assemble_responses,
     distinct_requests,
@@ -20,9 +22,10 @@ from txrisk.operators.requests import (
     rejections,
     route_requests,
 )
-from txrisk.schema import column_names
-from txrisk.session import cached, collect_at_most
+from txrisk.schema import CATEGORY, column_names
+from txrisk.session import cached, collect_at_most, materialize, spread
 from txrisk.sources import files
+from txrisk.sources.csv_exports import parse_exports, read_text
 from txrisk.sources.model_store import ModelStore, load_model
 from txrisk.sources.tables import empty_table, write_table
 
@@ -106,6 +109,45 @@ def score_table(
         )
 
 
+def score_exports(
+    spark: SparkSession,
+    input_folder: str,
+    model_location: str,
+    output: str,
+    version: str | None = None,
+    return_proba: bool = True,
+) -> Outcome:
+    """Score a folder of CSV exports into ``decisions``, and put other lines into ``quarantine``.
+
+    The files need no label. Account activity is followed across files, and includes the lines that
+    are quarantined only because the model does not know their type.
+    """
+    model = load_model(spark, model_location, version)
+    unknown = ~model.contract.knows(F.col(CATEGORY))
+    parsed = parse_exports(read_text(spark, input_folder), with_label=False, keep_text_if=unknown)
+    features = temporal_features(accepted_lines(parsed), LINE_KEY)
+    shown = [*LINE_KEY, "prediction", *(["probability"] if return_proba else []), "model_version"]
+    reason = F.coalesce("reject_reason", F.when(unknown, UNKNOWN_CATEGORY))
+    rejected = rejected_lines(parsed.withColumn("reject_reason", reason))
+    return Outcome(
+        write_table(model.score_features(features.where(~unknown)).select(shown), f"{output}/decisions"),
+        write_table(rejected, f"{output}/quarantine"),
+    )
+
+
+def explain_alerts(transactions: DataFrame, model: FraudModel, output: str) -> DataFrame:
+    """Write to ``explanations`` what each input contributes to each flagged transaction's score.
+
+    Contributions are measured against all transactions that the model can score.
+    """
+    features = temporal_features(transactions).where(model.contract.knows(F.col(CATEGORY)))
+    features = spread(write_table(select_model_inputs(features), f"{output}/model_inputs"))
+    flagged = spread(materialize(model.score_features(features).where("prediction = 1")))
+    explained = explain(model, flagged, node_weights(model, features))
+    columns = ["tx_id", "feature", "contribution", "base_margin", "probability", "model_version"]
+    return write_table(explained.select(columns), f"{output}/explanations")
+
+
 def backfill_scores(
     transactions: DataFrame,
     model_store: str,
@@ -127,8 +169,9 @@ def backfill_scores(
     done = set() if redo else set(files.subfolders_with(spark, path, marker))
     days = _days_between(transactions, first_day, last_day)
 
-    for batch in itertools.batched([d for d in days if f"day_no={d}" not in done], days_per_commit):
-        scores = model.score_features(_features_of_days(transactions, batch))
+    batches = list(itertools.batched([d for d in days if f"day_no={d}" not in done], days_per_commit))
+    for batch, features in zip(batches, _features_of_days(transactions, batches)):
+        scores = model.score_features(features)
         (
             scores.select(column_names(SCORES_TABLE))
             .hint("rebalance", "day_no")
@@ -152,12 +195,20 @@ def _days_between(transactions: DataFrame, first: int | None, last: int | None)
     return sorted(day for (day,) in collect_at_most(days.distinct(), MAX_DAYS, "days to score"))
 
 
-def _features_of_days(transactions: DataFrame, days: Sequence[int]) -> DataFrame:
-    """The feature rows of some days. Older history is summed up where it is read."""
-    before, end = (days[0] - 1) * HOURS_PER_DAY, days[-1] * HOURS_PER_DAY
-    older = usable(transactions).where(F.col("step") <= before)
-    features = temporal_features(
-        transactions.where(F.col("step").between(before + 1, end)),
-        earlier=hourly_totals(older, merge_up_to=F.lit(before + 1 - LONGEST_FRAME)),
-    )
-    return features.withColumn("day_no", day_number()).where(F.col("day_no").isin(*days))
+def _features_of_days(
+    transactions: DataFrame, batches: Iterable[Sequence[int]]
+) -> Iterator[DataFrame]:
+    """The feature rows of each batch of rising days.
+
+    A summary of the older history is carried from batch to batch, so each row is summed up once.
+    """
+    earlier, unsummed = empty_table(transactions.sparkSession, HOURLY_TOTALS_TABLE), F.lit(True)
+    for days in batches:
+        before, end = (days[0] - 1) * HOURS_PER_DAY, days[-1] * HOURS_PER_DAY
+        passed = as_summaries(usable(transactions).where(unsummed & (F.col("step") <= before)))
+        entries = earlier.union(passed.select(earlier.columns))
+        earlier = materialize(hourly_totals(entries, SUMMARY, F.lit(before + 1 - LONGEST_FRAME)))
+        unsummed = F.col("step") > before
+        current = transactions.where(unsummed & (F.col("step") <= end))
+        features = temporal_features(current, earlier=earlier).withColumn("day_no", day_number())
+        yield features.where(F.col("day_no").isin(*days))

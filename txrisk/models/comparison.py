@@ -13,7 +13,7 @@ from txrisk.operators.activity import HOURLY_TOTALS_TABLE
 from txrisk.operators.arrival import features_on_arrival
 from txrisk.operators.classification import CONFUSION_CELLS, confusion_counts
 from txrisk.operators.features import temporal_features
-from txrisk.operators.ordered import piece_size
+from txrisk.operators.ordered import MIN_PIECE_ROWS, piece_size
 from txrisk.operators.ranking import auc_of_counts, score_counts
 from txrisk.schema import CATEGORY, LABEL, SEED
 from txrisk.session import materialize
@@ -90,7 +90,7 @@ def permutation_importance(model: FraudModel, rows: DataFrame, seed: int = SEED)
     draw = F.xxhash64(F.lit(seed), "tx_id").alias("draw")
     examples = materialize(rows.select(draw, *features, LABEL))
     count = examples.count()
-    rings = max(1, math.ceil(count / piece_size(examples, count)))
+    rings = max(1, math.ceil(count / piece_size(examples, count, MIN_PIECE_ROWS)))
     ring, own = Window.partitionBy("ring").orderBy("draw"), F.struct(features)
     whole_ring = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     paired = (

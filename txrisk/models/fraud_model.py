@@ -21,7 +21,7 @@ from txrisk.schema import CATEGORY
 
 BOOSTED, FOREST = "boosted", "forest"
 
-# Every executor holds a copy of the trees. Training stays below this size and loading checks it.
+# Every executor holds a copy of the trees. Training and loading refuse a larger model.
 MAX_NODES = 20_000_000
 
 

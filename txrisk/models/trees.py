@@ -51,12 +51,12 @@ def compile_trees(nodes: pa.Table, features: Sequence[str], vocabulary: Sequence
     trees = Trees(
         roots=roots,
         is_leaf=is_leaf,
-        feature=feature,
+        feature=feature.astype(np.int16),
         threshold=column("threshold"),
-        type_rule=type_rule,
+        type_rule=type_rule.astype(np.int32),
         type_goes_left=type_goes_left,
         missing_left=column("missing_left"),
-        children=np.column_stack([child("right_no"), child("left_no")]),
+        children=np.column_stack([child("right_no"), child("left_no")]).astype(np.int32),
         value=column("leaf_value"),
     )
     trees.masks = _leaf_masks(trees, tree)
@@ -71,7 +71,7 @@ def as_matrix(inputs: Sequence[pa.Array]) -> np.ndarray:
 def leaf_values(trees: Trees, inputs: np.ndarray) -> Iterator[np.ndarray]:
     """The value that each record gets from each tree, as consecutive blocks of records by trees."""
     if trees.masks is None:
-        yield np.column_stack([_walk(trees, root, inputs) for root in trees.roots])
+        yield np.column_stack([trees.value[walk(trees, root, inputs)] for root in trees.roots])
         return
 
     tables = []
@@ -92,27 +92,28 @@ def leaf_sums(trees: Trees, inputs: np.ndarray) -> np.ndarray:
     return np.concatenate([[], *(block.sum(axis=1) for block in leaf_values(trees, inputs))])
 
 
-def _goes_left(trees: Trees, node: np.ndarray, x: np.ndarray) -> np.ndarray:
+def turns_left(trees: Trees, node: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Whether a split sends the value ``x`` of the input that it tests to its left child."""
     rule, missing = trees.type_rule[node], np.isnan(x)
     by_type = trees.type_goes_left[rule, np.where((rule > 0) & ~missing, x, 0).astype(np.intp)]
     known = np.where(rule > 0, by_type, x < trees.threshold[node])
     return np.where(missing, trees.missing_left[node], known)
 
 
-def _walk(trees: Trees, root: int, inputs: np.ndarray) -> np.ndarray:
-    """One tree's value for each record, by moving all records down a level at a time."""
+def walk(trees: Trees, root: int, inputs: np.ndarray) -> np.ndarray:
+    """The leaf of one tree that each record reaches, by moving all records down a level at a time."""
     records = inputs.shape[1]
     node = np.full(records, root)
     moving = np.flatnonzero(~trees.is_leaf[node])
     while moving.size:
         at = node.take(moving)
-        x = inputs.take(trees.feature.take(at) * records + moving)
+        x = inputs.take(trees.feature.take(at) * np.intp(records) + moving)
         goes_left = x < trees.threshold.take(at)
         special = np.flatnonzero(np.isnan(x) | (trees.type_rule.take(at) > 0))
-        goes_left[special] = _goes_left(trees, at[special], x[special])
+        goes_left[special] = turns_left(trees, at[special], x[special])
         node[moving] = at = trees.children.take(2 * at + goes_left)
         moving = moving.compress(~trees.is_leaf.take(at))
-    return trees.value[node]
+    return node
 
 
 def _leaf_masks(trees: Trees, tree: np.ndarray) -> SimpleNamespace | None:
@@ -139,7 +140,7 @@ def _leaf_masks(trees: Trees, tree: np.ndarray) -> SimpleNamespace | None:
             lowest, edges = -1, np.arange(trees.type_goes_left.shape[1] - 1.0)
         else:
             lowest, edges = -np.inf, np.unique(trees.threshold[splits])
-        goes_left = _goes_left(trees, splits, np.r_[lowest, edges, np.nan])
+        goes_left = turns_left(trees, splits, np.r_[lowest, edges, np.nan])
         reachable = ~np.where(goes_left, below[right[splits]], below[left[splits]])
         table = np.tile(below[trees.roots], (len(edges) + 2, 1))
         np.bitwise_and.at(table.T, tree[splits[:, 0]], reachable)

@@ -35,6 +35,9 @@ class Totals(NamedTuple):
 TRANSACTION = Totals("1L", "bigint(amount IS NOT NULL)", "amount", "amount")
 SUMMARY = Totals("row_count", "amount_count", "amount_sum", "amount_max")
 
+# A range frame adds up its entries again for every hour, so wider ones run over hourly totals.
+_WIDEST_FRAME_OF_ROWS = 12
+
 HOURLY_TOTALS_TABLE = (
     "name_orig string, step int, row_count bigint, amount_count bigint, amount_sum double, "
     "amount_max double"
@@ -95,7 +98,7 @@ def trailing_activity(
     ``max_<w>h``. ``earlier`` holds hourly totals of history that is not in ``transactions``.
 
     Each row is shuffled once: by account, or by account, hour and piece if the account is too
-    large for one task.
+    large for one task or a frame is wide.
     """
     entries, totals = transactions, TRANSACTION
     if earlier is not None:
@@ -103,7 +106,9 @@ def trailing_activity(
         totals = SUMMARY
 
     cuts = find_cuts(transactions, [ACCOUNT], ["step", *arrival])
-    if cuts:
+    if max(widths) > _WIDEST_FRAME_OF_ROWS:
+        preceded = _preceding_in_pieces(entries, totals, widths, arrival, cuts)
+    elif cuts:
         is_large = F.col(ACCOUNT).isin(cuts.groups())
         small = _preceding(entries.where(~is_large), totals, widths, arrival)
         large = _preceding_in_pieces(entries.where(is_large), totals, widths, arrival, cuts)

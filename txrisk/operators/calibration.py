@@ -11,8 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.planning import constant_array
-from txrisk.operators.ordered import MAX_PIECES, PIECE, Cuts, find_cuts
+from txrisk.operators.ordered import PIECE, find_cuts
 from txrisk.operators.ranking import score_counts
 from txrisk.schema import LABEL
 from txrisk.session import broadcast_if_small, collect_at_most, materialize, ship_with_tasks
@@ -32,6 +31,7 @@ LOGISTIC_FITS_TABLE = (
 )
 
 _MAX_NEWTON_PASSES = 200
+_LOOKUP_BINS = 1_024
 
 
 def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
@@ -121,17 +121,21 @@ def logistic_calibration(scored: DataFrame) -> DataFrame:
 def apply_isotonic(scored: DataFrame, steps: DataFrame, name: str) -> DataFrame:
     """Add each score's value under a map of ``isotonic_calibration``; null for other versions.
 
-    Scores below a version's first step get that step's value.
+    Scores below a version's first step get that step's value. A step is listed under each of the
+    narrow bins of scores that it overlaps, so that finding it is an ordinary join.
     """
-    first = F.col("score") == F.min("score").over(Window.partitionBy(VERSION))
-    start = F.when(first, 0.0).otherwise(F.col("score")).alias("score")
-    steps = steps.select(VERSION, start, "calibrated_probability")
-    rows = sorted(collect_at_most(steps, MAX_PIECES, "calibration steps"))
-    starts = Cuts(steps.select(VERSION, "score").schema, [row[:2] for row in rows])
-    table = constant_array((row.asDict() for row in rows), steps.schema.simpleString())
-    step = F.get(table, F.col(PIECE) - 1)
-    value = F.when(step[VERSION] == F.col(VERSION), step["calibrated_probability"])
-    return starts.assign(scored).withColumn(name, value).drop(PIECE)
+    rising = Window.partitionBy(VERSION).orderBy("score")
+    bin_of = f"int(floor(least({{}}, 1) * {_LOOKUP_BINS}))".format
+    spans = steps.select(
+        F.col(VERSION).alias("step_version"),
+        F.when(F.row_number().over(rising) == 1, 0.0).otherwise(F.col("score")).alias("low"),
+        F.lead("score", default=2.0).over(rising).alias("high"),
+        F.col("calibrated_probability").alias(name),
+    ).withColumn("bin", F.expr(f"explode(sequence({bin_of('low')}, {bin_of('high')}))"))
+    inside = F.expr(
+        f"{VERSION} = step_version AND {bin_of('score')} = bin AND low <= score AND score < high"
+    )
+    return scored.join(broadcast_if_small(spans), inside, "left").select(*scored.columns, name)
 
 
 def apply_logistic(scored: DataFrame, fits: DataFrame, name: str) -> DataFrame:
@@ -201,9 +205,16 @@ def _loss_and_derivatives(points: DataFrame, trials: dict[str, list[float]]) ->
 
 def _block_numbers(points: pd.DataFrame) -> np.ndarray:
     """Pool adjacent violators: for points in score order, the block that each ends up in."""
+    sums = np.stack([points.frauds, points.row_count, np.ones(len(points), np.int64)])
+    # Runs in which the fraud share does not rise are pooled at once, for as long as that pays.
+    while sums.size:
+        opens = np.flatnonzero(np.diff(sums[0] / sums[1], prepend=-1) > 0)
+        if len(opens) > 0.9 * sums.shape[1]:
+            break
+        sums = np.add.reduceat(sums, opens, axis=1)
+
     blocks: list[tuple[int, int, int]] = []
-    for frauds, rows in zip(points.frauds.tolist(), points.row_count.tolist()):
-        length = 1
+    for frauds, rows, length in sums.T.tolist():
         while blocks and blocks[-1][0] * rows >= frauds * blocks[-1][1]:
             lower = blocks.pop()
             frauds, rows, length = frauds + lower[0], rows + lower[1], length + lower[2]

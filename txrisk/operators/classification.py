@@ -31,8 +31,10 @@ def valid_scores(score_log: DataFrame) -> DataFrame:
 
 def evaluated_scores(score_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each valid logged score once, beside its transaction, if that has a label."""
-    scores = valid_scores(score_log).select("tx_id", "model_version", "score").distinct()
-    return scores.join(transactions.where(has_label()), "tx_id")
+    # A set of one score per version drops copies ahead of the one shuffle, which the join reuses.
+    versions = F.collect_set(F.struct("model_version", "score")).alias("versions")
+    scores = valid_scores(score_log).groupBy("tx_id").agg(versions)
+    return scores.select("tx_id", F.inline("versions")).join(transactions.where(has_label()), "tx_id")
 
 
 def confusion_cell() -> Column:

@@ -80,7 +80,7 @@ class FeatureContract(Transformer, DefaultParamsReadable, DefaultParamsWritable)
             )
 
         keep = self.getOrDefault(self.keep)
-        typed = dataset.select(
+        typed = align_columns(dataset, features, [n for n in keep if n not in features]).select(
             *keep,
             *(self._typed(dataset, name).alias(name) for name in features),
             F.struct(*features).alias("_given"),

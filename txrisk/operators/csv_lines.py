@@ -1,6 +1,8 @@
 """Turning the numbered lines of headed CSV exports into typed transactions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.csv_text import field_value_sql, split_fields
@@ -19,14 +21,19 @@ HEADER_NAMES = {
 LINE_KEY = ("file_id", "line_no")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, keep: Sequence[str], with_label: bool, keep_text_if: Column | None
+) -> DataFrame:
     """Read each line by the header of its file: the five typed fields, or a ``reject_reason``.
 
-    ``lines`` has ``file_id``, ``line_no``, ``line_text``, and the ``layout`` of ``with_layout``.
+    ``lines`` has the columns to ``keep``, ``line_text``, and the ``layout`` of ``with_layout``.
     The reasons, in order of precedence, are ``header``, ``field_count``, ``missing`` and
-    ``bad_value``. Blank lines are dropped.
+    ``bad_value``. Unless ``with_label`` is set, the label is left null. ``line_text`` stays only
+    on rejected lines, and on those whose fields meet ``keep_text_if``.
     """
-    texts = [f"{field_value_sql(f'get(fields, layout.{n})')} AS {n}_text" for n in HEADER_NAMES]
+    needed = _needed(with_label)
+    texts = [f"{field_value_sql(f'get(fields, layout.{n})')} AS {n}_text" for n in needed]
+    texts += [] if with_label else [f"string(null) AS {LABEL}_text"]
     values = {
         "step": whole_number("step_text"),
         CATEGORY: F.col(f"{CATEGORY}_text"),
@@ -34,38 +41,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ACCOUNT: F.col(f"{ACCOUNT}_text"),
         LABEL: F.expr(f"CASE {LABEL}_text WHEN '0' THEN 0 WHEN '1' THEN 1 END"),
     }
-    missing = " OR ".join(f"{name}_text IS NULL" for name in HEADER_NAMES if name != "amount")
+    missing = " OR ".join(f"{name}_text IS NULL" for name in needed if name != "amount")
     reason = f"""CASE
         WHEN layout IS NULL THEN 'header'
         WHEN field_count <> layout.field_count THEN 'field_count'
         WHEN {missing} THEN 'missing'
-        WHEN step IS NULL OR {LABEL} IS NULL THEN 'bad_value'
+        WHEN step IS NULL OR {LABEL} IS NULL AND {LABEL}_text IS NOT NULL THEN 'bad_value'
         WHEN amount IS NULL AND amount_text <> 'NaN' THEN 'bad_value' END"""
     return (
-        lines.where("line_text <> ''")
-        .withColumn("fields", split_fields("line_text"))
-        .selectExpr(*LINE_KEY, "line_text", "layout", "size(fields) AS field_count", *texts)
+        lines.withColumn("fields", split_fields("line_text"))
+        .selectExpr(*keep, "line_text", "layout", "size(fields) AS field_count", *texts)
         .withColumns(values)
         .withColumn("reject_reason", F.expr(reason))
+        .withColumn("keep_text", F.lit(False) if keep_text_if is None else keep_text_if)
         .selectExpr(
-            *LINE_KEY,
+            *keep,
             *(f"if(reject_reason IS NULL, {name}, null) AS {name}" for name in TRANSACTION_FIELDS),
             "reject_reason",
-            "if(reject_reason IS NULL, null, line_text) AS line_text",
+            "if(reject_reason IS NOT NULL OR keep_text, line_text, null) AS line_text",
         )
     )
 
 
-def with_layout(headers: DataFrame) -> DataFrame:
+def with_layout(headers: DataFrame, with_label: bool = True) -> DataFrame:
     """Replace ``header`` by ``layout``: its ``field_count`` and the place of each needed column.
 
     The layout is null if the header lacks one of them.
     """
+    needed = _needed(with_label)
     places = ", ".join(
-        f"int(array_position(names, '{title}')) - 1 AS {name}"
-        for name, title in HEADER_NAMES.items()
+        f"int(array_position(names, '{title}')) - 1 AS {name}" for name, title in needed.items()
     )
-    complete = " AND ".join(f"array_contains(names, '{title}')" for title in HEADER_NAMES.values())
+    complete = " AND ".join(f"array_contains(names, '{title}')" for title in needed.values())
     layout = f"if({complete}, struct(size(names) AS field_count, {places}), null)"
     return (
         headers.withColumn("names", split_fields("header"))
@@ -83,3 +90,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that ``parse_lines`` could not read, with their text and the reason."""
     return parsed.where("reject_reason IS NOT NULL").select(*LINE_KEY, "line_text", "reject_reason")
+
+
+def _needed(with_label: bool) -> dict[str, str]:
+    return {name: title for name, title in HEADER_NAMES.items() if with_label or name != LABEL}

@@ -123,12 +123,9 @@ def account_state(transactions: DataFrame) -> DataFrame:
 def features_from_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
     """``point_in_time_features`` from ``account_state`` alone, without reading the history.
 
-    The state cannot answer for a transaction dated before its account's last hour. Such a
-    transaction is left out, and needs the history.
+    The state cannot answer for a transaction dated before its account's last hour. Such a one has
+    the ``reject_reason`` ``before_account_state`` and null in the inputs that need the history.
     """
-    last_steps = state.select(ACCOUNT, "last_step")
-    answerable = usable(incoming).join(last_steps, ACCOUNT, "left")
-    answerable = answerable.where("last_step IS NULL OR step >= last_step").drop("last_step")
     by_hour = "posexplode(arrays_zip(hourly_counts, hourly_sums, hourly_maxes)) AS (place, hour)"
     hours = state.selectExpr("*", by_hour).selectExpr(
         ACCOUNT,
@@ -138,7 +135,13 @@ def features_from_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
         f"hour.hourly_sums AS {SUMMARY.sum}",
         f"hour.hourly_maxes AS {SUMMARY.max}",
     )
-    return derive_inputs(activity_after(hours, answerable, FRAME_WIDTHS), incoming.columns)
+    dated = usable(incoming).join(state.selectExpr(ACCOUNT, "last_step AS since"), ACCOUNT, "left")
+    dated = dated.withColumn("reject_reason", F.when(F.expr("step < since"), "before_account_state"))
+    activity = activity_after(hours, dated, FRAME_WIDTHS)
+    answered = F.isnull("reject_reason")
+    return derive_inputs(activity, [*incoming.columns, "reject_reason"]).withColumns(
+        {name: F.when(answered, F.col(name)) for name in DERIVED_INPUTS if name != "amount_log"}
+    )
 
 
 def order_history(transactions: DataFrame) -> DataFrame:

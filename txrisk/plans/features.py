@@ -44,7 +44,7 @@ def features_from_account_state(spark: SparkSession, data_dir: str, output: str
     history = read_table(spark, data_dir, "account_txns")
     new = not_among(latest_messages(read_table(spark, data_dir, "txn_feed")), history)
     state = account_state_snapshot(spark, data_dir, output)
-    return features.features_from_state(state, new).select(*FEATURE_COLUMNS)
+    return features.features_from_state(state, new).select(*FEATURE_COLUMNS, "reject_reason")
 
 
 def wide_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The account features, stated in DuckDB SQL. A frame is a self-join on its definition."""
 
-from txrisk.plans.ingest_sql import LATEST_MESSAGES, MERGED_TRANSACTIONS
+from txrisk.plans.ingest_sql import LATEST_MESSAGES, MERGED_TRANSACTIONS, UNLABELLED_CSV_LINES
+from txrisk.schema import NUMERIC_INPUTS
 
 _PLACED = """
 SELECT tx_id, step, name_orig, type, if(isfinite(amount), amount, NULL) AS amount, is_fraud
@@ -50,15 +51,28 @@ REFRESHED_FEATURES = _FEATURES.format(
     rows=_PLACED.format(f"({MERGED_TRANSACTIONS})"), history="FROM rows", precede=_IN_HOUR_ORDER
 )
 
+# The lines of the exports, with their place in the input as ``tx_id``.
+NUMBERED_LINES = f"""
+SELECT row_number() OVER (ORDER BY file_id, line_no) AS tx_id, * FROM ({UNLABELLED_CSV_LINES})
+"""
+EXPORT_FEATURES = _FEATURES.format(
+    rows=_PLACED.format(f"({NUMBERED_LINES})"), history="FROM rows", precede=_IN_HOUR_ORDER
+)
+
 _NEW = f"(FROM ({LATEST_MESSAGES}) WHERE tx_id NOT IN (SELECT tx_id FROM account_txns))"
 NEW_TRANSACTION_FEATURES = f"""
 SELECT * EXCLUDE (is_fraud)
 FROM ({_FEATURES.format(rows=_PLACED.format(_NEW), history=PLACED_HISTORY, precede="true")})
 """
 
+_NEED_HISTORY = [name for name in NUMERIC_INPUTS if name not in ("amount", "amount_log")]
 FEATURES_FROM_STATE = f"""
-FROM ({NEW_TRANSACTION_FEATURES}) incoming
-WHERE NOT EXISTS (FROM account_txns WHERE name_orig = incoming.name_orig AND step > incoming.step)
+SELECT * EXCLUDE (late) REPLACE ({", ".join(f"if(late, NULL, {n}) AS {n}" for n in _NEED_HISTORY)}),
+    if(late, 'before_account_state', NULL) AS reject_reason
+FROM (
+    SELECT *, EXISTS (FROM account_txns WHERE name_orig = new.name_orig AND step > new.step) AS late
+    FROM ({NEW_TRANSACTION_FEATURES}) new
+)
 """
 
 

@@ -1,12 +1,9 @@
 """Loading transactions, stated in DuckDB SQL."""
 
-_HEADER_NAMES = ("step", "type", "amount", "nameOrig", "isFraud")
-_FIELD_TEXTS = ", ".join(
-    f"nullif(line.fields[list_position(header.fields, '{name}')], '') AS {name}_text"
-    for name in _HEADER_NAMES
-)
+_UNLABELLED = ["step", "type", "amount", "nameOrig"]
+_FIELD_TEXT = "nullif(line.fields[list_position(header.fields, '{0}')], '') AS {0}_text"
 
-PARSED_CSV_LINES = f'''
+_PARSED_LINES = '''
 WITH split AS (
     SELECT file_id, line_no, [
         CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
@@ -14,12 +11,12 @@ WITH split AS (
     ] AS fields
     FROM txn_csv_lines WHERE line_text <> ''
 ), texts AS (
-    SELECT line.file_id, line.line_no, header.fields AS names, line.fields, {_FIELD_TEXTS}
+    SELECT line.file_id, line.line_no, header.fields AS names, line.fields, {texts}
     FROM split line LEFT JOIN split header ON header.file_id = line.file_id AND header.line_no = 1
     WHERE line.line_no > 1
 ), judged AS (
     SELECT *, CASE
-        WHEN names IS NULL OR NOT list_has_all(names, {list(_HEADER_NAMES)}) THEN 'header'
+        WHEN names IS NULL OR NOT list_has_all(names, {needed}) THEN 'header'
         WHEN len(fields) <> len(names) THEN 'field_count'
         WHEN step_text || type_text || nameOrig_text || isFraud_text IS NULL THEN 'missing'
         WHEN NOT regexp_full_match(step_text, '[+-]?[0-9]+') OR try_cast(step_text AS INT) IS NULL
@@ -40,6 +37,17 @@ SELECT file_id, line_no,
 FROM judged
 '''
 
+PARSED_CSV_LINES = _PARSED_LINES.format(
+    needed=[*_UNLABELLED, "isFraud"],
+    texts=", ".join(map(_FIELD_TEXT.format, [*_UNLABELLED, "isFraud"])),
+)
+
+# As if every line had the label 0.
+UNLABELLED_CSV_LINES = _PARSED_LINES.format(
+    needed=_UNLABELLED,
+    texts=", ".join([*map(_FIELD_TEXT.format, _UNLABELLED), "'0' AS isFraud_text"]),
+)
+
 LATEST_MESSAGES = """
 SELECT * FROM txn_feed QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY feed_id DESC) = 1
 """

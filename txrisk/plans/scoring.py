@@ -12,12 +12,13 @@ from txrisk.operators.requests import OK, OUTCOMES
 from txrisk.plans.inputs import (
     CANDIDATE_VERSION,
     SERVING_VERSION,
+    csv_folder,
     history_features,
     scorable_history,
 )
 from txrisk.session import scratch_folder
 from txrisk.sources.model_store import ModelStore
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_table, read_upload
 
 
 def answer_score_requests(
@@ -39,7 +40,7 @@ def score_record_table(
     spark: SparkSession, data_dir: str, output: str = "", version: str = CANDIDATE_VERSION
 ) -> DataFrame:
     """Score the uploaded records in bulk: a score for each, or the reason it was quarantined."""
-    records = read_table(spark, data_dir, "batch_records")
+    records = read_upload(spark, data_dir, "batch_records")
     model = ModelStore(spark, data_dir).load(version)
     scores, rejected = scoring.score_table(records, model, output or scratch_folder(spark, "bulk"))
     both = scores.unionByName(rejected, allowMissingColumns=True)
@@ -56,6 +57,26 @@ def backfill_scores(
     return scores.select("tx_id", "day_no", "probability", "prediction", "reject_reason")
 
 
+def score_unlabelled_exports(
+    spark: SparkSession, data_dir: str, output: str = "", version: str = SERVING_VERSION
+) -> DataFrame:
+    """Score the CSV exports, labelled or not: each line's decision, or why it was set aside."""
+    folder, output = csv_folder(spark, data_dir), output or scratch_folder(spark, "exports")
+    decisions, rejected = scoring.score_exports(spark, folder, data_dir, output, version)
+    both = decisions.unionByName(rejected, allowMissingColumns=True)
+    return both.select("file_id", "line_no", "probability", "prediction", "reject_reason")
+
+
+def explain_fraud_alerts(
+    spark: SparkSession, data_dir: str, output: str = "", version: str = SERVING_VERSION
+) -> DataFrame:
+    """How much each input raised or lowered the score of each flagged transaction."""
+    model = ModelStore(spark, data_dir).load(version)
+    history = read_table(spark, data_dir, "account_txns")
+    reasons = scoring.explain_alerts(history, model, output or scratch_folder(spark, "reasons"))
+    return reasons.drop("model_version")
+
+
 def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, AUC and log loss of every stored model on the labelled history."""
     store = ModelStore(spark, data_dir)
@@ -70,7 +91,7 @@ def shadow_compare_models(
     candidate: str = CANDIDATE_VERSION,
 ) -> DataFrame:
     """Where the serving model and a candidate decide differently on the uploaded records."""
-    store, records = ModelStore(spark, data_dir), read_table(spark, data_dir, "batch_records")
+    store, records = ModelStore(spark, data_dir), read_upload(spark, data_dir, "batch_records")
     return comparison.shadow_compare(store.load(version), store.load(candidate), records)
 
 

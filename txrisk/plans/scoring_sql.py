@@ -1,7 +1,13 @@
 """Scoring with the stored models, stated in DuckDB SQL. Trees are walked by a recursive join."""
 
 from txrisk.plans.evaluation_sql import AUC, CONFUSION_COUNTS, LOSS, MIDRANK
-from txrisk.plans.features_sql import FEATURES_ON_ARRIVAL, HISTORY_FEATURES, LABELLED_FEATURES
+from txrisk.plans.features_sql import (
+    EXPORT_FEATURES,
+    FEATURES_ON_ARRIVAL,
+    HISTORY_FEATURES,
+    LABELLED_FEATURES,
+    NUMBERED_LINES,
+)
 from txrisk.plans.profiling_sql import DAY_NO
 from txrisk.plans.validation_sql import JUDGED_REQUESTS, KNOWN_TYPE, REQUEST_RECORDS, TYPED_RECORDS
 from txrisk.schema import NUMERIC_INPUTS
@@ -81,6 +87,13 @@ SELECT tx_id, {DAY_NO} AS day_no, score AS probability, (score > 0.5)::INT AS pr
 FROM inputs LEFT JOIN (SELECT tx_id, score FROM scored) USING (tx_id)
 """
 
+EXPORT_DECISIONS = f"""
+{WITH_SCORES.format(inputs=EXPORT_FEATURES, models=SERVING)}
+SELECT file_id, line_no, score AS probability, (score > 0.5)::INT AS prediction,
+    coalesce(reject_reason, if(score IS NULL, 'unknown_category', NULL)) AS reject_reason
+FROM ({NUMBERED_LINES}) LEFT JOIN (SELECT tx_id, score FROM scored) USING (tx_id)
+"""
+
 MODEL_QUALITY = f"""
 {WITH_SCORES.format(inputs=LABELLED_FEATURES, models="true")}
 SELECT model_version, (SELECT count(*) FROM inputs) - count(score) AS rejected_rows,

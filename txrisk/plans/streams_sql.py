@@ -3,7 +3,7 @@
 from txrisk.plans.evaluation_sql import CONFUSION_COUNTS, VALID_SCORES
 from txrisk.plans.features_sql import FEATURES_ON_ARRIVAL, HISTORY_FEATURES
 from txrisk.plans.ingest_sql import MERGED_TRANSACTIONS, PARSED_CSV_LINES
-from txrisk.plans.monitoring_sql import INTERVAL_START, LOGGED_REQUESTS
+from txrisk.plans.monitoring_sql import ERROR_ALERTS, INTERVAL_START, LOGGED_REQUESTS
 from txrisk.plans.scoring_sql import ANSWERS, RESPONSES, SERVING, WITH_SCORES
 from txrisk.plans.validation_sql import JUDGED_REQUESTS, PARSED_REQUESTS
 
@@ -64,3 +64,20 @@ SELECT model_version, score_date, {CONFUSION_COUNTS},
 FROM ({VALID_SCORES}) LEFT JOIN ({MERGED_TRANSACTIONS}) USING (tx_id)
 GROUP BY model_version, score_date
 """
+
+OWN_TRAFFIC = f"""
+SELECT {INTERVAL_START.format(15)} AS window_start, '/predict' AS handler, 'POST' AS http_method,
+    status_code // 100 || 'xx' AS status_class, count(*) AS request_count,
+    coalesce(sum(strlen(body)), 0)::BIGINT AS request_bytes_sum, count(*) AS timed_count,
+    coalesce(sum(len(predictions)), 0)::BIGINT AS scored_records,
+    coalesce(sum(list_sum(predictions)), 0)::BIGINT AS flagged_records
+FROM (SELECT *, epoch_us(received_at) AS micros FROM ({ANSWERS.format(models=SERVING)}))
+GROUP BY ALL
+"""
+
+STANDING_ALERTS = f"""
+SELECT *, if(
+    make_timestamp((SELECT max(micros) FROM ({LOGGED_REQUESTS}))) >= ended_at + INTERVAL 5 MINUTE,
+    'closed', 'open') AS alert_state
+FROM ({ERROR_ALERTS})
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
 BROADCAST_BYTES_SETTING = "spark.txrisk.broadcastBytes"
+MAX_LISTED_KEYS = 256
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
@@ -103,6 +104,24 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return side.hint("broadcast" if size <= limit else "merge")
 
 
+def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose ``key`` is in ``wanted``, in a way that scans can use.
+
+    A few keys are listed in the filter. For more, the filter has their range and a join follows.
+    """
+    keys = wanted.select(key).distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return lambda rows: rows.where(F.col(key).isin(listed))
+    keys = broadcast_if_small(keys)
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(key).between(low, high)).join(keys, key, "semi").select(rows.columns)
+
+    return joined
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that has to be small. More than ``limit`` is an error, never a cut."""
     rows = df.take(limit + 1)
@@ -123,6 +142,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def evaluate(df: DataFrame) -> None:
+    """Compute every row and column of ``df`` for the side effect, such as filling its cache."""
+    df.write.format("noop").mode("overwrite").save()
+
+
 def in_parallel[T, R](
     spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 6
 ) -> list[R]:

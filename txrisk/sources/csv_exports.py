@@ -35,15 +35,33 @@ def stream_text(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return reader.text(folder).selectExpr(*_LOCATED_LINES)
 
 
-def parse_exports(text: DataFrame, first_file_id: int = 1) -> DataFrame:
-    """Number the lines of ``read_text``, or of one batch of ``stream_text``, and parse them."""
-    # Ids are consecutive inside a block. They differ from scan to scan, so they are fixed here.
-    lines = materialize(text.withColumn("id", F.monotonically_increasing_id()))
-    blocks = broadcast_if_small(_describe_blocks(lines, first_file_id))
-    return parse_lines(
-        lines.join(blocks, ["path", "block"])
-        .where("block > 0 OR id > first_id")
-        .selectExpr("file_id", "first_line + id - first_id AS line_no", "line_text", "layout")
+def parse_exports(
+    text: DataFrame,
+    first_file_id: int = 1,
+    with_label: bool = True,
+    keep_text_if: Column | None = None,
+) -> DataFrame:
+    """Number the lines of ``read_text``, or of a batch of ``stream_text``; see ``parse_lines``."""
+    # Ids are consecutive inside a block, but blocks and ids may differ from scan to scan. So they
+    # are fixed by storing the few parsed fields. The text itself is never copied.
+    lines = text.withColumn("id", F.monotonically_increasing_id())
+    exports = broadcast_if_small(with_layout(_describe_files(lines, first_file_id), with_label))
+    block = ["file_no", "block"]
+    parsed = parse_lines(lines.join(exports, "path"), [*block, "id"], with_label, keep_text_if)
+    parsed = materialize(parsed)
+
+    up_to = F.sum("lines").over(Window.partitionBy("file_no").orderBy("block"))
+    first_line = F.col("lines_before") + up_to - F.col("lines") + 1
+    blocks = (
+        parsed.groupBy(block)
+        .agg(F.count("*").alias("lines"), F.min("id").alias("first_id"))
+        .join(exports, "file_no")
+        .select(*block, "file_id", "first_id", first_line.alias("first_line"))
+    )
+    return (
+        parsed.join(broadcast_if_small(blocks), block)
+        .where("(block > 0 OR id > first_id) AND line_text IS DISTINCT FROM ''")
+        .selectExpr("file_id", "first_line + id - first_id AS line_no", *parsed.columns[3:])
     )
 
 
@@ -85,32 +103,25 @@ def write_exports(lines: DataFrame, folder: str) -> None:
     )
 
 
-def _describe_blocks(lines: DataFrame, first_file_id: int) -> DataFrame:
-    """One row per block of a file: its file's id and layout, and the number of its first line."""
+def _describe_files(lines: DataFrame, first_file_id: int) -> DataFrame:
+    """One row per file: its ``header``, a short ``file_no``, and its place in its export."""
 
     def number_in_path(name: str) -> Column:
         return F.regexp_extract("path", f"/{name}=(-?[0-9]+)/", 1).try_cast("bigint")
 
-    in_file = Window.partitionBy("given_id", "path").orderBy("block")
-    in_earlier_parts = F.coalesce(number_in_path("lines_before"), F.lit(0))
-    lines_up_to = in_earlier_parts + F.sum("lines").over(in_file)
-    # This window holds one row per block, no more than the listing that planned the scan.
-    place = F.dense_rank().over(Window.partitionBy("given_id").orderBy("path")) - 1
-    blocks = (
-        lines.groupBy("path", "block")
-        .agg(
-            F.count("*").alias("lines"),
-            F.min("id").alias("first_id"),
-            F.min_by("line_text", "id").alias("first_text"),
-        )
-        .withColumn("given_id", number_in_path("file_id"))
+    # This window holds one row per file, no more than the listing that planned the scan.
+    listing = Window.orderBy("path")
+    unnumbered_so_far = F.count_if(number_in_path("file_id").isNull()).over(listing)
+    return (
+        lines.where("block = 0")
+        .groupBy("path")
+        .agg(F.min_by("line_text", "id").alias("header"))
         .select(
-            "path",
-            "block",
-            "first_id",
-            F.coalesce("given_id", place.cast("bigint") + first_file_id).alias("file_id"),
-            (lines_up_to - F.col("lines") + 1).alias("first_line"),
-            F.first("first_text").over(in_file).alias("header"),
+            "*",
+            F.row_number().over(listing).alias("file_no"),
+            F.coalesce(number_in_path("file_id"), unnumbered_so_far + first_file_id - 1).alias(
+                "file_id"
+            ),
+            F.coalesce(number_in_path("lines_before"), F.lit(0)).alias("lines_before"),
         )
     )
-    return with_layout(blocks)

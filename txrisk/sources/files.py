@@ -1,7 +1,13 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from txrisk.session import scratch_folder
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -9,6 +15,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones. A file holds only its own name."""
+    system, target = _resolve(spark, folder)
+    found = system.listStatus(target) if system.exists(target) else []
+    names = (status.getPath().getName() for status in found)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def subfolders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
     """The sorted names of the subfolders of ``folder`` that hold a file called ``marker``."""
     system, pattern = _resolve(spark, f"{folder}/*/{marker}")
@@ -22,6 +36,39 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(target).close()
 
 
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. It must not exist yet."""
+    system, target = _resolve(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}")
+    stream = system.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(f"Another writer has published {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, target = _resolve(spark, path)
+    stream = system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that all executors can reach, and that is removed after the block."""
+    path = scratch_folder(spark, label)
+    system, folder = _resolve(spark, path)
+    system.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        system.delete(folder, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

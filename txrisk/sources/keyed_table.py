@@ -1,117 +1,203 @@
-"""Upserts on plain Parquet: a snapshot followed by numbered change sets."""
+"""Upserts on partitioned Parquet, at a cost that follows the change and not the table."""
 
-from collections.abc import Sequence
+import bisect
+import json
+import math
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.schema import column_names
+from txrisk.session import key_filter, shuffle_partitions
 from txrisk.sources import files
 from txrisk.sources.tables import empty_table
 
-_SNAPSHOTS, _CHANGES = "snapshots", "changes"
-_COMMITTED = "_COMMITTED"
+PARTITION_ROWS = 8_000_000
+PARTITION_ROWS_SETTING = "spark.txrisk.partitionRows"
+# Partition numbers wrap around here, which bounds the size of a commit record.
+MAX_PARTITIONS = 65_536
+
+
+def id_ranges(rows: DataFrame) -> str:
+    """Ranges of ``tx_id`` that hold about ``PARTITION_ROWS`` if ids are as dense as in ``rows``."""
+    wanted = int(rows.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(PARTITION_ROWS)))
+    spacing = rows.selectExpr("(double(max(tx_id)) - min(tx_id) + 1) / count(*)").first()[0] or 1
+    return f"shiftright(tx_id, {min(62, math.ceil(math.log2(max(1, spacing * wanted))))})"
+
+
+def hash_buckets(column: str) -> Callable[[DataFrame], str]:
+    """As many buckets of a column as the session has shuffle partitions."""
+    return lambda rows: f"pmod(xxhash64({column}), {shuffle_partitions(rows.sparkSession)})"
+
+
+def days(timestamp: str) -> Callable[[DataFrame], str]:
+    """The UTC days of a timestamp column."""
+    return lambda _: f"unix_seconds({timestamp}) DIV 86400"
+
+
+class Staged(NamedTuple):
+    """Files that are written but not yet part of ``table``, and its ``state`` once they are."""
+
+    table: "KeyedTable"
+    state: dict
+
+
+def commit(*changes: Staged, batch_id: int | None = None) -> None:
+    """Make staged changes to tables of one folder visible, all together or not at all."""
+    first = changes[0].table
+    version = first.version()
+    marks = {} if batch_id is None else {"batch_id": batch_id}
+    states = first._states(version) | {table.name: state | marks for table, state in changes}
+    files.publish(first.spark, first._record(version + 1), json.dumps(states))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key that a single writer changes in all-or-nothing commits.
+    """The table ``name`` in a folder that has a single writer, with one row per key.
+
+    Each partition is a list of *layers*, folders of rows that override those of earlier layers. A
+    change adds a layer to the partitions it touches, and folds those that have ``max_layers`` into
+    one. A numbered record in ``_commits`` lists the layers, so a stop in mid-write leaves the
+    previous version readable.
 
-    A commit writes only the rows that change, into a folder of its own, and then a marker.
-    Readers skip folders without the marker, so a stop in mid-write leaves the previous version
-    readable. After ``compact_every`` change sets a new snapshot keeps reading cheap. Set
-    ``null_keys`` if null is one of the values of a key column.
+    ``partitioning`` sees the table's first rows and gives an integer SQL expression of the keys,
+    which holds from then on. Files are sorted by ``cluster_by``, or else by the keys. The range of
+    the integer column ``ranged`` is recorded per partition. Set ``null_keys`` if a key can be null.
     """
 
     spark: SparkSession
-    path: str
+    folder: str
+    name: str
     schema: str
     keys: Sequence[str]
+    partitioning: Callable[[DataFrame], str] = lambda _: "0"
+    cluster_by: Sequence[str] = ()
+    ranged: str | None = None
     null_keys: bool = False
-    compact_every: int = 16
+    max_layers: int = 8
 
     def version(self) -> int:
-        """The number of the last commit, or -1 if there has been none."""
-        return max([-1, *self._marked(_SNAPSHOTS), *self._marked(_CHANGES)])
+        """The number of the folder's last commit, or -1. It is found without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._record(version))
+
+        beyond = 0
+        while not is_unused(beyond):
+            beyond = 2 * beyond + 1
+        return bisect.bisect_left(range(beyond), True, lo=(beyond + 1) // 2, key=is_unused) - 1
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been written to the table since it was created or cleared."""
+        return not self._state()["parts"]
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether an ``upsert`` with this ``batch_id`` has been committed."""
-        kinds = (_SNAPSHOTS, _CHANGES)
-        return any(self._marked(kind, f"_BATCH_{batch_id}") & self._marked(kind) for kind in kinds)
+        """Whether a stream has committed this batch, or a later one, to the table."""
+        return self._state().get("batch_id", -1) >= batch_id
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not affect the DataFrame that is returned."""
-        snapshot, change_sets = self._layers()
-        if snapshot is None:
-            rows = empty_table(self.spark, self.schema)
-        else:
-            rows = self.spark.read.schema(self.schema).parquet(self._folder(_SNAPSHOTS, snapshot))
-        if not change_sets:
-            return rows
-
-        changes = (
-            self.spark.read.schema(f"{self.schema}, deleted boolean, version bigint")
-            .option("basePath", f"{self.path}/{_CHANGES}")
-            .parquet(*(self._folder(_CHANGES, version) for version in change_sets))
-        )
-        equals = "<=>" if self.null_keys else "="
-        same_key = " AND ".join(f"old.{key} {equals} new.{key}" for key in self.keys)
-        superseded = F.expr(f"{same_key} AND old.version < new.version")
-        written = changes.where("NOT deleted").union(rows.selectExpr("*", "false", "-1L"))
-        current = written.alias("old").join(changes.alias("new"), superseded, "anti")
-        return current.select(rows.columns)
+        return self._read(self._state()["parts"])
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose first key column is in ``wanted``, from only the partitions it names."""
+        state = self._state()
+        if not state["parts"]:
+            return self._read({})
+        named = set(map(str, wanted.agg(F.collect_set(F.expr(state["part"]))).first()[0]))
+        parts = {number: part for number, part in state["parts"].items() if number in named}
+        return self._read(parts, key_filter(wanted, self.keys[0]))
+
+    def between(self, low: int, high: int) -> DataFrame:
+        """The rows whose ``ranged`` column is in a range, from only the partitions it reaches."""
+        parts = self._state()["parts"].items()
+        reached = {n: part for n, part in parts if part["low"] <= high and low <= part["high"]}
+        return self._read(reached).where(F.col(self.ranged).between(low, high))
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table."""
-        self._commit(rows, _SNAPSHOTS, self.version() + 1)
+        commit(self.replacement(rows))
 
     def upsert(
         self, rows: DataFrame, deleted: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
-        """Commit new or changed ``rows``, and the removal of the keys in ``deleted``.
+        """Commit a ``change``. A batch that a stream repeats is not applied again."""
+        if batch_id is None or not self.has_batch(batch_id):
+            commit(self.change(rows, deleted), batch_id=batch_id)
 
-        A key may occur once in the two together. A stream gives its ``batch_id``, so that a batch
-        which it repeats is not applied again.
-        """
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        version = self.version() + 1
-        if version == 0:
-            self._commit(rows, _SNAPSHOTS, version, batch_id)
-            return
-        changes = rows.withColumn("deleted", F.lit(False))
+    def cleared(self) -> Staged:
+        """Stage the removal of all rows."""
+        return Staged(self, self._state() | {"parts": {}})
+
+    def replacement(self, rows: DataFrame, keys: DataFrame | None = None) -> Staged:
+        """Stage ``rows`` as the whole table. ``keys`` may be a cheaper source of their keys."""
+        return self._stage(self.cleared().state, rows, rows if keys is None else keys)
+
+    def change(self, rows: DataFrame, deleted: DataFrame | None = None) -> Staged:
+        """Stage new or changed ``rows``, and the removal of other keys, those in ``deleted``."""
         if deleted is not None:
             removals = deleted.select(*self.keys, F.lit(True).alias("deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes, _CHANGES, version, batch_id)
-        if len(self._layers()[1]) >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> str:
-        """Fold the change sets into a snapshot, and return its folder, which is plain Parquet."""
-        snapshot, change_sets = self._layers()
-        if change_sets:
-            snapshot = change_sets[-1]
-            self._commit(self.read(), _SNAPSHOTS, snapshot)
-        elif snapshot is None:
-            raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return self._folder(_SNAPSHOTS, snapshot)
-
-    def _layers(self) -> tuple[int | None, list[int]]:
-        """The newest snapshot, and the change sets that came after it."""
-        snapshot = max(self._marked(_SNAPSHOTS), default=None)
-        return snapshot, sorted(v for v in self._marked(_CHANGES) if v > (snapshot or 0))
-
-    def _marked(self, kind: str, marker: str = _COMMITTED) -> set[int]:
-        names = files.subfolders_with(self.spark, f"{self.path}/{kind}", marker)
-        return {int(name.removeprefix("version=")) for name in names}
-
-    def _commit(self, rows: DataFrame, kind: str, version: int, batch: int | None = None) -> None:
-        folder = self._folder(kind, version)
-        rows.write.mode("overwrite").parquet(folder)
-        if batch is not None:
-            files.touch(self.spark, f"{folder}/_BATCH_{batch}")
-        files.touch(self.spark, f"{folder}/{_COMMITTED}")
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/version={version}"
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        return self._stage(self._state(), rows, rows)
+
+    def _stage(self, state: dict, rows: DataFrame, keys: DataFrame) -> Staged:
+        if not (parts := state["parts"]):
+            state["part"] = f"int(pmod({self.partitioning(keys)}, {MAX_PARTITIONS}))"
+        for number, added in self._write(rows, state["part"]).items():
+            part = parts.setdefault(number, added | {"layers": []})
+            part["layers"] += added["layers"]
+            part |= {"low": min(part["low"], added["low"]), "high": max(part["high"], added["high"])}
+        if deep := {n: part for n, part in parts.items() if len(part["layers"]) >= self.max_layers}:
+            shallow = {number: part for number, part in parts.items() if number not in deep}
+            state["parts"] = shallow | self._write(self._read(deep), state["part"])
+        return Staged(self, state)
+
+    def _write(self, rows: DataFrame, part: str) -> dict[str, dict]:
+        """Write one new layer, and describe the partitions that it has."""
+        version = self.version() + 1
+        layer = f"{version}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.folder}/{self.name}/{layer}"
+        rows = rows.withColumns({"version": F.lit(version).cast("long"), "part": F.expr(part)})
+        order = self.cluster_by or self.keys
+        clustered = rows.hint("rebalance", "part").sortWithinPartitions("part", *order)
+        clustered.write.partitionBy("part").parquet(path)
+
+        ranges = [(name.removeprefix("part="), 0, 0) for name in files.names_in(self.spark, path)]
+        if self.ranged:
+            # A partition that has only removals gets an empty range.
+            low = F.coalesce(F.min(self.ranged), F.lit(2**62))
+            high = F.coalesce(F.max(self.ranged), F.lit(-(2**62)))
+            written = self.spark.read.schema(rows.schema).parquet(path)
+            ranges = written.groupBy("part").agg(low, high).collect()
+        return {str(n): {"layers": [layer], "low": low, "high": high} for n, low, high in ranges}
+
+    def _read(self, parts: dict[str, dict], narrow: Callable = lambda rows: rows) -> DataFrame:
+        def scan(layers: Iterable[tuple[str, str]]) -> DataFrame:
+            schema = f"{self.schema}, deleted boolean, version bigint"
+            if paths := [f"{self.folder}/{self.name}/{layer}/part={n}" for n, layer in layers]:
+                return narrow(self.spark.read.schema(schema).parquet(*paths))
+            return empty_table(self.spark, schema)
+
+        layered = {n: part["layers"] for n, part in parts.items() if len(part["layers"]) > 1}
+        rows = scan((n, part["layers"][0]) for n, part in parts.items() if n not in layered)
+        if layered:
+            old = scan((n, layer) for n in layered for layer in layered[n]).alias("old")
+            new = scan((n, layer) for n in layered for layer in layered[n][1:]).alias("new")
+            equals = "<=>" if self.null_keys else "="
+            same_key = " AND ".join(f"old.{key} {equals} new.{key}" for key in self.keys)
+            superseded = F.expr(f"{same_key} AND old.version < new.version")
+            rows = rows.union(old.join(new, superseded, "anti"))
+        return rows.where("deleted IS NULL").select(column_names(self.schema))
+
+    def _state(self) -> dict:
+        return self._states(self.version()).get(self.name, {"parts": {}})
+
+    def _states(self, version: int) -> dict[str, dict]:
+        return json.loads(files.read_text(self.spark, self._record(version))) if version >= 0 else {}
+
+    def _record(self, version: int) -> str:
+        return f"{self.folder}/_commits/{version}.json"

@@ -1,26 +1,31 @@
 """A folder of versioned models, on any file system that Spark can reach.
 
 It holds two plain tables: ``model_artifacts``, with a row per version that gives its kind, input
-contract and deployment time, and ``model_nodes``, with the trees.
+contract and deployment time, and ``model_nodes``, with the trees. Nothing in them is ever
+overwritten. Saving or deploying adds a row with a higher ``entry_no``, which names the ``revision``
+of the trees that belong to it, and the last row of a version is the one that counts.
 """
 
 import logging
 import re
+import uuid
 from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.models.fraud_model import MAX_NODES, FraudModel
 from txrisk.operators.contract import FeatureContract
 from txrisk.schema import TABLES
 from txrisk.sources import files
-from txrisk.sources.tables import read_table, small_table, table_path
+from txrisk.sources.tables import small_table, table_path
 
 log = logging.getLogger(__name__)
 
-MAX_VERSIONS = 10_000
+MAX_ENTRIES = 100_000
+_ENTRIES = f"{TABLES['model_artifacts']}, revision string, entry_no int"
+_NODES = f"{TABLES['model_nodes']}, revision string"
 _NODES_PER_FILE = 100_000
 
 
@@ -28,6 +33,10 @@ class ModelNotFound(LookupError):
     """No store has the model that was asked for."""
 
 
+class ReadOnlyStore(PermissionError):
+    """A store's tables are laid out in a way that cannot take another model."""
+
+
 @dataclass(frozen=True)
 class Artifact:
     """What a store knows of a model apart from its trees. One never deployed has no time."""
@@ -37,6 +46,7 @@ class Artifact:
     deployed_at: datetime | None
     feature_names: list[str]
     type_categories: list[str] | None
+    revision: str | None = None
 
     def contract(self) -> FeatureContract:
         """The model's input contract."""
@@ -54,11 +64,12 @@ class ModelStore:
         """All stored versions."""
         if not files.exists(self.spark, table_path(self.folder, "model_artifacts")):
             return []
-        table = read_table(self.spark, self.folder, "model_artifacts")
-        rows = table.limit(MAX_VERSIONS + 1).toArrow().sort_by("model_version").to_pylist()
-        if len(rows) > MAX_VERSIONS:
-            raise ValueError(f"{self.folder} lists more than {MAX_VERSIONS} models")
-        return [Artifact(**row) for row in rows]
+        entries = self._read("model_artifacts", _ENTRIES).limit(MAX_ENTRIES + 1).toArrow()
+        if len(entries) > MAX_ENTRIES:
+            raise ValueError(f"{self.folder} records more than {MAX_ENTRIES} saves and deployments")
+        entries = entries.sort_by([("model_version", "ascending"), ("entry_no", "ascending")])
+        rows = entries.drop_columns("entry_no").to_pylist()
+        return list({row["model_version"]: Artifact(**row) for row in rows}.values())
 
     def deployments(self) -> list[Artifact]:
         """The versions that went into service, in that order. The greater text wins a tie."""
@@ -78,8 +89,12 @@ class ModelStore:
     def load(self, version: str | Artifact | None = None) -> FraudModel:
         """The given model, or else the one that was deployed last."""
         artifact = version if isinstance(version, Artifact) else self.artifact(version)
-        nodes = read_table(self.spark, self.folder, "model_nodes")
-        nodes = nodes.where(F.col("model_version") == artifact.model_version).drop("model_version")
+        nodes = (
+            self._read("model_nodes", _NODES)
+            .where(F.col("model_version") == artifact.model_version)
+            .where(F.col("revision").eqNullSafe(artifact.revision))
+            .drop("model_version", "revision")
+        )
         # One node more than a model may have, so that an oversized one is refused rather than cut.
         trees = nodes.limit(MAX_NODES + 1).toArrow()
         return FraudModel(artifact.model_version, artifact.model_kind, artifact.contract(), trees)
@@ -87,27 +102,43 @@ class ModelStore:
     def save(self, model: FraudModel, deployed_at: datetime | None = None) -> None:
         """Store a model in place of any of the same version, and leave the others alone.
 
-        The version is listed only while its trees are whole, so a stop in mid-write never exposes
-        half a model.
+        The trees go to a new folder, and one small file then lists them. Until it appears, the
+        version that is being replaced stays whole and in service.
         """
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", model.version):
-            raise ValueError(f"'{model.version}' cannot be used as a model version")
-        if files.exists(self.spark, self._folder("model_artifacts", model.version)):
-            self._list(model.version, [])
+        self.check_writable(model.version)
+        revision = uuid.uuid4().hex
         parts = 1 + model.nodes.num_rows // _NODES_PER_FILE
         nodes = self.spark.createDataFrame(model.nodes).coalesce(parts)
-        nodes.write.mode("overwrite").parquet(self._folder("model_nodes", model.version))
+        nodes.write.parquet(f"{self._folder('model_nodes', model.version)}/revision={revision}")
         names, types = model.contract.feature_names(), model.contract.vocabulary()
-        self._list(model.version, [Artifact(model.version, model.kind, deployed_at, names, types)])
+        self._list(Artifact(model.version, model.kind, deployed_at, names, types, revision))
 
     def deploy(self, version: str, at: datetime | None = None) -> None:
         """Put a stored version into service. Until this has succeeded, the last one stays there."""
-        self._list(version, [replace(self.artifact(version), deployed_at=at or datetime.now(UTC))])
-
-    def _list(self, version: str, artifacts: list[Artifact]) -> None:
-        rows = small_table(self.spark, map(astuple, artifacts), TABLES["model_artifacts"])
-        folder = self._folder("model_artifacts", version)
-        rows.drop("model_version").write.mode("overwrite").parquet(folder)
+        self.check_writable(version)
+        self._list(replace(self.artifact(version), deployed_at=at or datetime.now(UTC)))
+
+    def check_writable(self, version: str) -> None:
+        """Fail now, rather than after a long fit, if ``version`` could not be saved."""
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", version):
+            raise ValueError(f"'{version}' cannot be used as a model version")
+        for table in ("model_artifacts", "model_nodes"):
+            names = files.names_in(self.spark, table_path(self.folder, table))
+            if not all(name.startswith("model_version=") for name in names):
+                raise ReadOnlyStore(
+                    f"{table} in {self.folder} is not divided by version and can only be read; "
+                    "save to another folder, and give this one as the fallback"
+                )
+        files.touch(self.spark, f"{self.folder}/_WRITABLE")
+
+    def _list(self, artifact: Artifact) -> None:
+        folder = self._folder("model_artifacts", artifact.model_version)
+        entry = (*astuple(artifact), len(files.names_in(self.spark, folder)))
+        row = small_table(self.spark, [entry], _ENTRIES).drop("model_version")
+        row.coalesce(1).write.mode("append").parquet(folder)
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(table_path(self.folder, table))
 
     def _folder(self, table: str, version: str) -> str:
         return f"{table_path(self.folder, table)}/model_version={version}"

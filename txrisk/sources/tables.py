@@ -1,4 +1,4 @@
-"""Parquet tables, always read with a declared schema."""
+"""Parquet tables. All but uploads are read with a declared schema."""
 
 import functools
 from collections.abc import Iterable, Sequence
@@ -27,6 +27,11 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
+def read_upload(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that it really has. A declared schema would fill in absent ones."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` in place of the table at ``path``, and return the stored table."""
     df.write.mode("overwrite").parquet(path)
@@ -55,11 +60,8 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> DataFrame:
     return write_table(df, f"{path}/batch_id={batch_id}")
 
 
-def read_batches(
-    spark: SparkSession, path: str, schema: str, before: int | None = None
-) -> DataFrame:
-    """The rows that ``append_batch`` has added, optionally only of batches below ``before``."""
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``append_batch`` has added."""
     if not files.exists(spark, path):
         return empty_table(spark, schema)
-    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    return (rows if before is None else rows.where(rows.batch_id < before)).drop("batch_id")
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(path).drop("batch_id")

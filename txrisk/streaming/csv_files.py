@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.csv_lines import accepted_lines, rejected_lines
-from txrisk.session import cached
 from txrisk.sources.csv_exports import parse_exports, stream_text
 from txrisk.sources.tables import append_batch, read_batches
 from txrisk.streaming.runner import Stream
@@ -32,11 +31,11 @@ def ingest_stream(spark: SparkSession, landing: str, output: str, **options: str
     """Append each new file, once, to ``transactions``, ``quarantine`` and ``ledger``."""
 
     def process(text: DataFrame, batch_id: int) -> None:
-        with cached(parse_exports(text, batch_id * _IDS_PER_BATCH + 1)) as parsed:
-            append_batch(accepted_lines(parsed), f"{output}/transactions", batch_id)
-            append_batch(rejected_lines(parsed), f"{output}/quarantine", batch_id)
-            totals = (F.expr(value).alias(name) for name, (value, _) in _LEDGER.items())
-            append_batch(parsed.groupBy("file_id").agg(*totals), f"{output}/ledger", batch_id)
+        parsed = parse_exports(text, batch_id * _IDS_PER_BATCH + 1)
+        append_batch(accepted_lines(parsed), f"{output}/transactions", batch_id)
+        append_batch(rejected_lines(parsed), f"{output}/quarantine", batch_id)
+        totals = (F.expr(value).alias(name) for name, (value, _) in _LEDGER.items())
+        append_batch(parsed.groupBy("file_id").agg(*totals), f"{output}/ledger", batch_id)
 
     return Stream(stream_text(spark, landing, **options), process, output)
 

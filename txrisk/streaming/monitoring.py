@@ -7,8 +7,8 @@ from txrisk.functions.clock import utc_date
 from txrisk.operators.classification import CONFUSION_CELLS, confusion_cell, valid_scores
 from txrisk.operators.service_metrics import COARSE_BOUNDS_MS, SERIES_LABELS, interval_metrics
 from txrisk.schema import LABEL
-from txrisk.session import broadcast_if_small, cached
-from txrisk.sources.keyed_table import KeyedTable
+from txrisk.session import cached, key_filter
+from txrisk.sources.keyed_table import KeyedTable, commit, days, id_ranges
 from txrisk.streaming.runner import Stream, keep_current
 
 METRICS_TABLE = (
@@ -32,7 +32,8 @@ def metrics_stream(log: DataFrame, output: str) -> Stream:
 
 def metrics_table(spark: SparkSession, output: str) -> KeyedTable:
     """Request counts, payload sizes and latency buckets per five minutes and series."""
-    return KeyedTable(spark, f"{output}/metrics", METRICS_TABLE, ["window_start", *SERIES_LABELS])
+    keys = ["window_start", *SERIES_LABELS]
+    return KeyedTable(spark, output, "metrics", METRICS_TABLE, keys, days("window_start"))
 
 
 def confusion_stream(
@@ -47,7 +48,8 @@ def confusion_stream(
     """
     spark = scores.sparkSession
     counts = confusion_table(spark, output)
-    judged = KeyedTable(spark, f"{output}/judged_scores", _JUDGED_TABLE, ["tx_id", "model_version"])
+    keys = ["tx_id", "model_version"]
+    judged = KeyedTable(spark, output, "judged_scores", _JUDGED_TABLE, keys, id_ranges)
 
     score = F.struct("model_version", utc_date("scored_at").alias("score_date"), "score")
     events = valid_scores(scores).select("tx_id", score.alias("score")).unionByName(
@@ -60,21 +62,21 @@ def confusion_stream(
     )
 
     def process(changed: DataFrame, batch_id: int) -> None:
-        ids = broadcast_if_small(changed.select("tx_id"))
-        with cached(_judge(changed, history.join(ids, "tx_id", "semi"))) as now:
-            before = judged.read().join(ids, "tx_id", "semi")
-            moves = _one_per_cell(now, 1).unionByName(_one_per_cell(before, -1))
+        if counts.has_batch(batch_id):
+            return
+        changed = changed.where("size(scores) > 0")
+        with cached(_judge(changed, key_filter(changed, "tx_id")(history))) as now:
+            moves = _one_per_cell(now, 1).unionByName(_one_per_cell(judged.lookup(changed), -1))
             totals = counts.read().unionByName(moves).groupBy(_DAY)
-            # The counts go first, because they need the cells that the second commit replaces.
-            counts.upsert(totals.agg(*(F.sum(c).alias(c) for c in _CELLS)), batch_id=batch_id)
-            judged.upsert(now, batch_id=batch_id)
+            totals = totals.agg(*(F.sum(cell).alias(cell) for cell in _CELLS))
+            commit(counts.replacement(totals), judged.change(now), batch_id=batch_id)
 
     return Stream(transactions, process, output, "update")
 
 
 def confusion_table(spark: SparkSession, output: str) -> KeyedTable:
     """The confusion counts, and the scores without a label, per model version and UTC day."""
-    return KeyedTable(spark, f"{output}/confusion", CONFUSION_TABLE, _DAY)
+    return KeyedTable(spark, output, "confusion", CONFUSION_TABLE, _DAY)
 
 
 def _judge(transactions: DataFrame, history: DataFrame) -> DataFrame:

@@ -4,33 +4,43 @@ Requests are delivered at least once, and a copy may come at any later time. Spa
 therefore remembers every ``request_id``; a watermark would bound it, but would drop late requests.
 """
 
-from collections.abc import Sequence
-from datetime import datetime
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.clock import SECONDS_PER_HOUR, interval_start
+from txrisk.functions.planning import constant_array
 from txrisk.models.fraud_model import FraudModel
 from txrisk.operators.contract import FeatureContract
-from txrisk.operators.requests import distinct_requests, rejections, route_requests, scored_records
+from txrisk.operators.requests import (
+    access_log,
+    assemble_responses,
+    distinct_requests,
+    is_accepted,
+    rejections,
+    route_requests,
+    scored_records,
+)
+from txrisk.operators.service_metrics import SCRAPE_SECONDS, SERIES_LABELS, interval_metrics
 from txrisk.schema import column_names
-from txrisk.sources.keyed_table import KeyedTable
-from txrisk.sources.model_store import load_model
+from txrisk.session import cached, evaluate
+from txrisk.sources.keyed_table import KeyedTable, days
+from txrisk.sources.model_store import ModelStore, load_model
 from txrisk.sources.tables import append_batch, read_batches, union_all
+from txrisk.streaming.monitoring import METRICS_TABLE
 from txrisk.streaming.runner import Stream, keep_current
 
 SCORED_RECORDS_TABLE = (
     "request_id bigint, record_no int, prediction int, probability double, model_version string"
 )
-SERVICE_LOG_TABLE = (
-    "request_id bigint, received_at timestamp, caller string, status_code int, outcome string, "
-    "record_count int, inference_ms double"
-)
 ANSWERS_TABLE = "request_id bigint, model_version string, status_code int, predictions array<int>"
 OUTCOMES_TABLE = (
     "hour_start timestamp, caller string, outcome string, request_count bigint, record_count bigint"
 )
+TRAFFIC_TABLE = f"{METRICS_TABLE}, scored_records bigint, flagged_records bigint"
 
 
 def score_stream(
@@ -40,16 +50,18 @@ def score_stream(
     fallback_location: str | None = None,
     version: str | None = None,
 ) -> Stream:
-    """Append each request once to ``request_log``, and to ``scored_records`` or ``rejected``."""
+    """Append each request once to ``request_log``, and to ``scored_records`` or ``rejected``.
+
+    The log has the columns of an access log, so every metrics job can read it.
+    """
     model = load_model(requests.sparkSession, model_location, version, fallback_location)
 
-    def process(answers: DataFrame, batch_id: int) -> None:
-        append_batch(scored_records(answers), f"{output}/scored_records", batch_id)
-        append_batch(rejections(answers), f"{output}/rejected", batch_id)
-        entries = answers.select(column_names(SERVICE_LOG_TABLE))
-        append_batch(entries, f"{output}/request_log", batch_id)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with _timed(batch) as answers:
+            append_batch(scored_records(answers), f"{output}/scored_records", batch_id)
+            _record_calls(answers, output, batch_id)
 
-    return Stream(model.answer(distinct_requests(requests)).drop("records"), process, output)
+    return _answering(requests, model, process, output)
 
 
 def read_scored_records(spark: SparkSession, output: str) -> DataFrame:
@@ -57,25 +69,60 @@ def read_scored_records(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/scored_records", SCORED_RECORDS_TABLE)
 
 
-def rollover_stream(
-    requests: DataFrame, deployments: Sequence[tuple[datetime, FraudModel]], output: str
-) -> Stream:
+def monitored_stream(requests: DataFrame, model: FraudModel, output: str) -> Stream:
+    """Answer each request once, log the call, and keep ``traffic_table`` current from that log.
+
+    Appends to ``request_log``, and to ``responses`` or ``rejected``.
+    """
+    traffic = traffic_table(requests.sparkSession, output)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with _timed(batch) as answers:
+            # Once a batch is counted, its log must keep the durations that were counted.
+            if traffic.has_batch(batch_id):
+                return
+            append_batch(assemble_responses(answers), f"{output}/responses", batch_id)
+            log = _record_calls(answers, output, batch_id)
+        added = interval_metrics(log, SCRAPE_SECONDS, ["scored_records", "flagged_records"])
+        totals = (F.sum(name).alias(name) for name in added.columns if name not in traffic.keys)
+        intervals = traffic.lookup(added).unionByName(added).groupBy(*traffic.keys)
+        traffic.upsert(intervals.agg(*totals), batch_id=batch_id)
+
+    return _answering(requests, model, process, output)
+
+
+def traffic_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The counters, sizes and latency buckets of ``monitored_stream``, per scrape interval."""
+    keys = ["window_start", *SERIES_LABELS]
+    return KeyedTable(spark, output, "traffic", TRAFFIC_TABLE, keys, days("window_start"))
+
+
+def rollover_stream(requests: DataFrame, model_store: str, output: str) -> Stream:
     """Append to ``answers`` each request's answer from the model in service when it was received.
 
-    ``deployments`` lists the models in the order in which they went into service. To add one,
-    restart the stream with a longer list; a late request still gets the model of its own time.
+    Every batch asks the store for its deployments, so a new one needs no restart, and a late
+    request still gets the model of its own time. A model stays loaded while batches use it.
     """
-    times = [deployed_at for deployed_at, _ in deployments]
-    models = [None, *(model for _, model in deployments)]
-    period = sum(((F.col("received_at") >= time).cast("int") for time in times), F.lit(0))
+    store, loaded = ModelStore(requests.sparkSession, model_store), {}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        periods = batch.agg(F.collect_set("period")).first()[0]
-        answers = [_answers(batch.where(F.col("period") == n), models[n]) for n in periods]
+        deployments = store.deployments()
+        times = constant_array((artifact.deployed_at for artifact in deployments), "timestamp")
+        period = F.size(F.filter(times, lambda deployed_at: deployed_at <= F.col("received_at")))
+        answers, used = [], {}
+        for number in batch.agg(F.collect_set(period)).first()[0]:
+            model = None
+            if number:
+                artifact = deployments[number - 1]
+                name = artifact.model_version, artifact.revision
+                model = used[name] = loaded.get(name) or store.load(artifact)
+            answers.append(_answers(batch.where(period == number), model))
         if answers:
             append_batch(union_all(answers), f"{output}/answers", batch_id)
+            loaded.clear()
+            loaded.update(used)
 
-    return Stream(distinct_requests(requests).withColumn("period", period), process, output)
+    return Stream(distinct_requests(requests), process, output)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -99,8 +146,29 @@ def outcome_stream(requests: DataFrame, contract: FeatureContract, output: str)
 
 def outcome_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``outcome_stream`` keeps."""
-    keys = ["hour_start", "caller", "outcome"]
-    return KeyedTable(spark, f"{output}/outcomes", OUTCOMES_TABLE, keys, null_keys=True)
+    keys, by_day = ["hour_start", "caller", "outcome"], days("hour_start")
+    return KeyedTable(spark, output, "outcomes", OUTCOMES_TABLE, keys, by_day, null_keys=True)
+
+
+def _answering(requests: DataFrame, model: FraudModel, process, output: str) -> Stream:
+    answers = model.answer(distinct_requests(requests)).drop("records")
+    return Stream(answers, process, output, caches_batch=False)
+
+
+@contextmanager
+def _timed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Validate and score a batch of answers, and give each the time that it waited for this."""
+    with cached(batch):
+        started = time.perf_counter()
+        evaluate(batch)
+        spent = F.lit((time.perf_counter() - started) * 1000)
+        yield batch.withColumns({"duration_ms": spent, "inference_ms": F.when(is_accepted(), spent)})
+
+
+def _record_calls(answers: DataFrame, output: str, batch_id: int) -> DataFrame:
+    append_batch(rejections(answers), f"{output}/rejected", batch_id)
+    entries = access_log(answers, pod=answers.sparkSession.sparkContext.applicationId)
+    return append_batch(entries, f"{output}/request_log", batch_id)
 
 
 def _answers(requests: DataFrame, model: FraudModel | None) -> DataFrame:

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.schema import TABLES
-from txrisk.session import SHUFFLE_PARTITIONS, cached, default_settings, shuffle_partitions
+from txrisk.session import (
+    SHUFFLE_PARTITIONS,
+    cached,
+    default_settings,
+    evaluate,
+    shuffle_partitions,
+)
 from txrisk.sources.keyed_table import KeyedTable
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -35,12 +41,14 @@ class Stream:
     Spark hands a batch to ``process`` again, under the same number, if the job stopped before the
     batch was recorded as done. So every ``process`` writes by batch number, and a repeat either
     replaces the first attempt or is skipped. The batch is cached, and may be read many times.
+    Without ``caches_batch``, it is up to ``process`` to evaluate all of it, once.
     """
 
     rows: DataFrame
     process: Callable[[DataFrame, int], None]
     output: str
     mode: str = "append"
+    caches_batch: bool = True
 
     def start(self, interval: str = "10 seconds") -> StreamingQuery:
         """Keep processing new input, once per ``interval``, until the query is stopped."""
@@ -53,13 +61,13 @@ class Stream:
     def _process_once(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Evaluating the batch advances the stream's state, even if ``process`` then skips it.
-            batch.write.format("noop").mode("overwrite").save()
+            evaluate(batch)
             self.process(batch, batch_id)
 
     def _start(self, **trigger) -> StreamingQuery:
         writer = (
             self.rows.writeStream.outputMode(self.mode)
-            .foreachBatch(self._process_once)
+            .foreachBatch(self._process_once if self.caches_batch else self.process)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
         )

@@ -5,15 +5,18 @@ Keyed state would send all of a busy account's rows through one task in every ba
 put an arbitrarily late row in its place.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from txrisk.jobs.features import feature_table
+from txrisk.functions.clock import HOURS_PER_WEEK
+from txrisk.jobs.accounts import account_table, account_totals, recall
+from txrisk.jobs.features import feature_table, revise_features
 from txrisk.models.fraud_model import FraudModel
-from txrisk.operators.activity import HOURLY_TOTALS_TABLE, hourly_totals
+from txrisk.operators.activity import HOURLY_TOTALS_TABLE, SUMMARY, hourly_totals
 from txrisk.operators.arrival import features_on_arrival
-from txrisk.operators.changes import features_after_inserts
 from txrisk.operators.features import unusable, usable
-from txrisk.schema import FEATURE_TABLE, TRANSACTION_FIELDS, column_names
+from txrisk.schema import ACCOUNT, FEATURE_TABLE, TRANSACTION_FIELDS, column_names
+from txrisk.sources.keyed_table import KeyedTable, commit
 from txrisk.sources.tables import append_batch, read_batches
 from txrisk.streaming.runner import Stream
 
@@ -39,7 +42,7 @@ def feature_stream(transactions: DataFrame, output: str) -> Stream:
     def process(batch: DataFrame, batch_id: int) -> None:
         append_batch(unusable(batch), f"{output}/stream_quarantine", batch_id)
         if not table.has_batch(batch_id):
-            table.upsert(features_after_inserts(table.read(), batch), batch_id=batch_id)
+            commit(*revise_features(batch, output, all_new=True), batch_id=batch_id)
 
     return Stream(transactions.select("tx_id", *TRANSACTION_FIELDS), process, output)
 
@@ -51,10 +54,15 @@ def decision_stream(transactions: DataFrame, model: FraudModel, output: str) ->
     totals in ``account_hours`` for the later ones. Transactions without an account, a step or a
     known type are appended to ``quarantine``.
     """
-    spark, memory = transactions.sparkSession, f"{output}/account_hours"
+    hours = _account_hours(transactions.sparkSession, output)
+    accounts = account_table(transactions.sparkSession, output)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, memory, HOURLY_TOTALS_TABLE, before=batch_id)
+        if hours.has_batch(batch_id):
+            return
+        recent, older = recall(hours, usable(batch), SUMMARY.rows, "previous_step")
+        older = older.where("step IS NOT NULL")
+        earlier = older.unionByName(recent.select(older.columns))
         scored = model.score_features(features_on_arrival(batch, earlier))
         decisions = append_batch(
             scored.select(column_names(DECISIONS_TABLE)), f"{output}/decisions", batch_id
@@ -62,7 +70,13 @@ def decision_stream(transactions: DataFrame, model: FraudModel, output: str) ->
         unscored = decisions.where("reject_reason IS NOT NULL")
         rejected = unusable(batch).unionByName(unscored.select(column_names(QUARANTINE_TABLE)))
         append_batch(rejected, f"{output}/quarantine", batch_id)
-        append_batch(hourly_totals(usable(batch)), memory, batch_id)
+
+        added = recent.select(older.columns).unionByName(hourly_totals(usable(batch)))
+        merged = hourly_totals(added, SUMMARY).withColumn("is_hour", F.lit(True))
+        entries = merged.unionByName(older, allowMissingColumns=True)
+        previous = F.lag("step").over(Window.partitionBy(ACCOUNT).orderBy("step"))
+        linked = entries.withColumn("previous_step", previous).where("is_hour").drop("is_hour")
+        commit(hours.change(linked), accounts.change(account_totals(entries)), batch_id=batch_id)
 
     return Stream(transactions.select("tx_id", *TRANSACTION_FIELDS), process, output)
 
@@ -70,3 +84,10 @@ def decision_stream(transactions: DataFrame, model: FraudModel, output: str) ->
 def read_decisions(spark: SparkSession, output: str) -> DataFrame:
     """The decisions that ``decision_stream`` has made so far, with the inputs behind them."""
     return read_batches(spark, f"{output}/decisions", DECISIONS_TABLE)
+
+
+def _account_hours(spark: SparkSession, output: str) -> KeyedTable:
+    """The totals of each account's active hours, each with the step of the one before it."""
+    schema, keys = f"{HOURLY_TOTALS_TABLE}, previous_step int", [ACCOUNT, "step"]
+    layout = {"partitioning": lambda _: f"step DIV {HOURS_PER_WEEK}", "ranged": "step"}
+    return KeyedTable(spark, output, "account_hours", schema, keys, **layout)
