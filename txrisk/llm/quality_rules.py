@@ -136,9 +136,9 @@ def cover(
     values: np.ndarray,
     bad: np.ndarray,
     seed: int = 0,
-    min_precision: float = 0.8,
+    min_precision: float = 0.9,
     min_matches: int = 3,
-    patience: int = 3,
+    patience: int = 6,
 ) -> DecisionList:
     """Learn rules for the ``bad`` rows, until ``patience`` random splits in a row yield none."""
     random = np.random.default_rng(seed)
@@ -148,7 +148,7 @@ def cover(
         for kind in (bad, ~bad):
             held_out[random.permutation(np.flatnonzero(kind))[1::3]] = True
         rule = _grow(values[~held_out], bad[~held_out])
-        rule = _prune(rule, values[held_out], bad[held_out])
+        rule = _prune(rule, values, bad, held_out, min_precision)
         matched = _matches(rule, values)
         confirmed = bad[matched & held_out]
         precise = confirmed.size and min(confirmed.mean(), bad[matched].mean()) >= min_precision
@@ -161,12 +161,13 @@ def cover(
 
 
 def _grow(values: np.ndarray, bad: np.ndarray) -> tuple[Threshold, ...]:
-    rule = ()
+    """Add the best test until only bad examples match. A tighter bound replaces a looser one."""
+    tests = {}
     while not bad.all() and (test := _best_threshold(values, bad)):
-        rule += (test,)
+        tests[test.statistic, test.above] = test
         matched = _matches((test,), values)
         values, bad = values[matched], bad[matched]
-    return rule
+    return tuple(tests.values())
 
 
 def _best_threshold(values: np.ndarray, bad: np.ndarray) -> Threshold | None:
@@ -191,14 +192,24 @@ def _between(low: float, high: float) -> float:
     return next((value for value in rounded if low < value < high), float(low))
 
 
-def _prune(rule: tuple, values: np.ndarray, bad: np.ndarray) -> tuple[Threshold, ...]:
-    """The shortest beginning of a rule that does best on examples it was not grown on."""
+def _prune(
+    rule: tuple, values: np.ndarray, bad: np.ndarray, held_out: np.ndarray, precision: float
+) -> tuple[Threshold, ...]:
+    """Drop tests while that does not harm the rule on the held-out examples, or in a tie, on all.
+
+    A rule is worth the bad examples that it matches beyond those that ``precision`` demands.
+    """
 
-    def worth(shorter: tuple) -> float:
-        matched = bad[_matches(shorter, values)]
-        return (matched.sum() + 1) / (matched.size + 2)
+    def worth(candidate: tuple) -> list[float]:
+        matched = _matches(candidate, values)
+        return [bad[rows].sum() - precision * rows.sum() for rows in (matched & held_out, matched)]
 
-    return max((rule[:tests] for tests in range(1, len(rule) + 1)), key=worth, default=())
+    while len(rule) > 1:
+        shorter = max(itertools.combinations(rule, len(rule) - 1), key=worth)
+        if worth(shorter) < worth(rule):
+            break
+        rule = shorter
+    return rule
 
 
 def _matches(rule: tuple[Threshold, ...], values: np.ndarray) -> np.ndarray:

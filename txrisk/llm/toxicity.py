@@ -39,7 +39,7 @@ MAX_TRAINING_DOCUMENTS = 6_000
 MAX_LEXICON_TERMS = 20_000
 MIN_TOXIC_DOCUMENTS = 2
 MIN_TOXIC_SHARE = 0.9
-STEM_LETTERS = range(3, 7)
+STEM_LETTERS = range(3, 9)
 NEARBY_WORDS = 4
 
 # Common English terms of abuse.
