@@ -173,9 +173,11 @@ def encode_texts(
         .withColumn("ids", encode_leaf("text"))
         .groupBy("tree")
         .agg(F.sort_array(F.collect_list(F.struct("leaf", "text", "ids"))).alias("leaves"))
-        .select("tree", once(with_codec(join, result_type)("leaves")).alias("result"))
     )
-    encoded = short.unionByName(long.join(trees.hint("merge"), "tree").drop("tree"))
+    # The rows come to where their leaves have gathered, so that results are never shuffled.
+    gathered = long.join(trees.hint("merge"), "tree")
+    joined = gathered.withColumn("result", once(with_codec(join, result_type)("leaves")))
+    encoded = short.unionByName(joined.select(short.columns))
     names = ["ids", "decoded"] if decode else ["ids"]
     return unpacked(encoded, docs.columns, **{name: F.col("result")[name] for name in names})
 
