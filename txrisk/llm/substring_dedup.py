@@ -8,9 +8,9 @@ windows always meet. A window's *anchor* is its substring with the least hash, a
 windows with one anchor form a *piece*. Hashes only route pieces; repeats are decided on bytes.
 
 1. Anchors are counted, without their text. A piece whose anchor occurs once needs no sorting.
-2. The other pieces are shuffled by anchor. Each bucket gets a suffix array, in which equal windows
-   are neighbours. A crowded bucket is first reduced to its distinct pieces, and those are dealt
-   again by longer anchors, at last by whole windows. So no bucket is large, whatever is repeated.
+2. The other pieces are shuffled by anchor. The distinct pieces of a bucket get a suffix array, in
+   which equal windows are neighbours. Those of a crowded bucket are dealt again by longer anchors,
+   at last by whole windows. So no bucket is large, whatever is repeated.
 3. Both steps report *first occurrences*, which number no more than the distinct windows. Each
    document takes all its other windows as repeats.
 """
@@ -243,17 +243,26 @@ def _at_every_byte(data: bytes, item: np.dtype) -> np.ndarray:
 def _sort_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple]:
     """The runs of first occurrences in pieces that arrive by anchor, then in corpus order."""
     for table in whole_groups(batches, "anchor", _HELD_BYTES):
-        pieces = table.combine_chunks()
+        # Later copies of a piece hold no first occurrence, and would only lengthen the arrays.
+        content = pc.dictionary_encode(table["data"].combine_chunks()).indices.to_numpy()
+        pieces = table.take(np.unique(content, return_index=True)[1]).combine_chunks()
         opens, counts = runs(pieces["anchor"].to_numpy())
         sizes = np.add.reduceat(pc.binary_length(pieces["data"]).to_numpy(), opens, dtype=np.intp)
+        alone = counts == 1
+        yield *_places(pieces, opens[alone]), sizes[alone] - length + 1
+
         # Buckets that are sorted side by side take as many steps as the largest of them.
-        by_size = np.argsort(sizes)
+        by_size = np.flatnonzero(~alone)[np.argsort(sizes[~alone])]
         for pack in packs(sizes[by_size], _SORT_BYTES):
             chosen = by_size[pack]
             buckets = pieces.take(ranges(opens[chosen], counts[chosen]))
             yield _first_windows(buckets, sizes[chosen], length)
 
 
+def _places(pieces: pa.Table, rows: np.ndarray) -> list[np.ndarray]:
+    return [pieces[name].to_numpy()[rows] for name in (*_DOCUMENT, "start")]
+
+
 def _first_windows(pieces: pa.Table, bucket_sizes: np.ndarray, length: int) -> tuple:
     data = b"".join(pieces["data"].to_numpy())
     sizes = pc.binary_length(pieces["data"]).to_numpy()
@@ -267,7 +276,7 @@ def _first_windows(pieces: pa.Table, bucket_sizes: np.ndarray, length: int) -> t
     firsts = np.sort(np.minimum.reduceat(suffixes, equal_from))
 
     piece = piece_at[firsts]
-    rank, variant, start = (pieces[name].to_numpy()[piece] for name in (*_DOCUMENT, "start"))
+    rank, variant, start = _places(pieces, piece)
     return _joined_runs(rank, variant, start + firsts - begins[piece], np.ones_like(firsts))
 
 
