@@ -19,7 +19,8 @@ RECIPE = replace(queries.RECIPE, block_words=10, shards=4)
 def corpus():
     rng = random.Random(0)
     sources = rng.choices(["big", "Z", "é", None], [6, 2, 1, 2], k=150) + ["tiny"]
-    return [(n, prose(rng, rng.randint(0, 80) if s != "tiny" else 3), s) for n, s in enumerate(sources)]
+    sizes = [*(rng.randint(0, 80) for _ in range(150)), 3]
+    return [(n, prose(rng, sizes[n]), source) for n, source in enumerate(sources)]
 
 
 @settings(deadline=None, database=None)
@@ -61,7 +62,8 @@ def assert_follows_recipe(mixed, rows, block_words):
         (doc_id, len(words_of(text))) for doc_id, text, _ in rows
     )
     for row in mixed:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= block_words for source, target in targets.items())
@@ -82,7 +84,8 @@ def test_every_shard_has_whole_blocks_in_the_proportions_of_the_mix(spark, corpu
 
 def test_the_seed_decides_the_mix_and_the_layout_does_not(spark, corpus, request):
     def mix(rows, recipe):
-        return sorted(mix_sources(documents(spark, rows), recipe).select("doc_id", "excerpts").collect())
+        mixed = mix_sources(documents(spark, rows), recipe)
+        return sorted(mixed.select("doc_id", "excerpts").collect())
 
     first = mix(corpus, RECIPE)
     with request.getfixturevalue("settings")({"spark.sql.shuffle.partitions": 11}):
@@ -99,6 +102,7 @@ def test_the_mixed_documents_hold_exactly_the_words_taken(spark, corpus):
         written[row.doc_id] += len(words_of(row.text))
     assert written == Counter(dict(mix_sources(docs, RECIPE).select("doc_id", "taken").collect()))
     assert sum(row.text != corpus[row.doc_id][1] for row in rows) <= 2 * 5
+    assert max(Counter(row.doc_id for row in rows).values()) == 2
 
 
 def test_named_weights_leave_out_other_sources(spark, corpus):
@@ -113,4 +117,5 @@ def test_awkward_and_empty_tables_are_mixed(spark, rows):
 
 def test_the_query_reports_every_document(spark, sample):
     rows = [(row["doc_id"], row["text"], row["source"]) for row in stored_rows(sample, "documents")]
-    assert_follows_recipe(queries.source_mix(spark, sample).collect(), rows, queries.RECIPE.block_words)
+    mixed = queries.source_mix(spark, sample).collect()
+    assert_follows_recipe(mixed, rows, queries.RECIPE.block_words)

@@ -5,16 +5,16 @@ blocks as parties win seats: the next goes to the highest quotient of a source's
 its blocks plus one. No source ever loses a seat when the house grows, so stopping the count at the
 end of each shard gives whole-number quotas, and every shard has nearly the proportions of the mix.
 
-The documents of a source are shuffled by a seeded hash and laid in a ring. Its quotas are filled
-with consecutive blocks of the ring from a seeded block on, which cuts as few documents as possible
-and repeats none before all have been used.
+The documents of a source are shuffled by a seeded hash and laid end to end. Its quotas are filled
+with whole passes over them, and then with one seeded run of blocks for the remainder. That repeats
+no document before all have been used, and cuts at most two.
 """
 
 import heapq
 import itertools
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -31,21 +31,18 @@ from txrisk.sources.tables import small_table
 # Sources times shards. This bounds the plan that is broadcast; more is an error.
 MAX_QUOTAS = 2**20
 
-_PLAN = """planned string, source_size long, target double, first_word long,
-    quotas array<struct<shard: int, begin: long, end: long>>"""
+_PLAN = """planned string, source_size long, target double,
+    quotas array<struct<copy: int, shard: int, begin: long, end: long>>"""
 
-# A document that starts ``place`` words after the first chosen block comes by once per lap of the
-# ring. If that block starts inside it, its end also comes by at the very beginning, in lap -1.
+# The overlaps of its source's quotas with a document that starts at word number ``place``.
 _EXCERPTS = """
-    flatten(transform(
-        transform(sequence(-1, {laps} - 1), lap -> place + lap * source_size),
-        (at, copy) -> transform(
-            filter(quotas, quota -> greatest(quota.begin, at) < least(quota.end, at + size)),
-            quota -> struct(
-                copy AS copy,
-                quota.shard AS shard,
-                greatest(quota.begin, at) - at AS first_word,
-                least(quota.end, at + size) - greatest(quota.begin, at) AS words))))
+    transform(
+        filter(quotas, quota -> greatest(quota.begin, place) < least(quota.end, place + size)),
+        quota -> struct(
+            quota.copy AS copy,
+            quota.shard AS shard,
+            greatest(quota.begin, place) - place AS first_word,
+            least(quota.end, place + size) - greatest(quota.begin, place) AS words))
 """
 
 
@@ -68,7 +65,7 @@ class Recipe:
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if min(weights, default=-1) < 0 or self.volume < 0:
-            raise ValueError("A recipe needs weights, and neither they nor its volume can be negative")
+            raise ValueError("A recipe needs weights; they and its volume cannot be negative")
         if min(self.max_repeats, self.block_words, self.shards) < 1:
             raise ValueError("max_repeats, block_words and shards must be positive")
 
@@ -147,8 +144,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
         rows.withColumn("before", so_far - F.col("size"))
         .join(starts.hint("merge"), "section")
         .join(plan, F.col("section.source").eqNullSafe(F.col("planned")))
-        .withColumn("place", F.expr("pmod(start + before - first_word, greatest(source_size, 1))"))
-        .withColumn("excerpts", once(F.expr(_EXCERPTS.format(laps=recipe.max_repeats))))
+        .withColumn("place", F.col("start") + F.col("before"))
+        .withColumn("excerpts", once(F.expr(_EXCERPTS)))
         .withColumn("taken", F.expr("aggregate(excerpts, 0L, (sum, part) -> sum + part.words)"))
     )
     added = ("size", "source_size", "target", "taken", "excerpts")
@@ -158,8 +155,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix as documents: a row for each time that ``mix_sources`` uses a document.
 
-    Only the documents in which a source's first block begins and its last block ends are shortened,
-    to the words taken. Documents without words are not part of any mix.
+    Only the documents at the two ends of a source's run of blocks are shortened, to the words
+    taken. Documents without words are not part of any mix.
     """
     mixed = mix_sources(packed(docs, "doc_id", "source", "text"), recipe)
     copies = mixed.withColumn("copy", F.explode(F.array_distinct("excerpts.copy")))
@@ -172,7 +169,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _plan(size_of: Mapping[str | None, int], recipe: Recipe) -> list[tuple]:
-    """For each source its size, its target, its first word and the words that each shard gets."""
+    """For each source its size, its target and the words that each shard gets."""
     sources = sorted(size_of, key=lambda source: (source is None, source))
     limits = [recipe.max_repeats * size_of[source] for source in sources]
     volume = Fraction(recipe.volume) * sum(size_of.values())
@@ -188,8 +185,20 @@ def _plan(size_of: Mapping[str | None, int], recipe: Recipe) -> list[tuple]:
 
     plan = []
     for source, target, limit, seats in zip(sources, targets, limits, seated):
-        bounds = itertools.pairwise(min(count * block, limit) for count in seats)
-        quotas = [(shard, begin, end) for shard, (begin, end) in enumerate(bounds) if begin < end]
-        first_block = random.Random(f"{recipe.seed}:{source}").randint(0, size_of[source] // block)
-        plan.append((source, size_of[source], float(target), first_block * block, quotas))
+        bounds = [min(count * block, limit) for count in seats]
+        quotas = _select_blocks(bounds, size_of[source], block, f"{recipe.seed}:{source}")
+        plan.append((source, size_of[source], float(target), list(quotas)))
     return plan
+
+
+def _select_blocks(bounds: Sequence[int], size: int, block: int, seed: str) -> Iterator[tuple]:
+    """``(copy, shard, begin, end)``: the words of a source that fill shards up to ``bounds``."""
+    passes, remainder = divmod(bounds[-1], size or 1)
+    skipped = block * random.Random(seed).randint(0, (size - remainder) // block)
+    for shard, (begin, end) in enumerate(itertools.pairwise(bounds)):
+        while begin < end:
+            copy, place = divmod(begin, size)
+            words = min(end - begin, size - place)
+            place += skipped if copy == passes else 0
+            yield copy, shard, place, place + words
+            begin += words
