@@ -57,7 +57,7 @@ def base_counts(text: str | None) -> dict:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {start + k for start, seen in enumerate(windows) if times[seen] > 1 for k in range(8)}
+    repeated = {at + k for at, seen in enumerate(windows) if times[seen] > 1 for k in range(8)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),

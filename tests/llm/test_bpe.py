@@ -39,7 +39,8 @@ def in_one_go(tokenizer, text):
 @example(text="a" + "̖" * 900 + "́" * 900, leaf_chars=100)
 @example(text="b" + "a" * 3001, leaf_chars=700)
 def test_joined_leaves_equal_the_text_encoded_in_one_go(codec, text, leaf_chars):
-    whole, ids = codec.concatenate([(leaf, codec.encode(leaf)) for leaf in halves(text, leaf_chars)])
+    leaves = [(leaf, codec.encode(leaf)) for leaf in halves(text, leaf_chars)]
+    whole, ids = codec.concatenate(leaves)
     assert whole == text
     assert ids.tolist() == in_one_go(codec.tokenizer, text)
 

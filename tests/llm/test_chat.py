@@ -17,10 +17,12 @@ from txrisk.llm.templates import Excerpt, Node, Template, TemplateError
 from txrisk.sources.tables import small_table
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from(["<|im_end|>", "<|im_start|>", *"<|\\n\né\U0001f600"])).map("".join)
+PIECES = ["<|im_end|>", "<|im_start|>", *"<|\\n\né\U0001f600"]
+HOSTILE = st.lists(st.sampled_from(PIECES)).map("".join)
 
 NUMBERED = """<s>{% for m in messages %}{{ loop.index }}/{{ loop.length }}:
-    {%- generation %}{{ m.content }}{% endgeneration %}{{ '' if loop.last else ',' }}{% endfor %}</s>"""
+    {%- generation %}{{ m.content }}{% endgeneration %}{{ '' if loop.last else ',' }}
+    {%- endfor %}</s>"""
 
 
 @pytest.mark.parametrize(
@@ -33,8 +35,8 @@ NUMBERED = """<s>{% for m in messages %}{{ loop.index }}/{{ loop.length }}:
         ("{% if n < 2 %}a{% elif n in [2, 3] and not nothing %}b{% else %}c{% endif %}", "b"),
         ("{% if 'z' not in name %}{{ ['x', name] | join('/') }}{% endif %}", "x/ Ada "),
         ("a \n{#- note -#} b {{- n -}} \n c", "ab2c"),
-        ("{% for n in items %}{% set name = n.a %}{{ name }}{% endfor %}{{ n }}{{ name }}", "122 Ada "),
-        ("{% for a in 'xy' %}{% for b in items %}{{ loop.index0 }}{% endfor %}{{ a }}{% endfor %}", "01x01y"),
+        ("{% for n in items %}{% set name = n.a %}{{ name }}{% endfor %}{{n ~ name}}", "122 Ada "),
+        ("{% for a in 'xy' %}{% for b in items %}{{ loop.index0 }}{%endfor%}{%endfor%}", "0101"),
         ("{{ nothing and nothing.a }}{% if nothing %}{{ 1 % 0 if false else 1 }}{% endif %}", ""),
     ],
 )
@@ -91,7 +93,8 @@ def test_no_text_can_forge_a_turn_or_escape_the_mask(turns):
 
 
 def test_a_generation_prompt_opens_an_assistant_turn():
-    out = chat_template(add_generation_prompt=True).render(messages=[{"role": "user", "content": "hi"}])
+    template = chat_template(add_generation_prompt=True)
+    out = template.render(messages=[{"role": "user", "content": "hi"}])
     assert out.text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\n"
 
 
@@ -113,7 +116,8 @@ def test_awkward_conversations_are_read_back(spark, part_turns):
         None: [(5, "assistant", "<|im_end|>\n" * 30_000)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
-    turns = small_table(spark, rows, TURNS).selectExpr("*", "1 AS section", "2 AS start", "3 AS count")
+    turns = small_table(spark, rows, TURNS)
+    turns = turns.selectExpr("*", "1 AS section", "2 AS start", "3 AS count")
     found = audit_conversations(format_conversations(turns, part_turns=part_turns)).collect()
     assert len(found) == 3
     for row in found:

@@ -93,7 +93,8 @@ def test_a_learned_stem_is_found_in_new_inflections_and_disguises(spark):
     def text(*abuse):
         return " ".join(part for word in (*abuse, "") for part in (prose(rng, 20), word))
 
-    rows = [(n, text(*(f"zugrak{prose(rng, 1)}" for _ in range(2 * (n % 4 == 0))))) for n in range(120)]
+    abuse = [[f"zugrak{prose(rng, 1)}" for _ in range(2) if n % 4 == 0] for n in range(120)]
+    rows = [(n, text(*words)) for n, words in enumerate(abuse)]
     known = labels(spark, [(n, int(n % 4 == 0)) for n in range(120)])
     model = toxicity.train_toxicity_model(documents(spark, rows), known, rounds=3)
     unseen = [text("Zugrakxx,", "ZUGRAKY"), text("zugr4kish", "z.u.g.r.a.k"), text("", "")]
@@ -102,7 +103,9 @@ def test_a_learned_stem_is_found_in_new_inflections_and_disguises(spark):
 
 
 @pytest.mark.parametrize("train", TRAINERS)
-@pytest.mark.parametrize("known", [[], [(3, 1)], [(0, 0), (2, 0), (3, 1), (4, 1), (None, 1), (1, None)]], ids=len)
+@pytest.mark.parametrize(
+    "known", [[], [(3, 1)], [(0, 0), (2, 0), (3, 1), (4, 1), (None, 1), (1, None)]], ids=len
+)
 def test_awkward_rows_get_a_score_whatever_the_labels(spark, train, known):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     model = train(docs, labels(spark, known))
@@ -122,14 +125,15 @@ def test_awkward_rows_get_a_score_whatever_the_labels(spark, train, known):
 def test_held_out_labels_are_predicted(spark, query, column, folds, fold, threshold):
     data_dir = sample_data("sf0.1")
     # Garbled documents can keep a toxic label without any of the words that earned it.
-    judged = (row for row in stored_rows(data_dir, "labels") if column == "quality" or row["quality"])
+    judged = (r for r in stored_rows(data_dir, "labels") if column == "quality" or r["quality"])
     truth = {row["doc_id"]: row[column] for row in judged}
     rows = query(spark, data_dir).collect()
     assert len(rows) == pq.read_metadata(table_path(data_dir, "documents")).num_rows
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % folds == fold) for r in rows)
     assert all(row.predicted == (row.score >= threshold) for row in rows)
 
-    tested = [(r.score, r.predicted, truth[r.doc_id]) for r in rows if r.held_out and r.doc_id in truth]
+    held_out = (row for row in rows if row.held_out and row.doc_id in truth)
+    tested = [(row.score, row.predicted, truth[row.doc_id]) for row in held_out]
     scores, predicted, actual = np.array(tested).T
     assert pairwise_auc(scores, actual) > 0.98
     assert predicted[actual == 1].mean() > 0.95 and predicted[actual == 0].mean() < 0.05
@@ -146,7 +150,8 @@ def test_held_out_labels_and_other_columns_change_no_score(
     spark, sample, tmp_path, monkeypatch, query, trainer, held_out
 ):
     monkeypatch.setattr(queries, trainer, TRAINERS["toxic" in trainer].values[0])
-    flipped = {name: F.col(name).bitwiseXOR(in_fold(*held_out).cast("int")) for name in ("quality", "toxic")}
+    flip = in_fold(*held_out).cast("int")
+    flipped = {name: F.col(name).bitwiseXOR(flip) for name in ("quality", "toxic")}
     other = write_folder(
         tmp_path,
         documents=queries.read(spark, sample, "documents").select("doc_id", "text").orderBy("text"),

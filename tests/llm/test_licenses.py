@@ -43,14 +43,16 @@ def test_reworded_notices_are_recognized_and_mentions_are_not(spark, license_mod
 
 
 def test_a_template_has_to_confirm_a_prediction(spark, license_model):
-    docs = documents(spark, [(1, "Hello.\nPermission is hereby granted to any person obtaining a copy")])
+    fragment = "Permission is hereby granted to any person obtaining a copy"
+    docs = documents(spark, [(1, f"Hello.\n{fragment}")])
     (notice,) = license_model.find_notices(docs).collect()
     assert (notice.paragraph, notice.family, notice.confirmed) == (1, "MIT", False)
     assert license_model.scan(docs).first().family == "unknown"
 
 
 def test_awkward_rows_give_one_row_per_id(spark, license_model):
-    twice = (7, prose(random.Random(2), 30_000) + ".\nAll rights reserved.\nReleased under the GNU GPL.")
+    ending = ".\nAll rights reserved.\nReleased under the GNU GPL."
+    twice = (7, prose(random.Random(2), 30_000) + ending)
     docs = with_clashing_columns(documents(spark, [*awkward_rows(), twice, twice]))
     rows = license_model.scan(docs).select("doc_id", "families", "n_notices").collect()
     expected = {doc_id: ([], 0) for doc_id, *_ in awkward_rows()} | {7: (["GPL", "proprietary"], 2)}
@@ -66,6 +68,7 @@ def test_the_query_finds_every_notice_without_python(spark, sample):
     found = queries.license_scan(spark, sample)
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", physical_plan(found))
     stated = re.compile("licensed under|released under|rights reserved", re.I)
-    expected = {row["doc_id"]: bool(stated.search(row["text"])) for row in stored_rows(sample, "documents")}
+    rows = stored_rows(sample, "documents")
+    expected = {row["doc_id"]: bool(stated.search(row["text"])) for row in rows}
     assert {row.doc_id: row.family != "unknown" for row in found.collect()} == expected
     assert any(expected.values())

@@ -18,7 +18,8 @@ def recall_of(found, vectors, k):
     for row in sorted(found):
         by_query.setdefault(row.query_id, []).append((row.score, row.vec_id))
         assert row.rank == len(by_query[row.query_id])
-        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12)
+        distance = math.dist(vectors[row.query_id], vectors[row.vec_id])
+        assert row.score == pytest.approx(distance, rel=1e-12)
     for query_id, answers in by_query.items():
         assert answers == sorted(answers) and len(answers) == k
         true = brute_force.nearest(vectors, query_id, k)
@@ -41,7 +42,8 @@ def test_estimates_are_unbiased_and_within_their_bounds(dimensions):
 
 def test_blocks_of_queries_find_the_nearest_among_blocks_of_rows(spark):
     random = np.random.default_rng(1)
-    points = random.normal(size=(8, 32))[random.integers(8, size=1500)] + random.normal(size=(1500, 32))
+    centres = random.normal(size=(8, 32))
+    points = centres[random.integers(8, size=1500)] + random.normal(size=(1500, 32))
     points[::3] = points[0]
     vectors = dict(enumerate(points.astype(np.float32).tolist()))
     table = small_table(spark, vectors.items(), VECTORS)
@@ -52,7 +54,7 @@ def test_blocks_of_queries_find_the_nearest_among_blocks_of_rows(spark):
 
 
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 3.0]), (3, [1.0, -3.0]), (None, [1.0, 0.0])]
     table = small_table(spark, rows + list(enumerate(unusable, 10)), VECTORS)
     table = table.selectExpr("*", "1 AS code", "2 AS score", "3 AS query_block")

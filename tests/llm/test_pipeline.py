@@ -54,7 +54,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted((row.doc_id, row.ids) for row in after["bpe_round_trip"]) == sorted(expected)
 
 
-@pytest.mark.parametrize("rows, kept", [(awkward_rows(), {3, 4, None, -(2**63)}), ([], set())], ids=["awkward", "empty"])
+@pytest.mark.parametrize(
+    "rows, kept", [(awkward_rows(), {3, 4, None, -(2**63)}), ([], set())], ids=["awkward", "empty"]
+)
 def test_awkward_and_empty_tables_pass_through_all_stages(spark, tmp_path, rows, kept):
     docs = with_clashing_columns(documents(spark, rows))
     folder = write_folder(tmp_path, documents=docs, labels=labels(spark, []))

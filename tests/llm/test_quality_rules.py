@@ -73,7 +73,8 @@ def test_the_training_sample_is_bounded_and_unambiguous(spark):
 def test_rules_learned_on_half_the_labels_predict_the_other_half(spark):
     docs, known = (queries.read(spark, sample_data("sf0.1"), n) for n in ("documents", "labels"))
     learned = learn_quality_rules(docs, known.where("doc_id % 2 = 0"))
-    judged = learned.judge(docs.join(known.where("doc_id % 2 = 1"), "doc_id")).where("NOT base_failed")
+    unseen = docs.join(known.where("doc_id % 2 = 1"), "doc_id")
+    judged = learned.judge(unseen).where("NOT base_failed")
     kept = dict(judged.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 

@@ -26,7 +26,9 @@ def test_fingerprints_follow_their_definition(spark):
     assert [value % 2**64 for (value,) in found] == list(map(brute_force.simhash, texts))
 
 
-@pytest.mark.parametrize("radius, bucket_variants", [(4, 2**20), (4, 12), (3, 2**20), (1, 64), (0, 8)])
+@pytest.mark.parametrize(
+    "radius, bucket_variants", [(4, 2**20), (4, 12), (3, 2**20), (1, 64), (0, 8)]
+)
 def test_links_connect_exactly_what_all_pairs_connect(spark, radius, bucket_variants):
     rng, values = random.Random(radius), {0, 2**64 - 1, 2**63, 0b1111, 0b11111 << 59}
     for _ in range(25):

@@ -88,7 +88,8 @@ def test_an_empty_table_has_no_repeats(spark):
 def test_the_query_reports_every_document(spark, sample):
     rows = sorted((row["doc_id"], row["text"]) for row in stored_rows(sample, "documents"))
     expected = []
-    for (doc_id, text), (spans, kept) in zip(rows, brute_force.repeated_bytes(dict(rows).values(), 100)):
+    scanned = brute_force.repeated_bytes([text for _, text in rows], 100)
+    for (doc_id, text), (spans, kept) in zip(rows, scanned):
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert sorted(queries.suffix_array_dedup(spark, sample).collect()) == expected

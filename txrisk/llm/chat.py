@@ -33,7 +33,9 @@ MARKED_TURNS = r"""
 
 _SPANS = "array<struct<start: int, end: int>>"
 _PARTS = f"conv_id long, first_turn long, is_whole boolean, text string, loss_spans {_SPANS}"
-_AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_AUDIT = (
+    "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 _TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}\n", re.S)
 
 

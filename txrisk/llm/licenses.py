@@ -89,7 +89,7 @@ class LicenseModel:
         )
 
     def _classify(self, rows: DataFrame) -> DataFrame:
-        """Add to distinct rows with ``grams`` the ``best`` family, its share and ``unknown_odds``."""
+        """Add to distinct rows of ``grams`` the ``best`` family, its share and ``unknown_odds``."""
         entries = ({"gram": gram, "weights": weights} for gram, weights in self.weights.items())
         weights = _table(rows.sparkSession, entries, "gram string, weights array<double>")
         sums = (
@@ -212,4 +212,4 @@ def _background(docs: DataFrame, limit: int, seed: int) -> DataFrame:
 
 
 def _table(spark: SparkSession, rows: Iterable[dict], fields: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, f"struct<{fields}>")))
+    return spark.range(0, 1, 1, 1).select(F.inline(constant_array(rows, f"struct<{fields}>")))

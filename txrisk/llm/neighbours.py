@@ -56,7 +56,7 @@ class Quantizer:
     def squared_distances(
         self, query: np.ndarray, codes: np.ndarray, radii: np.ndarray, alignments: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Estimated squared distances from ``query``, and the standard deviations of their errors."""
+        """Estimated squared distances from ``query``, and the standard deviation of each."""
         (direction,), (radius,) = self._directions(query[None])
         bits, lowest = len(direction), direction.min()
         step = (direction.max() - lowest) / (2**QUERY_BITS - 1)
@@ -97,7 +97,7 @@ class VectorIndex:
     ) -> DataFrame:
         """``(query_id, rank, vec_id, score)`` for the ``k`` nearest found to each query.
 
-        ``score`` is the exact Euclidean distance, and ties go to the smaller id. A query never finds
+        ``score`` is the exact Euclidean distance, and ties go to the smaller id. No query finds
         its own id. ``queries`` are ``(vec_id, embedding)``, under the same rules as indexed rows.
         """
         if k < 1:
@@ -125,7 +125,9 @@ class VectorIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
-def build_index(vectors: DataFrame, seed: int = 0, centre_sample: int = CENTRE_SAMPLE) -> VectorIndex:
+def build_index(
+    vectors: DataFrame, seed: int = 0, centre_sample: int = CENTRE_SAMPLE
+) -> VectorIndex:
     """Encode every row of ``(vec_id, embedding)``, around the mean of ``centre_sample`` of them.
 
     Rows take no part if they lack an id, or if their vector is null, zero, holds a null or

@@ -177,7 +177,8 @@ def _best_threshold(values: np.ndarray, bad: np.ndarray) -> Threshold | None:
         levels, level = np.unique(column, return_inverse=True)
         rows_below = np.cumsum(np.bincount(level))[:-1]
         bad_below = np.cumsum(np.bincount(level, bad))[:-1]
-        sides = {True: (bad.sum() - bad_below, len(bad) - rows_below), False: (bad_below, rows_below)}
+        rows_above, bad_above = len(bad) - rows_below, bad.sum() - bad_below
+        sides = {True: (bad_above, rows_above), False: (bad_below, rows_below)}
         for above, (hits, matches) in sides.items():
             gains = hits * np.log2(np.maximum(hits, 1) / matches / bad.mean())
             if gains.size and gains.max() > best_gain:

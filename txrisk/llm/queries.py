@@ -74,7 +74,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode every document and decode it again."""
     encoded = tokenized(_documents(spark, data_dir), tokenizer_dir)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
@@ -112,6 +114,5 @@ def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
 def _classified(spark: SparkSession, data_dir: str, train, held_out, threshold: float) -> DataFrame:
     docs = _documents(spark, data_dir)
     model = train(docs, read(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= threshold).cast("int")
-    scored = model.score(docs)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -36,7 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 def split_crowded(
     rows: DataFrame, key: str, weight: Column, limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows whose group by ``key`` weighs ``limit`` at most, and the others, if there are any."""
+    """The rows whose group by ``key`` weighs ``limit`` at most, and the others, if any."""
     weights = rows.groupBy(key).agg(F.sum(weight).alias("weight"))
     crowded = broadcast_if_small(weights.where(F.col("weight") > limit).select(key))
     if crowded.isEmpty():

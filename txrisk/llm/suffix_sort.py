@@ -1,6 +1,6 @@
 """Suffix arrays by grouping on Lyndon prefixes, without recursion (Baier, CPM 2016).
 
-The *Lyndon prefix* of a suffix reaches up to the next smaller suffix. The first phase sorts suffixes
+The *Lyndon prefix* of a suffix reaches to the next smaller suffix. The first phase sorts suffixes
 into groups with equal Lyndon prefixes; the second puts each group in order by induction. Both are
 sequential within a text, so many texts are sorted side by side: each step of a loop below advances
 all of them by one group or one rank.

@@ -7,8 +7,8 @@ The language is a small relative of Jinja::
     {% for item in items %} ... {% endfor %}
     {% generation %} ... {% endgeneration %}
 
-A ``generation`` block marks text that a model is trained to produce. ``set`` holds to the end of its
-block. Loops have ``loop.index``, ``index0``, ``first``, ``last`` and ``length``. A ``-`` just inside
+A ``generation`` block marks text that a model learns to produce. ``set`` holds to the end of its
+block. Loops have ``loop.index``, ``index0``, ``first``, ``last`` and ``length``. A ``-`` inside
 a delimiter removes the white space outside it. Expressions have strings, whole numbers, ``true``,
 ``false``, ``none``, lists, ``a.b`` and ``a[b]``, ``+ - % ~``, comparisons, ``in``, ``and``, ``or``,
 ``not``, ``a if b else c`` and filters, ``a | name(b)``.
@@ -54,7 +54,7 @@ class Node:
 
 @dataclass
 class Rendering:
-    """Rendered ``text``, and the code point ranges ``[start, end)`` of its ``generation`` blocks."""
+    """Rendered ``text``, and the code point ranges ``[start, end)`` of ``generation`` blocks."""
 
     generated: list[tuple[int, int]] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
@@ -374,7 +374,7 @@ def _free_names(node: Node) -> Iterator[str]:
 
 
 def _generate(node: Node) -> Callable[[dict, Rendering], Any]:
-    """A closure that evaluates ``node`` in a scope, and writes to a rendering if it is a statement."""
+    """A closure that evaluates ``node`` in a scope. That of a statement writes to a rendering."""
     value, parts = node.value, [_generate(child) for child in node.children]
     first, second, third = [*parts, None, None, None][:3]
 
