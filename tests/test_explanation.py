@@ -21,7 +21,8 @@ def next_node(node, record):
     if value is None:
         left = node["missing_left"]
     else:
-        left = value in node["left_types"] if node["feature"] == "type" else value < node["threshold"]
+        by_type = node["feature"] == "type"
+        left = value in node["left_types"] if by_type else value < node["threshold"]
     return node["tree_no"], node["left_no" if left else "right_no"]
 
 
@@ -49,10 +50,11 @@ def test_contributions_are_shapley_values_over_every_set_of_inputs(spark):
         if node["feature"] in known:
             return value(next_node(node, record), record, known)
         children = [(key[0], node[side]) for side in ("left_no", "right_no")]
-        weights = [visits[child] for child in children] if any(map(visits.get, children)) else [1, 1]
+        weights = [visits[c] for c in children] if any(map(visits.get, children)) else [1, 1]
         return sum(w * value(c, record, known) for c, w in zip(children, weights)) / sum(weights)
 
-    model = FraudModel("1", BOOSTED, FeatureContract(categories=TYPES), pa.Table.from_pylist(listed))
+    contract = FeatureContract(categories=TYPES)
+    model = FraudModel("1", BOOSTED, contract, pa.Table.from_pylist(listed))
     rows = spark.createDataFrame(pa.Table.from_pylist(records))
     found = explain(model, rows.where("tx_id < 3"), node_weights(model, rows)).collect()
     subsets = [frozenset(s) for n in range(12) for s in itertools.combinations(MODEL_INPUTS, n)]

@@ -211,7 +211,7 @@ def test_a_small_refresh_opens_only_the_partitions_it_reaches(spark, output, set
         opened.extend(Path(path).name for path in paths if Path(path) in stored)
         return read(reader, *paths)
 
-    second = [transaction(61, 58, "C1", 3.0, feed_id=2), transaction(62, 62, "idle", 4.0, feed_id=3)]
+    second = [transaction(61, 58, "C1", 3.0), transaction(62, 62, "idle", 4.0)]
     with monkeypatch.context() as patch:
         patch.setattr(DataFrameReader, "parquet", watch)
         commit(*revise_features(frame(spark, "txn_feed", second), output))
@@ -224,8 +224,9 @@ def test_a_small_refresh_opens_only_the_partitions_it_reaches(spark, output, set
 
 
 def test_the_account_state_says_which_transactions_it_cannot_answer(spark):
-    history = frame(spark, "account_txns", [transaction(1, 5, "A", 10.0), transaction(2, 9, "A", 30.0)])
-    incoming = [transaction(3, 9, "A", 2.0), transaction(4, 8, "A", 0.0), transaction(5, 1, "B", 7.0)]
+    earlier = [transaction(1, 5, "A", 10.0), transaction(2, 9, "A", 30.0)]
+    history = frame(spark, "account_txns", earlier)
+    incoming = [transaction(*row) for row in [(3, 9, "A", 2.0), (4, 8, "A", 0.0), (5, 1, "B", 7.0)]]
     found = features.features_from_state(
         features.account_state(history), frame(spark, "account_txns", incoming)
     )

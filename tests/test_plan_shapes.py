@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import physical_plan
 from txrisk.plans import evaluation, features, monitoring, validation
+from txrisk.plans.inputs import logged_scores
 
 
 def columns_read(plan):
@@ -16,7 +17,7 @@ def test_scans_read_only_the_columns_they_need(spark, sample):
     scans = columns_read(physical_plan(evaluation.log_loss(spark, sample)))
     assert scans == [{"tx_id", "model_version", "score"}, {"tx_id", "is_fraud"}]
     scans = columns_read(physical_plan(features.wide_window_features(spark, sample)))
-    assert scans == [{"tx_id", "step", "amount", "name_orig"}]
+    assert scans == [{"tx_id", "step", "amount", "name_orig"}, {"step", "amount", "name_orig"}]
 
 
 def test_filters_reach_the_scans(spark, sample, settings):
@@ -30,6 +31,23 @@ def test_copies_are_dropped_before_the_first_shuffle(spark, sample):
     assert re.search(r"HashAggregate\(keys=\[[^]]*log_id", plan.rsplit("Exchange", 1)[1])
 
 
+def test_scores_are_shuffled_once_to_drop_copies_and_to_meet_their_labels(spark, sample, settings):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert physical_plan(logged_scores(spark, sample)).count("Exchange") == 2
+
+
+def test_errors_are_found_without_shuffling_bodies(spark, sample):
+    plan = physical_plan(validation.missing_feature_errors(spark, sample))
+    after, shuffle = plan.split("Exchange")
+    assert "body" not in after and "body" not in "".join(shuffle.splitlines()[:2])
+
+
+def test_wide_frames_run_over_hourly_totals(spark, sample):
+    plan = physical_plan(features.wide_window_features(spark, sample))
+    assert re.search(r"sum\(amount_sum#\d+\) [^)]*RangeFrame", plan)
+    assert not re.search(r"sum\(amount#\d+\) [^)]*RangeFrame", plan)
+
+
 def test_the_review_queue_is_cut_to_length_inside_each_task(spark, sample):
     plan = physical_plan(evaluation.daily_review_queue(spark, sample))
     assert re.search("WindowGroupLimit .* Partial", plan)

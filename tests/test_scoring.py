@@ -138,7 +138,9 @@ def test_bulk_scoring_quarantines_raw_values_or_fails_if_strict(spark, odd, mode
     assert scores.count() > 0
 
 
-@pytest.mark.parametrize("query", [score_record_table, shadow_compare_models, apply_feature_contract])
+@pytest.mark.parametrize(
+    "query", [score_record_table, shadow_compare_models, apply_feature_contract]
+)
 def test_an_upload_without_an_input_fails_and_names_it(spark, sample, tmp_path, query):
     for name in ("model_artifacts", "model_nodes"):
         shutil.copy(table_path(sample, name), tmp_path)

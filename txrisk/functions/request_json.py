@@ -62,7 +62,11 @@ def parse_records(listed: str, features: Sequence[str]) -> Column:
 def record_keys(listed: str) -> Column:
     """For each record of ``listed_records``, the keys it has, as written and in that order."""
     records = F.from_json(listed, "array<map<string, string>>")
-    return F.transform(records, lambda r: F.transform(F.map_keys(r), lambda k: F.substr(k, F.lit(2))))
+
+    def unmarked_keys(record: Column) -> Column:
+        return F.transform(F.map_keys(record), lambda key: F.substr(key, F.lit(2)))
+
+    return F.transform(records, unmarked_keys)
 
 
 def string_sql(marked: str) -> str:

@@ -41,7 +41,8 @@ def ingest_csv(spark: SparkSession, input_folder: str, output: str) -> Ingested:
 
 def transaction_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``merge_feed`` keeps."""
-    return KeyedTable(spark, output, "transactions", CURRENT_TRANSACTIONS_TABLE, ["tx_id"], id_ranges)
+    schema = CURRENT_TRANSACTIONS_TABLE
+    return KeyedTable(spark, output, "transactions", schema, ["tx_id"], id_ranges)
 
 
 def merge_feed(history: DataFrame, instalments: Iterable[DataFrame], output: str) -> DataFrame:

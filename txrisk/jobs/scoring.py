@@ -125,12 +125,12 @@ def score_exports(
     model = load_model(spark, model_location, version)
     unknown = ~model.contract.knows(F.col(CATEGORY))
     parsed = parse_exports(read_text(spark, input_folder), with_label=False, keep_text_if=unknown)
-    features = temporal_features(accepted_lines(parsed), LINE_KEY)
+    features = temporal_features(accepted_lines(parsed), LINE_KEY).where(~unknown)
     shown = [*LINE_KEY, "prediction", *(["probability"] if return_proba else []), "model_version"]
     reason = F.coalesce("reject_reason", F.when(unknown, UNKNOWN_CATEGORY))
     rejected = rejected_lines(parsed.withColumn("reject_reason", reason))
     return Outcome(
-        write_table(model.score_features(features.where(~unknown)).select(shown), f"{output}/decisions"),
+        write_table(model.score_features(features).select(shown), f"{output}/decisions"),
         write_table(rejected, f"{output}/quarantine"),
     )
 
@@ -169,7 +169,8 @@ def backfill_scores(
     done = set() if redo else set(files.subfolders_with(spark, path, marker))
     days = _days_between(transactions, first_day, last_day)
 
-    batches = list(itertools.batched([d for d in days if f"day_no={d}" not in done], days_per_commit))
+    left_to_do = (day for day in days if f"day_no={day}" not in done)
+    batches = list(itertools.batched(left_to_do, days_per_commit))
     for batch, features in zip(batches, _features_of_days(transactions, batches)):
         scores = model.score_features(features)
         (

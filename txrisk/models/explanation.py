@@ -63,7 +63,9 @@ def explain(model: FraudModel, rows: DataFrame, weights: np.ndarray) -> DataFram
     return explained.withColumn("base_margin", F.lit(base))
 
 
-def shapley_values(trees: Trees, shares: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, float]:
+def shapley_values(
+    trees: Trees, shares: np.ndarray, inputs: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The contributions, as a matrix of inputs by records, and the margin with nothing known."""
     values, base = np.zeros(inputs.shape), 0.0
     points, point_weights = np.polynomial.legendre.leggauss(len(inputs) // 2 + 1)

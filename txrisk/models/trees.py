@@ -101,7 +101,7 @@ def turns_left(trees: Trees, node: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 
 def walk(trees: Trees, root: int, inputs: np.ndarray) -> np.ndarray:
-    """The leaf of one tree that each record reaches, by moving all records down a level at a time."""
+    """The leaf that each record reaches in one tree, moving all records down a level at a time."""
     records = inputs.shape[1]
     node = np.full(records, root)
     moving = np.flatnonzero(~trees.is_leaf[node])

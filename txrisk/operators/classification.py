@@ -34,7 +34,8 @@ def evaluated_scores(score_log: DataFrame, transactions: DataFrame) -> DataFrame
     # A set of one score per version drops copies ahead of the one shuffle, which the join reuses.
     versions = F.collect_set(F.struct("model_version", "score")).alias("versions")
     scores = valid_scores(score_log).groupBy("tx_id").agg(versions)
-    return scores.select("tx_id", F.inline("versions")).join(transactions.where(has_label()), "tx_id")
+    labelled = transactions.where(has_label())
+    return scores.select("tx_id", F.inline("versions")).join(labelled, "tx_id")
 
 
 def confusion_cell() -> Column:

@@ -136,7 +136,8 @@ def features_from_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
         f"hour.hourly_maxes AS {SUMMARY.max}",
     )
     dated = usable(incoming).join(state.selectExpr(ACCOUNT, "last_step AS since"), ACCOUNT, "left")
-    dated = dated.withColumn("reject_reason", F.when(F.expr("step < since"), "before_account_state"))
+    reason = F.when(F.expr("step < since"), "before_account_state")
+    dated = dated.withColumn("reject_reason", reason)
     activity = activity_after(hours, dated, FRAME_WIDTHS)
     answered = F.isnull("reject_reason")
     return derive_inputs(activity, [*incoming.columns, "reject_reason"]).withColumns(

@@ -89,7 +89,7 @@ def parse_requests(
 
 
 def request_records(requests: DataFrame, features: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """One typed row per record of each request in strict JSON, with the keys that no model reads."""
+    """One typed row per record of each request in strict JSON, with the keys no model reads."""
     known = constant_array(features, "string")
     extras = F.transform(record_keys("listed"), lambda k: F.sort_array(F.array_except(k, known)))
     records = F.posexplode(F.arrays_zip("records", "extra_keys")).alias("record_no", "record")
@@ -166,7 +166,8 @@ def access_log(answers: DataFrame, pod: str) -> DataFrame:
 
     The request's id, caller, outcome and numbers of records follow.
     """
-    reply = F.when(is_accepted(), F.to_json(F.struct(*_RESPONSE_FIELDS))).otherwise(F.to_json("detail"))
+    response = F.to_json(F.struct(*_RESPONSE_FIELDS))
+    reply = F.when(is_accepted(), response).otherwise(F.to_json("detail"))
     return answers.withColumns({"pod": F.lit(pod), "reply": reply}).selectExpr(
         "request_id AS log_id",
         "received_at AS logged_at",

@@ -117,7 +117,8 @@ def key_filter(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     low, high = keys.agg(F.min(key), F.max(key)).first()
 
     def joined(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(key).between(low, high)).join(keys, key, "semi").select(rows.columns)
+        in_range = rows.where(F.col(key).between(low, high))
+        return in_range.join(keys, key, "semi").select(rows.columns)
 
     return joined
 

@@ -150,7 +150,8 @@ class KeyedTable:
         for number, added in self._write(rows, state["part"]).items():
             part = parts.setdefault(number, added | {"layers": []})
             part["layers"] += added["layers"]
-            part |= {"low": min(part["low"], added["low"]), "high": max(part["high"], added["high"])}
+            part["low"] = min(part["low"], added["low"])
+            part["high"] = max(part["high"], added["high"])
         if deep := {n: part for n, part in parts.items() if len(part["layers"]) >= self.max_layers}:
             shallow = {number: part for number, part in parts.items() if number not in deep}
             state["parts"] = shallow | self._write(self._read(deep), state["part"])
@@ -197,7 +198,7 @@ class KeyedTable:
         return self._states(self.version()).get(self.name, {"parts": {}})
 
     def _states(self, version: int) -> dict[str, dict]:
-        return json.loads(files.read_text(self.spark, self._record(version))) if version >= 0 else {}
+        return {} if version < 0 else json.loads(files.read_text(self.spark, self._record(version)))
 
     def _record(self, version: int) -> str:
         return f"{self.folder}/_commits/{version}.json"

@@ -162,7 +162,8 @@ def _timed(batch: DataFrame) -> Iterator[DataFrame]:
         started = time.perf_counter()
         evaluate(batch)
         spent = F.lit((time.perf_counter() - started) * 1000)
-        yield batch.withColumns({"duration_ms": spent, "inference_ms": F.when(is_accepted(), spent)})
+        times = {"duration_ms": spent, "inference_ms": F.when(is_accepted(), spent)}
+        yield batch.withColumns(times)
 
 
 def _record_calls(answers: DataFrame, output: str, batch_id: int) -> DataFrame:
