@@ -9,6 +9,7 @@ without one task doing all the work. A short text is a tree of one leaf.
 Tokenizers are the JSON files of the ``tokenizers`` library, which encodes leaves and windows.
 """
 
+import array
 import itertools
 import os
 import re
@@ -29,7 +30,9 @@ LEAF_CHARS = 16_384
 FIRST_WINDOW_CHARS = 64
 AGREEING_TOKENS = 8
 
-_CACHED_TOKENS = 3_000_000
+_CACHED_WORD_BYTES = 6 * 2**20
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([A-Za-z]+)([{_MARKS}]?)".encode())
 _ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -40,25 +43,23 @@ class Codec:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.id_type = np.min_scalar_type(max(self.tokenizer.get_vocab().values()))
+        self.model, vocabulary = self.tokenizer.model, self.tokenizer.get_vocab()
+        self.tokens = dict(zip(vocabulary.values(), vocabulary))
+        self.id_type = np.min_scalar_type(max(self.tokens))
         special = self.tokenizer.get_added_tokens_decoder().values()
         self.first_window = max([FIRST_WINDOW_CHARS, *(2 * len(t.content) for t in special)])
-        self.words, self.cached_tokens = {}, 0
+        self.marks = {mark.encode(): self._ids(mark).tobytes() for mark in ["", *_MARKS]}
+        self.words, self.cached_bytes = {}, 0
         self.by_word = self._encodes_words_alone()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a leaf or window."""
-        if not self.by_word:
-            return self._ids(text)
-        if self.cached_tokens > _CACHED_TOKENS:
-            self.words, self.cached_tokens = {}, 0
-        words = text.encode().split()
-        if unseen := set(words).difference(self.words):
-            self._cache(list(unseen))
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), self.id_type)
+        return self._ids_by_word(text) if self.by_word else self._ids(text)
 
     def decode(self, ids: Sequence[int]) -> str:
-        """The text of ``ids``, special tokens included."""
+        """The text of ``ids``, special tokens included. Unknown ids are skipped."""
+        if self.tokenizer.decoder is None:
+            return " ".join(filter(None, map(self.tokens.get, ids)))
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
     def concatenate(self, leaves: Sequence[tuple[str, np.ndarray]]) -> tuple[str, np.ndarray]:
@@ -95,28 +96,43 @@ class Codec:
         middle = across[frayed_left : len(across) - frayed_right]
         return np.concatenate([kept_left, middle, right_ids[replaced_right:]])
 
-    def _cache(self, words: list[bytes]) -> None:
-        """Encode words in one call, which costs far less than a call for each."""
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
+
+    def _ids_by_word(self, text: str) -> np.ndarray:
+        """``_ids`` from a cache of words. Plain new ones need only the merges, and no splitting."""
+        if self.cached_bytes > _CACHED_WORD_BYTES:
+            self.words, self.cached_bytes = {}, 0
+        words, cache, others = text.encode().split(), self.words, []
+        for word in set(words).difference(cache):
+            self.cached_bytes += len(word)
+            if plain := _PLAIN_WORD.fullmatch(word):
+                if (letters := plain[1].lower()) not in cache:
+                    merged = [token.id for token in self.model.tokenize(letters.decode())]
+                    cache[letters] = array.array(self.id_type.char, merged).tobytes()
+                cache[word] = cache[letters] + self.marks[plain[2]]
+            else:
+                others.append(word)
+        if others:
+            cache.update(zip(others, self._ids_of_each(others)))
+        return np.frombuffer(b"".join(map(cache.__getitem__, words)), self.id_type)
+
+    def _ids_of_each(self, words: list[bytes]) -> list[bytes]:
         texts = [word.decode() for word in words]
         encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, self.id_type).tobytes()
         bounds = np.searchsorted(encoded.word_ids, range(len(words) + 1)) * self.id_type.itemsize
-        self.words.update(zip(words, (ids[a:b] for a, b in itertools.pairwise(bounds.tolist()))))
-        self.cached_tokens += len(encoded) + len(words)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type)
+        return [ids[start:end] for start, end in itertools.pairwise(bounds.tolist())]
 
     def _encodes_words_alone(self) -> bool:
-        """Whether word ends are marked and white space is dropped, so that words can be cached."""
-        special = self.tokenizer.get_added_tokens_decoder().values()
-        if any(re.search(r"\s", token.content) for token in special):
-            return False
-        words = ["It's", "1,5", "(été)", "'s"]
-        apart = np.concatenate([self._ids(word) for word in words])
-        return bool(getattr(self.tokenizer.model, "end_of_word_suffix", None)) and all(
-            np.array_equal(self._ids(space.join(["", *words, "", ""])), apart)
-            for space in _ASCII_SPACE
+        """Whether word ends are marked and case and white space dropped, as the cache needs."""
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        samples = ["", "It's", "1,5", "(Été)", "'s", "UNHEARD", *(f"Word{m}" for m in _MARKS), ""]
+        probes = (space.join(samples * 2) for space in _ASCII_SPACE)
+        return (
+            bool(getattr(self.model, "end_of_word_suffix", None))
+            and all(re.fullmatch(r"[<\[]\S+", content) for content in added)
+            and all(np.array_equal(self._ids_by_word(text), self._ids(text)) for text in probes)
         )
 
 
