@@ -164,7 +164,7 @@ def assemble_responses(answers: DataFrame) -> DataFrame:
 def access_log(answers: DataFrame, pod: str) -> DataFrame:
     """A row in the shape of ``request_log`` for each answer that has a ``duration_ms``.
 
-    The request's id, caller, outcome and numbers of records follow.
+    The request's id, caller, outcome, inference time and numbers of records follow.
     """
     response = F.to_json(F.struct(*_RESPONSE_FIELDS))
     reply = F.when(is_accepted(), response).otherwise(F.to_json("detail"))
@@ -183,6 +183,7 @@ def access_log(answers: DataFrame, pod: str) -> DataFrame:
         "caller",
         "outcome",
         "record_count",
+        "inference_ms",
         "coalesce(array_size(predictions), 0) AS scored_records",
         "coalesce(array_size(array_remove(predictions, 0)), 0) AS flagged_records",
     )
