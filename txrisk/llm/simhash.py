@@ -101,9 +101,12 @@ def link_fingerprints(
         raise ValueError(f"The radius must be between 0 and {MAX_RADIUS} bits")
     reach = math.ceil(radius / 2)
     variants = distinct.count() * _ball_size(_BITS, reach)
-    buckets = 4 * max(variants // bucket_variants, shuffle_partitions(distinct.sparkSession))
+    partitions = shuffle_partitions(distinct.sparkSession)
+    buckets = 4 * max(variants // bucket_variants, partitions)
 
-    bundles = distinct.select("fingerprint", F.col("fingerprint").alias("variant"))
+    # Fingerprints are small and their bundles many, so tasks are not sized by the stored files.
+    prints = distinct.select("fingerprint").repartition(partitions, "fingerprint")
+    bundles = prints.withColumn("variant", F.col("fingerprint"))
     fixed, wanted, links = 0, buckets.bit_length(), []
     while bundles is not None:
         bundles = _fix_bits(bundles, fixed, wanted, reach)
