@@ -23,6 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("least").alias("root"),
             handed_on.alias("moved"),
         )
+        # Many nodes may hand on the same link, and copies of a row would share their salt.
+        hooked = hooked.distinct()
         skipped = lookup(hooked, least.withColumnRenamed("node", "root"), "root")
         moved = F.bool_or(F.col("moved") | F.col("least").isNotNull()).alias("moved")
         shortened = skipped.groupBy("node", F.coalesce("least", "root").alias("root")).agg(moved)

@@ -2,8 +2,9 @@
 
 The list is learned by sequential covering (Fürnkranz and Widmer 1994, Cohen 1995). A conjunction of
 thresholds is grown on two thirds of the examples until it matches only bad documents, pruned back
-on the other third, and kept if it is precise. The documents that it matches are set aside, and the
-next rule is learned from the rest. The list runs as a single Spark CASE expression.
+on the other third, and kept if it is precise and too simple to be chance. The documents that it
+matches are set aside, and the next rule is learned from the rest. The list runs as a single Spark
+CASE expression.
 """
 
 import itertools
@@ -137,13 +138,12 @@ def cover(
     bad: np.ndarray,
     seed: int = 0,
     min_precision: float = 0.9,
-    min_matches: int = 3,
     patience: int = 6,
 ) -> DecisionList:
     """Learn rules for the ``bad`` rows, until ``patience`` random splits in a row yield none."""
     random = np.random.default_rng(seed)
     rules, failures = [], 0
-    while failures < patience and bad.sum() >= min_matches and not bad.all():
+    while failures < patience and bad.any() and not bad.all():
         held_out = np.zeros(len(bad), bool)
         for kind in (bad, ~bad):
             held_out[random.permutation(np.flatnonzero(kind))[1::3]] = True
@@ -152,7 +152,7 @@ def cover(
         matched = _matches(rule, values)
         confirmed = bad[matched & held_out]
         precise = confirmed.size and min(confirmed.mean(), bad[matched].mean()) >= min_precision
-        if rule and precise and matched.sum() >= min_matches:
+        if rule and precise and _saves_bits(rule, bad, matched):
             rules.append(rule)
             values, bad, failures = values[~matched], bad[~matched], 0
         else:
@@ -213,6 +213,12 @@ def _prune(
     return rule
 
 
+def _saves_bits(rule: tuple[Threshold, ...], bad: np.ndarray, matched: np.ndarray) -> bool:
+    """Whether a rule is shorter to state than a list of the bad examples that it picks out."""
+    saved = bad[matched].sum() * np.log2(bad[matched].mean() / bad.mean())
+    return saved > len(rule) * np.log2(2 * len(STATISTICS) * len(bad))
+
+
 def _matches(rule: tuple[Threshold, ...], values: np.ndarray) -> np.ndarray:
     matched = np.ones(len(values), bool)
     for test in rule:
