@@ -87,6 +87,14 @@ def test_toxicity_features_by_hand():
     assert set(toxicity.features_of(b"", marks)) == {0}
 
 
+def test_a_word_gets_the_marks_of_every_stem_that_it_begins_with():
+    stems = {"blo": 1, "blorfs": 2, "blorfsni": 4, "grumph": 2}
+    lexicon = toxicity.with_beginnings(stems)
+    for word in (whole[:n] for whole in ("blorfsniggle", "grumphs", "grumble") for n in range(13)):
+        expected = sum(mark for stem, mark in stems.items() if word.startswith(stem))
+        assert toxicity.word_marks(word.encode(), lexicon) == expected
+
+
 def test_a_learned_stem_is_found_in_new_inflections_and_disguises(spark):
     rng = random.Random(0)
 

@@ -13,7 +13,6 @@ A training document is described by the lexicons that would have been learned wi
 trees see densities like those of new documents.
 """
 
-import functools
 import re
 import string
 from collections import Counter
@@ -39,7 +38,7 @@ MAX_TRAINING_DOCUMENTS = 6_000
 MAX_LEXICON_TERMS = 20_000
 MIN_TOXIC_DOCUMENTS = 2
 MIN_TOXIC_SHARE = 0.9
-STEM_LETTERS = range(3, 9)
+STEM_LETTERS = (3, 4, 5, 6, 7, 8)
 NEARBY_WORDS = 4
 
 # Common English terms of abuse.
@@ -70,6 +69,7 @@ FEATURES = (
 
 # What can hold of a word, one bit for each of the first features.
 _GIVEN, _BROAD, _CORE, _ADDRESS, _SHOUTED, _DISGUISED = _MARKS = (1, 2, 4, 8, 16, 32)
+_WORD_END = " "
 _EDGES = string.punctuation + "«»“”„‘’¡¿…"
 _DISGUISES = str.maketrans("013457@$!", "oieastasi", ".-_*")
 
@@ -161,15 +161,29 @@ def features_of(text: bytes, marks_of: Mapping[bytes, int]) -> list[float]:
 
 
 def word_marks(raw: bytes, lexicon: Mapping[str, int]) -> int:
-    """The lexicons that a word is in, and whether it is shouted or disguised, as bits."""
-    written = raw.decode(errors="ignore")
+    """The lexicons that a word is in, and whether it is shouted or disguised, as bits.
+
+    A lexicon with stems must come from ``with_beginnings``.
+    """
+    written = raw.decode("utf-8", "ignore")
     word, disguised = _plain(written)
-    marks = _DISGUISED * disguised | _SHOUTED * (len(word) > 1 and written.isupper())
-    for term in _terms(word):
-        marks |= lexicon.get(term, 0)
+    marks = _DISGUISED if disguised else 0
+    if written.isupper() and len(word) > 1:
+        marks |= _SHOUTED
+    marks |= lexicon.get(word + _WORD_END, 0)
+    for letters in STEM_LETTERS:
+        if (found := lexicon.get(word[:letters])) is None:
+            break
+        marks |= found
     return marks
 
 
+def with_beginnings(lexicon: Mapping[str, int]) -> dict[str, int]:
+    """Add the beginnings of all stems, unmarked, so that a lookup can stop at its first miss."""
+    stems = [term for term in lexicon if not term.endswith(_WORD_END)]
+    return {stem[:letters]: 0 for stem in stems for letters in STEM_LETTERS} | dict(lexicon)
+
+
 def _plain(written: str) -> tuple[str, bool]:
     """A word in lower case without punctuation or disguise, and whether it had a disguise."""
     word = written.strip(_EDGES).lower()
@@ -181,7 +195,7 @@ def _plain(written: str) -> tuple[str, bool]:
 
 def _whole(word: str) -> str:
     """The term for a whole word, as opposed to a beginning of words."""
-    return word + " "
+    return word + _WORD_END
 
 
 def _terms(word: str) -> list[str]:
@@ -237,15 +251,15 @@ def _lexicon(given: Mapping[str, int], learned: list[Row], without: int | None)
         if _is_toxic(row.toxic - (without == 1), row.clean - (without == 0)):
             core = _CORE if row.explained > (without == 1) else 0
             marks[row.term] = marks.get(row.term, 0) | _BROAD | core
-    return marks
+    return with_beginnings(marks)
 
 
 def _feature_column(lexicons: Broadcast, own_label: Column) -> Column:
+    def remembered(lexicon: Mapping[str, int]) -> Memo:
+        return Memo(lambda raw: word_marks(raw, lexicon))
+
     def prepare():
-        marks_of = {
-            without: Memo(functools.partial(word_marks, lexicon=lexicon))
-            for without, lexicon in lexicons.value.items()
-        }
+        marks_of = {without: remembered(lexicon) for without, lexicon in lexicons.value.items()}
         return lambda text, label: features_of(text, marks_of[label])
 
     return per_row(prepare, "array<double>")(text_bytes(), own_label)
